@@ -1,0 +1,14 @@
+"""DuckDB statements of what some queries return, used to test the Spark jobs.
+
+Each ``<query>.sql`` file reads the input tables as DuckDB views named after the tables.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def load_oracles() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
