@@ -38,9 +38,9 @@ def verdict_of(response: Column) -> Column:
     v = parse_answer(response)
     schema = F.schema_of_variant(v)
     members = F.try_variant_get(v, "$", "map<string,variant>")
-    last_key = F.element_at(F.array_sort(F.map_keys(members)), -1)
+    last_key = F.try_element_at(F.array_sort(F.map_keys(members)), F.lit(-1))
     candidate = F.when(schema.startswith("OBJECT") & (F.size(F.map_keys(members)) > 0),
-                       F.element_at(members, last_key))
+                       F.try_element_at(members, last_key))
     cand_schema = F.schema_of_variant(candidate)
     from_candidate = (F.when(cand_schema == "BOOLEAN", candidate.cast("boolean"))
                        .when(cand_schema == "STRING", yes_no(candidate.cast("string"))))
