@@ -9,8 +9,9 @@ Two tables live under one root, both partitioned by a hash bucket of ``document_
 
 A merge touches only the buckets of the documents in the batch: those partitions are
 rebuilt from the old rows plus the batch and replaced with dynamic partition overwrite, so
-replaying a batch gives the same table. Optional ``counts`` hold complaint counts per
-category, updated by the difference between the old and new rows of touched documents.
+replaying a batch gives the same table. Optional counts per category are kept per bucket
+(recomputed for the touched buckets only) and summed into a small ``category_counts``
+table, which is replaced in place after every batch.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ COUNTS_SCHEMA = "category string, documents bigint, complaints bigint, complaint
 
 
 class DocumentAnalysisStore:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, with_counts: bool = False):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, with_counts: bool = False):
+        """``buckets`` fixes the layout of a store for its lifetime; size it so that one
+        bucket of the gold table is a few hundred megabytes at the expected volume."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
@@ -49,6 +52,10 @@ class DocumentAnalysisStore:
     def counts_path(self):
         return f"{self.root}/category_counts"
 
+    @property
+    def bucket_counts_path(self):
+        return f"{self.root}/category_counts_by_bucket"
+
     def state(self) -> DataFrame:
         return read_or_empty(self.spark, self.state_path, STATE_SCHEMA)
 
@@ -64,6 +71,8 @@ class DocumentAnalysisStore:
                  .groupBy("document_id", "task").agg(current_answer().alias("cur"))
                  .withColumn("bucket", bucket_of(F.col("document_id"), self.buckets))
                  .checkpoint())
+        if batch.isEmpty():
+            return
         touched_docs = batch.select("document_id", "bucket").distinct()
         touched_buckets = touched_docs.select("bucket").distinct()
 
@@ -74,7 +83,7 @@ class DocumentAnalysisStore:
                      .checkpoint())
 
         old_gold = read_or_empty(self.spark, self.gold_path, GOLD_SCHEMA).join(
-            touched_buckets, "bucket", "left_semi").checkpoint()
+            touched_buckets, "bucket", "left_semi")
         fresh = self._analysis(new_state.join(touched_docs.select("document_id"),
                                               "document_id", "left_semi"))
         kept = old_gold.join(touched_docs.select("document_id"), "document_id", "left_anti")
@@ -83,8 +92,7 @@ class DocumentAnalysisStore:
         overwrite_partitions(new_state, self.state_path, ["bucket"])
         overwrite_partitions(new_gold, self.gold_path, ["bucket"])
         if self.with_counts:
-            self._update_counts(old_gold.join(touched_docs.select("document_id"), "document_id",
-                                              "left_semi"), fresh)
+            self._update_counts(new_gold)
 
     def _analysis(self, state: DataFrame) -> DataFrame:
         task = F.col("task")
@@ -102,23 +110,19 @@ class DocumentAnalysisStore:
             label_of(F.col("s.response"), "subject").alias("subject"),
             "bucket")
 
-    def _update_counts(self, old_rows: DataFrame, new_rows: DataFrame) -> None:
-        def signed(df, sign):
-            return df.select("category", F.lit(sign).alias("d"),
-                             F.when(F.coalesce(F.col("is_complaint"), F.lit(False)), sign)
-                              .otherwise(0).alias("c"))
-
-        delta = signed(old_rows, -1).unionByName(signed(new_rows, 1))
-        current = self.counts().select("category", F.col("documents").alias("d"),
-                                       F.col("complaints").alias("c"))
-        merged = (current.unionByName(delta)
+    def _update_counts(self, touched_gold: DataFrame) -> None:
+        complaint = F.coalesce(F.col("is_complaint"), F.lit(False))
+        per_bucket = (touched_gold.groupBy("bucket", "category")
+                      .agg(F.count(F.lit(1)).alias("documents"),
+                           F.count_if(complaint).alias("complaints")))
+        overwrite_partitions(per_bucket, self.bucket_counts_path, ["bucket"])
+        totals = (self.spark.read.parquet(self.bucket_counts_path)
                   .groupBy("category")
-                  .agg(F.sum("d").cast("bigint").alias("documents"),
-                       F.sum("c").cast("bigint").alias("complaints"))
-                  .filter(F.col("documents") > 0)
+                  .agg(F.sum("documents").cast("bigint").alias("documents"),
+                       F.sum("complaints").cast("bigint").alias("complaints"))
                   .withColumn("complaint_share", F.col("complaints") / F.col("documents"))
                   .checkpoint())
-        merged.write.mode("overwrite").parquet(self.counts_path)
+        totals.write.mode("overwrite").parquet(self.counts_path)
 
     def exists(self) -> bool:
         return table_exists(self.spark, self.gold_path)
