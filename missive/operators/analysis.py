@@ -157,18 +157,12 @@ def mask_sender_pii(letters: DataFrame) -> DataFrame:
                          .alias("masked_text"))
 
 
-def detect_pii(letters: DataFrame) -> DataFrame:
-    """Anyone's addresses, emails, full names, accounts and phones, one row per value.
-
-    Emails, phones, cards and SSNs come from the structured patterns; addresses are street
-    and town lines; names are the recipient line, the salutation and the signature.
-    """
-    df = with_layout(letters)
-    text, lines = F.col("text"), F.col("_lines")
+def pii_found(text: Column, lines: Column, parts: Column) -> Column:
+    """array<struct<kind, value>> of anyone's personal data in one letter (staged layout)."""
     addresses = F.filter(lines, lambda s: s.rlike(ADDRESS_LINE) | s.rlike(TOWN_LINE))
     salutation = F.regexp_extract(text, rf"(?m)^\s*Dear ({NAME})\s*[:,]", 1)
-    names = F.filter(F.array(F.try_element_at(F.col("_parts.recipient"), F.lit(1)), salutation,
-                             F.try_element_at(F.filter(F.col("_parts.signature"), lambda s: s != ""),
+    names = F.filter(F.array(F.try_element_at(parts["recipient"], F.lit(1)), salutation,
+                             F.try_element_at(F.filter(parts["signature"], lambda s: s != ""),
                                               F.lit(1))),
                      lambda v: F.coalesce(v.rlike(f"^{NAME}$"), F.lit(False)))
     accounts = F.coalesce(F.regexp_extract_all(text, F.lit(r"(?im)^\s*Account\s*:\s*(\d+)\s*$"), 1),
@@ -177,20 +171,57 @@ def detect_pii(letters: DataFrame) -> DataFrame:
     def tagged(values, kind):
         return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
 
-    found = F.concat(tagged(addresses, "address"), tagged(names, "name"),
-                     tagged(accounts, "account"),
-                     F.transform(structured_matches(text),
-                                 lambda v: F.struct(kind_of(v).alias("kind"), v.alias("value"))))
-    return (df.select("document_id", F.explode(F.array_distinct(found)).alias("f"))
+    return F.array_distinct(F.concat(
+        tagged(addresses, "address"), tagged(names, "name"), tagged(accounts, "account"),
+        F.transform(structured_matches(text),
+                    lambda v: F.struct(kind_of(v).alias("kind"), v.alias("value")))))
+
+
+def detect_pii(letters: DataFrame) -> DataFrame:
+    """Anyone's addresses, emails, full names, accounts and phones, one row per value.
+
+    Emails, phones, cards and SSNs come from the structured patterns; addresses are street
+    and town lines; names are the recipient line, the salutation and the signature.
+    """
+    df = with_layout(letters)
+    found = pii_found(F.col("text"), F.col("_lines"), F.col("_parts"))
+    return (df.select("document_id", F.explode(found).alias("f"))
             .select("document_id", "f.kind", "f.value"))
 
 
-def sender_pii_tokens(ocr: DataFrame, page_images: DataFrame) -> DataFrame:
-    """The sender's personal data as the words printed on each decodable scanned letter.
+def rule_answers(letters: DataFrame, tasks: list[str] | None = None) -> DataFrame:
+    """The six answers of the rule backend as JSON text, one row per document and task.
+
+    Keys follow the gold columns (is_complaint, category, subject, the sender fields), so the
+    same resolvers publish gold tables from rule answers and from model answers.
+    """
+    staged = with_scores(with_sender(letters).withColumn(
+        "_body", F.array_join(F.col("_parts.body"), "\n")))
+    staged = staged.withColumn("_values", sender_values(F.col("_sender")))
+    subject = extract_subject(letters.select("document_id", "text")).withColumnRenamed(
+        "subject", "_subject")
+    staged = staged.join(subject, "document_id", "left")
+    sender = F.struct(*[F.col(f"_sender.{c}").alias(c) for c in SENDER_OUTPUT])
+    answers = {
+        "classification": F.to_json(F.struct(F.col("_complaint").alias("is_complaint"))),
+        "pii": F.to_json(pii_found(F.col("text"), F.col("_lines"), F.col("_parts"))),
+        "sender": F.to_json(sender),
+        "category": F.to_json(F.struct(F.col("_category").alias("category"))),
+        "subject": F.to_json(F.struct(F.col("_subject").alias("subject"))),
+        "mask": mask_values(F.col("text"), F.col("_values")),
+    }
+    chosen = [t for t in (tasks or list(answers)) if t in answers]
+    pairs = F.array(*[F.struct(F.lit(t).alias("task"), answers[t].alias("response"))
+                      for t in chosen])
+    return (staged.filter(F.col("text").isNotNull())
+            .select("document_id", F.inline(pairs)))
+
+
+def sender_pii_words(ocr: DataFrame, page_images: DataFrame) -> DataFrame:
+    """Recognised words that print the sender's personal data, on decodable scans.
 
     The text is rebuilt from the recognised words, the sender's values are read from it,
-    and the recognised words whose letters and digits equal a word of those values are
-    returned as printed, trailing punctuation included, in reading order.
+    and the recognised words whose letters and digits equal a word of those values are kept.
     """
     from missive.operators.ocr import EDGE_PUNCTUATION, explode_ocr_words, ocr_to_text
 
@@ -201,9 +232,16 @@ def sender_pii_tokens(ocr: DataFrame, page_images: DataFrame) -> DataFrame:
     wanted = (values.select("document_id", F.explode(F.split("v", r"\s+")).alias("w"))
               .select("document_id", F.regexp_replace("w", EDGE_PUNCTUATION, "").alias("norm"))
               .filter(F.col("norm") != "").distinct())
-    words = (explode_ocr_words(scans)
-             .withColumn("norm", F.regexp_replace("text", EDGE_PUNCTUATION, ""))
-             .join(wanted, ["document_id", "norm"], "left_semi"))
+    return (explode_ocr_words(scans)
+            .withColumn("norm", F.regexp_replace("text", EDGE_PUNCTUATION, ""))
+            .join(wanted, ["document_id", "norm"], "left_semi")
+            .drop("norm"))
+
+
+def sender_pii_tokens(ocr: DataFrame, page_images: DataFrame) -> DataFrame:
+    """The sender's personal data as printed words per scanned letter, in reading order,
+    trailing punctuation included (ready to be matched against recognised words)."""
+    words = sender_pii_words(ocr, page_images)
     ordered = (words.groupBy("document_id")
                .agg(F.sort_array(F.collect_list(F.struct("page", "line", "word", "text"))).alias("w")))
     return ordered.select("document_id",

@@ -40,10 +40,11 @@ def decode_image_documents(inbox: DataFrame) -> DataFrame:
     return images.select("path", probe(F.col("content")).alias("d")).select("path", "d.*")
 
 
-def sender_rectangles(ocr: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per document, the rectangles of the sender's PII words in reading order."""
+def rectangles_of(ocr: DataFrame, words: DataFrame) -> DataFrame:
+    """Per document, the rectangles of the given words (document, page, line, word) in
+    reading order. A document has at most the words of its pages, a bounded list."""
     rects = word_rectangles(ocr)
-    matched = match_pii_words(ocr, replies).select("document_id", "page", "line", "word")
+    matched = words.select("document_id", "page", "line", "word")
     keyed = rects.join(matched, ["document_id", "page", "line", "word"], "left_semi")
     return (keyed.filter(F.col("x0").isNotNull())
             .groupBy("document_id")
@@ -70,12 +71,17 @@ def _blur_group(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def blur_sender_regions(page_images: DataFrame, ocr: DataFrame, replies: DataFrame) -> DataFrame:
-    """Page images with the sender's PII words blurred (25x25 Gaussian, sigma 7).
+    """Page images with the sender's PII words (from the token replies) blurred."""
+    return blur_words(page_images, ocr, match_pii_words(ocr, replies))
+
+
+def blur_words(page_images: DataFrame, ocr: DataFrame, words: DataFrame) -> DataFrame:
+    """Page images with the given recognised words blurred (25x25 Gaussian, sigma 7).
 
     Images without rectangles pass through unchanged, byte for byte.
     """
     images = page_images.filter(F.col("image.height") > 0).select(
         "document_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"),
         F.col("image.nChannels").alias("n_channels"), F.col("image.data").alias("data"))
-    joined = images.join(sender_rectangles(ocr, replies), "document_id", "left")
+    joined = images.join(rectangles_of(ocr, words), "document_id", "left")
     return joined.groupBy("document_id").applyInPandas(_blur_group, BLUR_SCHEMA)
