@@ -49,6 +49,18 @@ def parse_answer(response: Column) -> Column:
     return F.when(is_single_json(text), F.try_parse_json(text))
 
 
+def with_parsed(df, response: str, out: str):
+    """Add ``out``: the parsed answer of column ``response``.
+
+    The cleaned text is its own projection first, so it is computed once although the
+    strict parse reads it several times.
+    """
+    text_col = f"{out}_text"
+    df = df.withColumn(text_col, trim_space(strip_code_fences(F.col(response))))
+    text = F.col(text_col)
+    return df.withColumn(out, F.when(is_single_json(text), F.try_parse_json(text))).drop(text_col)
+
+
 def variant_kind(v: Column) -> Column:
     """'object', 'array' or 'scalar' for a parsed value; null for null input."""
     schema = F.schema_of_variant(v)

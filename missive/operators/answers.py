@@ -11,8 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from missive.functions.answers import (CLEANED_TASKS, FENCE, flatten_leaves, parse_answer,
-                                       strip_code_fences, variant_kind)
+from missive.functions.answers import (CLEANED_TASKS, FENCE, flatten_leaves, strip_code_fences,
+                                       variant_kind, with_parsed)
 
 # The six analysis tasks, in the order they are asked.
 TASKS = ["classification", "pii", "sender", "category", "subject", "mask"]
@@ -53,27 +53,22 @@ def clean_fenced_answers(answers: DataFrame) -> DataFrame:
         "updated_at")
 
 
-def answer_shape(response: Column) -> Column:
-    kind = variant_kind(parse_answer(response))
-    return F.when(response.isNull(), "null").otherwise(F.coalesce(kind, F.lit("text")))
-
-
 def answer_shape_profile(answers: DataFrame) -> DataFrame:
     """Count answers per task by shape (object, array, scalar, text, null) and fencing."""
     fenced = F.coalesce(F.col("response").contains(FENCE), F.lit(False))
-    return (answers
-            .select("task", answer_shape(F.col("response")).alias("shape"),
-                    fenced.alias("fenced"))
+    shape = F.when(F.col("response").isNull(), "null").otherwise(
+        F.coalesce(variant_kind(F.col("_v")), F.lit("text")))
+    return (with_parsed(answers, "response", "_v")
+            .select("task", shape.alias("shape"), fenced.alias("fenced"))
             .groupBy("task", "shape", "fenced")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def flatten_response(answers: DataFrame) -> DataFrame:
     """Key-value rows for every leaf of every current answer that is a JSON object."""
-    current = latest_response(answers)
+    current = with_parsed(latest_response(answers), "response", "_v")
     return (current
-            .select("document_id", "task",
-                    F.inline(flatten_leaves(parse_answer(F.col("response")))))
+            .select("document_id", "task", F.inline(flatten_leaves(F.col("_v"))))
             .select("document_id", "task", "path", "key", "value_type", "value"))
 
 

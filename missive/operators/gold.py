@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from missive.functions.answers import (flatten_leaves, parse_answer, pick_leaf, strip_code_fences,
-                                       trim_space, variant_kind)
+from missive.functions.answers import (flatten_leaves, pick_leaf, strip_code_fences, trim_space,
+                                       variant_kind, with_parsed)
 from missive.operators.answers import current_answer
 
 DOCUMENT_ANALYSIS_COLUMNS = ["document_id", "is_complaint", "category", "subject"]
@@ -29,13 +29,12 @@ def yes_no(text: Column) -> Column:
     return F.when(t.isin("yes", "true"), True).when(t.isin("no", "false"), False)
 
 
-def verdict_of(response: Column) -> Column:
-    """Complaint verdict of one classification answer.
+def verdict_of(v: Column, response: Column) -> Column:
+    """Complaint verdict of one classification answer (``v`` is its parsed form).
 
     For an object the value of its greatest key is the candidate, whatever the key; a JSON
     string or boolean is used as it is; anything else falls back to the cleaned text.
     """
-    v = parse_answer(response)
     schema = F.schema_of_variant(v)
     members = F.try_variant_get(v, "$", "map<string,variant>")
     last_key = F.try_element_at(F.array_sort(F.map_keys(members)), F.lit(-1))
@@ -50,12 +49,19 @@ def verdict_of(response: Column) -> Column:
              .otherwise(yes_no(strip_code_fences(response))))
 
 
-def label_of(response: Column, token: str) -> Column:
+def label_of(leaves: Column, token: str) -> Column:
     """String value of the field whose key names ``token`` (category, subject, ...)."""
-    leaves = flatten_leaves(parse_answer(response))
     return pick_leaf(leaves, token, lambda key: key.contains(token))
 
 
+def with_resolved(df, responses: dict[str, str]):
+    """Add the parsed answer (``<name>_v``) and its leaves (``<name>_l``) per response column."""
+    for name, column in responses.items():
+        df = with_parsed(df, column, f"{name}_v")
+        df = df.withColumn(f"{name}_l", flatten_leaves(F.col(f"{name}_v")))
+    return df
+
+
 def sender_fields(leaves: Column) -> list[Column]:
     """The eight gold sender columns resolved from flattened answer leaves."""
     def is_email(key):
@@ -90,9 +96,8 @@ def current_by_document(answers: DataFrame, task: str) -> DataFrame:
 
 def _parsed_senders(answers: DataFrame) -> DataFrame:
     current = current_by_document(answers, "sender")
-    parsed = current.withColumn("_v", parse_answer(F.col("response")))
-    parsed = parsed.withColumn("_leaves", flatten_leaves(F.col("_v")))
-    return parsed.withColumn("reason", reject_reason(F.col("_v"), F.col("_leaves")))
+    parsed = with_resolved(current, {"_s": "response"})
+    return parsed.withColumn("reason", reject_reason(F.col("_s_v"), F.col("_s_l")))
 
 
 def split_array_valued(answers: DataFrame) -> DataFrame:
@@ -106,22 +111,38 @@ def build_sender_analysis(answers: DataFrame) -> DataFrame:
     """One row of eight sender fields per document whose sender answer is not rejected."""
     return (_parsed_senders(answers)
             .filter(F.col("reason").isNull())
-            .select("document_id", *sender_fields(F.col("_leaves"))))
+            .select("document_id", *sender_fields(F.col("_s_l"))))
 
 
 def resolve_verdict(answers: DataFrame) -> DataFrame:
-    return (current_by_document(answers, "classification")
-            .select("document_id", verdict_of(F.col("response")).alias("is_complaint")))
+    current = with_parsed(current_by_document(answers, "classification"), "response", "_v")
+    return current.select("document_id",
+                          verdict_of(F.col("_v"), F.col("response")).alias("is_complaint"))
+
+
+def _resolve_label(answers: DataFrame, task: str) -> DataFrame:
+    current = with_resolved(current_by_document(answers, task), {"_a": "response"})
+    return current.select("document_id", label_of(F.col("_a_l"), task).alias(task))
 
 
 def resolve_category(answers: DataFrame) -> DataFrame:
-    return (current_by_document(answers, "category")
-            .select("document_id", label_of(F.col("response"), "category").alias("category")))
+    return _resolve_label(answers, "category")
 
 
 def resolve_subject(answers: DataFrame) -> DataFrame:
-    return (current_by_document(answers, "subject")
-            .select("document_id", label_of(F.col("response"), "subject").alias("subject")))
+    return _resolve_label(answers, "subject")
+
+
+def analysis_columns(per_doc: DataFrame, verdict: str, category: str, subject: str,
+                     keep: tuple = ()) -> DataFrame:
+    """document_analysis rows from the three current responses of each document."""
+    staged = with_parsed(per_doc, verdict, "_c_v")
+    staged = with_resolved(staged, {"_g": category, "_s": subject})
+    return staged.select(
+        "document_id", *keep,
+        verdict_of(F.col("_c_v"), F.col(verdict)).alias("is_complaint"),
+        label_of(F.col("_g_l"), "category").alias("category"),
+        label_of(F.col("_s_l"), "subject").alias("subject"))
 
 
 def build_document_analysis(answers: DataFrame) -> DataFrame:
@@ -134,11 +155,7 @@ def build_document_analysis(answers: DataFrame) -> DataFrame:
     per_doc = (answers
                .filter(task.isin("classification", "category", "subject"))
                .groupBy("document_id")
-               .agg(current_answer(task == "classification").alias("c"),
-                    current_answer(task == "category").alias("g"),
-                    current_answer(task == "subject").alias("s")))
-    return per_doc.select(
-        "document_id",
-        verdict_of(F.col("c.response")).alias("is_complaint"),
-        label_of(F.col("g.response"), "category").alias("category"),
-        label_of(F.col("s.response"), "subject").alias("subject"))
+               .agg(current_answer(task == "classification")["response"].alias("c"),
+                    current_answer(task == "category")["response"].alias("g"),
+                    current_answer(task == "subject")["response"].alias("s")))
+    return analysis_columns(per_doc, "c", "g", "s")

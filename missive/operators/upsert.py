@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missive.operators.answers import current_answer
-from missive.operators.gold import label_of, verdict_of
+from missive.operators.gold import analysis_columns
 from missive.sources.tables import bucket_of, overwrite_partitions, read_or_empty, table_exists
 
 GOLD_TASKS = ["classification", "category", "subject"]
@@ -101,14 +101,10 @@ class DocumentAnalysisStore:
             return F.max(F.when(task == name, F.col("cur")))
 
         per_doc = state.groupBy("document_id", "bucket").agg(
-            pick("classification").alias("c"), pick("category").alias("g"),
-            pick("subject").alias("s"))
-        return per_doc.select(
-            "document_id",
-            verdict_of(F.col("c.response")).alias("is_complaint"),
-            label_of(F.col("g.response"), "category").alias("category"),
-            label_of(F.col("s.response"), "subject").alias("subject"),
-            "bucket")
+            pick("classification")["response"].alias("c"), pick("category")["response"].alias("g"),
+            pick("subject")["response"].alias("s"))
+        return analysis_columns(per_doc, "c", "g", "s", keep=("bucket",)).select(
+            "document_id", "is_complaint", "category", "subject", "bucket")
 
     def _update_counts(self, touched_gold: DataFrame) -> None:
         complaint = F.coalesce(F.col("is_complaint"), F.lit(False))
