@@ -136,3 +136,24 @@ def pick_leaf(leaves: Column, exact_key: str, key_test, types=("string",)) -> Co
     candidates = F.filter(leaves, lambda leaf: leaf["value_type"].isin(*types)
                           & key_test(F.lower(leaf["key"])))
     return F.array_max(F.transform(candidates, rank))["v"]
+
+
+def conform_schema(df, schema):
+    """Project ``df`` onto ``schema`` (a StructType or DDL string) in the schema's order.
+
+    Present columns are cast with ``try_cast`` (a value that does not fit becomes null),
+    missing ones are added as typed nulls, and extra columns are dropped.
+    """
+    from pyspark.sql.types import StructType
+
+    if not isinstance(schema, StructType):
+        schema = StructType.fromDDL(schema)
+    present = {f.name.lower(): f.name for f in df.schema.fields}
+    cols = []
+    for field in schema.fields:
+        source = present.get(field.name.lower())
+        if source is None:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.col(source).try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)

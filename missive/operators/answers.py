@@ -149,3 +149,12 @@ def rerun_loops(answers: DataFrame, min_answers: int = 5) -> DataFrame:
                  F.max("updated_at").alias("last_at"),
                  F.count_distinct("response").alias("distinct_responses"))
             .filter(F.col("answers") >= min_answers))
+
+
+def update_responses(answers: DataFrame, where: Column, value: Column) -> DataFrame:
+    """Answers with ``response`` replaced by ``value`` on the rows matching ``where``.
+
+    File tables have no UPDATE; write the result with
+    :func:`missive.sources.tables.rewrite_in_place` to replace the stored table.
+    """
+    return answers.withColumn("response", F.when(where, value).otherwise(F.col("response")))

@@ -27,6 +27,17 @@ def read_landing_folder(spark: SparkSession, path: str, recursive: bool = True)
                     "length", "content"))
 
 
+def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Decoded images of a folder (PNG, JPEG, ...) with Spark's image source.
+
+    Rows are ``path`` and ``image`` (origin, height, width, nChannels, mode, BGR data);
+    files that do not decode keep a row with height -1, so they can be routed to failed.
+    """
+    return (spark.read.format("image").option("dropInvalid", "false")
+            .option("recursiveFileLookup", "true").load(path)
+            .select(F.col("image.origin").alias("path"), "image"))
+
+
 def list_documents(inbox: DataFrame) -> DataFrame:
     """Landed files with name, size and time; the content column is never read."""
     return inbox.select("path", file_name(F.col("path")).alias("file_name"),
