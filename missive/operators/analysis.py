@@ -252,10 +252,13 @@ def complaints_by_state_and_category(letters: DataFrame) -> DataFrame:
     """Letters found to be complaints, counted per sender state and complaint category.
 
     Verdict, category and sender are all read from the same row, so the only shuffle is
-    the final aggregation of a few columns.
+    the final aggregation of a few columns. Complaints are counted inside the aggregate and
+    empty groups dropped after it: a filter on the verdict would be pushed below the staged
+    projections and re-evaluate the whole analysis.
     """
     staged = with_scores(with_sender(letters).withColumn(
         "_body", F.array_join(F.col("_parts.body"), "\n")))
-    return (staged.filter(F.col("_complaint"))
-            .groupBy(F.col("_sender.state").alias("state"), F.col("_category").alias("category"))
-            .agg(F.count(F.lit(1)).alias("complaints")))
+    counts = (staged.groupBy(F.col("_sender.state").alias("state"),
+                             F.col("_category").alias("category"))
+              .agg(F.count_if(F.col("_complaint")).alias("complaints")))
+    return counts.filter(F.col("complaints") > 0)

@@ -30,76 +30,90 @@ def _json_object(body: Column) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
-def reply_content(body: Column) -> Column:
-    """choices[0].message.content of a chat-completion body when it is a JSON string."""
-    content = F.try_variant_get(_json_object(body), "$.choices[0].message.content", "variant")
-    return F.when(F.schema_of_variant(content) == "STRING", content.cast("string"))
+def with_unwrapped(replies: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
+    """Add ``response`` and ``error`` of each reply.
 
-
-def unwrap(status: Column, body: Column) -> Column:
-    """struct<response, error> of one reply: 429 is 'rate_limited', other failures 'http_<s>'."""
-    content = reply_content(body)
-    error = (F.when(status == 200, F.when(content.isNull(), "malformed_reply"))
-              .when(status == 429, "rate_limited")
-              .otherwise(F.concat(F.lit("http_"), status.cast("string"))))
-    return F.struct(F.when(error.isNull(), content).alias("response"), error.alias("error"))
+    Status 200 with a JSON object body whose choices[0].message.content is a string gives
+    that string; other 200 replies are 'malformed_reply', 429 is 'rate_limited' and any other
+    status 'http_<status>'. The body is parsed once per row, in staged projections.
+    """
+    df = replies.withColumn("_body_text", trim_space(F.col(body)))
+    text = F.col("_body_text")
+    df = df.withColumn("_body_v", F.when((F.col(status) == 200) & is_single_json(text),
+                                         F.try_parse_json(text)))
+    v = F.col("_body_v")
+    df = df.withColumn("_content_v", F.try_variant_get(
+        F.when(F.schema_of_variant(v).startswith("OBJECT"), v),
+        "$.choices[0].message.content", "variant"))
+    c = F.col("_content_v")
+    df = df.withColumn("_content", F.when(F.schema_of_variant(c) == "STRING", c.cast("string")))
+    code = F.col(status)
+    error = (F.when(code == 200, F.when(F.col("_content").isNull(), "malformed_reply"))
+              .when(code == 429, "rate_limited")
+              .otherwise(F.concat(F.lit("http_"), code.cast("string"))))
+    df = df.withColumn("error", error)
+    return (df.withColumn("response", F.when(F.col("error").isNull(), F.col("_content")))
+            .drop("_body_text", "_body_v", "_content_v", "_content"))
 
 
 def unwrap_completion(replies: DataFrame) -> DataFrame:
-    return (replies
-            .select("request_id", "document_id", "task", "attempt",
-                    unwrap(F.col("status"), F.col("body")).alias("u"))
-            .select("request_id", "document_id", "task", "attempt",
-                    F.col("u.response").alias("response"), F.col("u.error").alias("error")))
+    return with_unwrapped(replies).select("request_id", "document_id", "task", "attempt",
+                                          "response", "error")
 
 
 def final_completion_outcome(replies: DataFrame) -> DataFrame:
-    """Final call per (document, task): greatest attempt, then newest, then greatest id."""
+    """Final call per (document, task): greatest attempt, then newest, then greatest id.
+
+    Only the final call's body is parsed, after the aggregation.
+    """
     final = F.max(F.struct("attempt", "requested_at", "request_id", "status", "body"))
     settled = (replies
                .groupBy("document_id", "task")
                .agg(final.alias("f"), F.count(F.lit(1)).alias("attempts"),
                     F.count_if(F.col("status") == 429).alias("rate_limited")))
-    u = unwrap(F.col("f.status"), F.col("f.body"))
-    return (settled.select("document_id", "task", "attempts", "rate_limited", u.alias("u"))
-            .select("document_id", "task", "attempts", "rate_limited",
-                    F.coalesce(F.col("u.error"), F.lit("ok")).alias("outcome"),
-                    F.col("u.response").alias("response")))
+    flat = settled.select("document_id", "task", "attempts", "rate_limited",
+                          F.col("f.status").alias("status"), F.col("f.body").alias("body"))
+    return with_unwrapped(flat).select(
+        "document_id", "task", "attempts", "rate_limited",
+        F.coalesce(F.col("error"), F.lit("ok")).alias("outcome"), "response")
 
 
 def completions_as_answers(replies: DataFrame) -> DataFrame:
     """Successful replies of the six analysis tasks as answer-history rows."""
-    u = unwrap(F.col("status"), F.col("body"))
-    return (replies
-            .filter(F.col("task").isin(*TASKS) & (F.col("status") == 200))
-            .select("document_id", "task", u.alias("u"), F.col("requested_at").alias("updated_at"))
-            .filter(F.col("u.error").isNull())
-            .select("document_id", "task", F.col("u.response").alias("response"), "updated_at"))
+    candidates = replies.filter(F.col("task").isin(*TASKS) & (F.col("status") == 200))
+    return (with_unwrapped(candidates)
+            .filter(F.col("error").isNull())
+            .select("document_id", "task", "response", F.col("requested_at").alias("updated_at")))
 
 
 def api_error_summary(replies: DataFrame) -> DataFrame:
-    outcome = F.coalesce(unwrap(F.col("status"), F.col("body"))["error"], F.lit("ok"))
-    return (replies
+    outcome = F.coalesce(F.col("error"), F.lit("ok"))
+    return (with_unwrapped(replies)
             .select("task", utc_date(F.col("requested_at")).alias("day"), outcome.alias("outcome"))
             .groupBy("task", "day", "outcome")
             .agg(F.count(F.lit(1)).alias("calls")))
 
 
 def token_usage_report(replies: DataFrame) -> DataFrame:
-    """Prompt and completion tokens billed per task, from replies that report usage."""
-    v = _json_object(F.col("body"))
+    """Prompt and completion tokens billed per task, from replies that report usage.
+
+    Replies without usage are skipped inside the aggregate rather than by a filter, which
+    would be pushed below the parse and parse every body twice.
+    """
+    parsed = replies.filter(F.col("status") == 200).withColumn("_v", _json_object(F.col("body")))
 
     def integer(path):
-        field = F.try_variant_get(v, path, "variant")
+        field = F.try_variant_get(F.col("_v"), path, "variant")
         return F.when(F.schema_of_variant(field).isin(*INTEGER_SCHEMAS), field.cast("bigint"))
 
-    usage = (replies.filter(F.col("status") == 200)
-             .select("task", integer("$.usage.prompt_tokens").alias("p"),
-                     integer("$.usage.completion_tokens").alias("c"))
-             .filter(F.col("p").isNotNull() & F.col("c").isNotNull()))
+    usage = parsed.select("task", integer("$.usage.prompt_tokens").alias("p"),
+                          integer("$.usage.completion_tokens").alias("c"))
+    billed = F.col("p").isNotNull() & F.col("c").isNotNull()
     return (usage.groupBy("task")
-            .agg(F.count(F.lit(1)).alias("calls"), F.sum("p").alias("prompt_tokens"),
-                 F.sum("c").alias("completion_tokens")))
+            .agg(F.count_if(billed).alias("calls"),
+                 F.sum(F.when(billed, F.col("p"))).alias("prompt_tokens"),
+                 F.sum(F.when(billed, F.col("c"))).alias("completion_tokens"))
+            .filter(F.col("calls") > 0))
 
 
 def prompt_list(prompts: DataFrame, modality_name: str) -> list:

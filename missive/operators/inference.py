@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missive.operators.completions import build_image_requests, build_requests, unwrap
+from missive.operators.completions import build_image_requests, build_requests, with_unwrapped
 
 REPLY_SCHEMA = ("document_id string, task string, attempt int, status int, body string, "
                 "requested_at timestamp")
@@ -76,10 +76,10 @@ def settle_replies(replies: DataFrame) -> DataFrame:
     final = F.max(F.struct("attempt", "requested_at", "status", "body"))
     settled = replies.groupBy("document_id", "task").agg(final.alias("f"),
                                                          F.count(F.lit(1)).alias("attempts"))
-    u = unwrap(F.col("f.status"), F.col("f.body"))
-    return settled.select("document_id", "task", u["response"].alias("response"),
-                          u["error"].alias("error"), "attempts",
-                          F.col("f.requested_at").alias("updated_at"))
+    flat = settled.select("document_id", "task", "attempts", F.col("f.status").alias("status"),
+                          F.col("f.body").alias("body"), F.col("f.requested_at").alias("updated_at"))
+    return with_unwrapped(flat).select("document_id", "task", "response", "error", "attempts",
+                                       "updated_at")
 
 
 def annotate_text(texts: DataFrame, prompts: DataFrame, client_factory, **options) -> DataFrame:

@@ -12,7 +12,7 @@ from missive.functions.files import utc_date
 def _complaint_counts(df: DataFrame, by: str) -> DataFrame:
     return (df.groupBy(by)
             .agg(F.count(F.lit(1)).alias("documents"),
-                 F.count_if(F.coalesce(F.col("is_complaint"), F.lit(False))).alias("complaints"))
+                 F.count_if(_is_complaint()).alias("complaints"))
             .withColumn("complaint_share",
                         F.col("complaints").cast("double") / F.col("documents").cast("double")))
 
@@ -35,12 +35,21 @@ def arrivals(registry: DataFrame) -> DataFrame:
             .groupBy("document_id").agg(F.min("updated_at").alias("arrived_at")))
 
 
+def _is_complaint():
+    return F.coalesce(F.col("is_complaint"), F.lit(False))
+
+
 def monthly_category_trend(document_analysis: DataFrame, registry: DataFrame) -> DataFrame:
-    complaints = document_analysis.filter(F.col("is_complaint"))
+    """Complaints per arrival month and category.
+
+    Reports count complaints inside their aggregates and drop empty groups afterwards, so no
+    filter on a resolved column is pushed below the resolution and evaluated twice.
+    """
     month = F.trunc(utc_date(F.col("arrived_at")), "month")
-    return (complaints.join(arrivals(registry), "document_id")
+    return (document_analysis.join(arrivals(registry), "document_id")
             .groupBy(month.alias("month"), "category")
-            .agg(F.count(F.lit(1)).alias("complaints")))
+            .agg(F.count_if(_is_complaint()).alias("complaints"))
+            .filter(F.col("complaints") > 0))
 
 
 def top_complaint_subjects(document_analysis: DataFrame, n: int = 10) -> DataFrame:
@@ -50,9 +59,10 @@ def top_complaint_subjects(document_analysis: DataFrame, n: int = 10) -> DataFra
     """
     key = F.lower(trim_space(F.col("subject")))
     counts = (document_analysis
-              .filter(F.col("is_complaint") & (key != ""))
               .groupBy(key.alias("subject_key"))
-              .agg(F.count(F.lit(1)).alias("complaints")))
+              .agg(F.count_if(_is_complaint()).alias("complaints"))
+              .filter(F.col("subject_key").isNotNull() & (F.col("subject_key") != "")
+                      & (F.col("complaints") > 0)))
     top = counts.orderBy(F.col("complaints").desc(), F.col("subject_key").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("complaints").desc(), F.col("subject_key").asc()))
     return top.select(rank.cast("int").alias("rank"), "subject_key", "complaints")
@@ -65,13 +75,12 @@ def email_key(email):
 
 def repeat_complainers(document_analysis: DataFrame, sender_analysis: DataFrame) -> DataFrame:
     joined = (sender_analysis.select("document_id", email_key(F.col("email")).alias("email_key"))
-              .filter(F.col("email_key").isNotNull())
               .join(document_analysis.select("document_id", "is_complaint"), "document_id"))
     return (joined.groupBy("email_key")
             .agg(F.count(F.lit(1)).alias("documents"),
-                 F.count_if(F.coalesce(F.col("is_complaint"), F.lit(False))).alias("complaints"),
+                 F.count_if(_is_complaint()).alias("complaints"),
                  F.min("document_id").alias("first_document"))
-            .filter(F.col("complaints") >= 2))
+            .filter(F.col("email_key").isNotNull() & (F.col("complaints") >= 2)))
 
 
 def sender_reach_approx(document_analysis: DataFrame, sender_analysis: DataFrame,
@@ -81,12 +90,13 @@ def sender_reach_approx(document_analysis: DataFrame, sender_analysis: DataFrame
     The sketch is merged partially before the shuffle, so its cost stays flat however many
     senders a category has.
     """
-    complaints = document_analysis.filter(F.col("is_complaint"))
-    joined = complaints.join(sender_analysis.select("document_id", "email"), "document_id")
+    joined = document_analysis.join(sender_analysis.select("document_id", "email"), "document_id")
+    complaint = _is_complaint()
     return (joined.groupBy("category")
-            .agg(F.approx_count_distinct(email_key(F.col("email")), relative_error)
-                  .alias("senders_estimate"),
-                 F.count(F.lit(1)).alias("complaints")))
+            .agg(F.approx_count_distinct(F.when(complaint, email_key(F.col("email"))),
+                                         relative_error).alias("senders_estimate"),
+                 F.count_if(complaint).alias("complaints"))
+            .filter(F.col("complaints") > 0))
 
 
 def document_turnaround(registry: DataFrame, answers: DataFrame) -> DataFrame:
