@@ -29,24 +29,29 @@ def yes_no(text: Column) -> Column:
     return F.when(t.isin("yes", "true"), True).when(t.isin("no", "false"), False)
 
 
-def verdict_of(v: Column, response: Column) -> Column:
-    """Complaint verdict of one classification answer (``v`` is its parsed form).
+def with_verdict(df: DataFrame, v: str, response: str, out: str) -> DataFrame:
+    """Add ``out``: the complaint verdict of a classification answer (``v`` parsed).
 
     For an object the value of its greatest key is the candidate, whatever the key; a JSON
-    string or boolean is used as it is; anything else falls back to the cleaned text.
+    string or boolean is used as it is; anything else falls back to the cleaned text. The
+    candidate is staged as its own column so the object is unpacked once.
     """
-    schema = F.schema_of_variant(v)
-    members = F.try_variant_get(v, "$", "map<string,variant>")
+    parsed = F.col(v)
+    members = F.try_variant_get(parsed, "$", "map<string,variant>")
     last_key = F.try_element_at(F.array_sort(F.map_keys(members)), F.lit(-1))
-    candidate = F.when(schema.startswith("OBJECT") & (F.size(F.map_keys(members)) > 0),
-                       F.try_element_at(members, last_key))
+    cand = f"{out}_candidate"
+    df = df.withColumn(cand, F.when(F.schema_of_variant(parsed).startswith("OBJECT"),
+                                    F.try_element_at(members, last_key)))
+    candidate = F.col(cand)
+    schema = F.schema_of_variant(parsed)
     cand_schema = F.schema_of_variant(candidate)
     from_candidate = (F.when(cand_schema == "BOOLEAN", candidate.cast("boolean"))
                        .when(cand_schema == "STRING", yes_no(candidate.cast("string"))))
-    return (F.when(candidate.isNotNull(), from_candidate)
-             .when(schema == "BOOLEAN", v.cast("boolean"))
-             .when(schema == "STRING", yes_no(v.cast("string")))
-             .otherwise(yes_no(strip_code_fences(response))))
+    verdict = (F.when(candidate.isNotNull(), from_candidate)
+                .when(schema == "BOOLEAN", parsed.cast("boolean"))
+                .when(schema == "STRING", yes_no(parsed.cast("string")))
+                .otherwise(yes_no(strip_code_fences(F.col(response)))))
+    return df.withColumn(out, verdict).drop(cand)
 
 
 def label_of(leaves: Column, token: str) -> Column:
@@ -116,8 +121,8 @@ def build_sender_analysis(answers: DataFrame) -> DataFrame:
 
 def resolve_verdict(answers: DataFrame) -> DataFrame:
     current = with_parsed(current_by_document(answers, "classification"), "response", "_v")
-    return current.select("document_id",
-                          verdict_of(F.col("_v"), F.col("response")).alias("is_complaint"))
+    return with_verdict(current, "_v", "response", "is_complaint").select("document_id",
+                                                                          "is_complaint")
 
 
 def _resolve_label(answers: DataFrame, task: str) -> DataFrame:
@@ -136,11 +141,11 @@ def resolve_subject(answers: DataFrame) -> DataFrame:
 def analysis_columns(per_doc: DataFrame, verdict: str, category: str, subject: str,
                      keep: tuple = ()) -> DataFrame:
     """document_analysis rows from the three current responses of each document."""
-    staged = with_parsed(per_doc, verdict, "_c_v")
+    staged = with_verdict(with_parsed(per_doc, verdict, "_c_v"), "_c_v", verdict, "_verdict")
     staged = with_resolved(staged, {"_g": category, "_s": subject})
     return staged.select(
         "document_id", *keep,
-        verdict_of(F.col("_c_v"), F.col(verdict)).alias("is_complaint"),
+        F.col("_verdict").alias("is_complaint"),
         label_of(F.col("_g_l"), "category").alias("category"),
         label_of(F.col("_s_l"), "subject").alias("subject"))
 
