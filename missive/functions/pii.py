@@ -15,12 +15,15 @@ _NOT_AFTER = r"(?<![A-Za-z0-9])"
 _NOT_BEFORE = r"(?![A-Za-z0-9])"
 
 EMAIL = r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# The same, with a possessive local part: '@' is not a local-part character, so giving
+# characters back can never help, and the scan does not retry each shorter prefix.
+_EMAIL_SCAN = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 CARD = r"(?:\d{16}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})"
 SSN = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+1 )?(?:\(\d{3}\) |\d{3}[-.])?\d{3}[-.]\d{4}"
 
 # Alternatives are ordered so that, at one start position, the longer kind is tried first.
-STRUCTURED_PII = (f"{EMAIL}|{_NOT_AFTER}{CARD}{_NOT_BEFORE}|{_NOT_AFTER}{SSN}{_NOT_BEFORE}"
+STRUCTURED_PII = (f"{_EMAIL_SCAN}|{_NOT_AFTER}{CARD}{_NOT_BEFORE}|{_NOT_AFTER}{SSN}{_NOT_BEFORE}"
                   f"|{_NOT_AFTER}{PHONE}{_NOT_BEFORE}")
 
 KINDS = ["email", "phone", "card", "ssn"]
