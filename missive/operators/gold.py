@@ -164,3 +164,35 @@ def build_document_analysis(answers: DataFrame) -> DataFrame:
                     current_answer(task == "category")["response"].alias("g"),
                     current_answer(task == "subject")["response"].alias("s")))
     return analysis_columns(per_doc, "c", "g", "s")
+
+
+def gold_tables(answers: DataFrame) -> dict[str, DataFrame]:
+    """document_analysis, sender_analysis and sender_rejects from one pass over the answers.
+
+    The current answer of the four tasks is picked per document in a single aggregation and
+    checkpointed, so the answer history is scanned and shuffled once for all three tables.
+    """
+    task = F.col("task")
+    current = (answers
+               .filter(task.isin("classification", "category", "subject", "sender"))
+               .groupBy("document_id")
+               .agg(current_answer(task == "classification")["response"].alias("c"),
+                    current_answer(task == "category")["response"].alias("g"),
+                    current_answer(task == "subject")["response"].alias("s"),
+                    current_answer(task == "classification").isNotNull().alias("has_c"),
+                    current_answer(task == "category").isNotNull().alias("has_g"),
+                    current_answer(task == "subject").isNotNull().alias("has_s"),
+                    current_answer(task == "sender").alias("sender"))
+               .checkpoint())
+    documents = current.filter(F.col("has_c") | F.col("has_g") | F.col("has_s"))
+    senders = with_resolved(current.filter(F.col("sender").isNotNull())
+                            .select("document_id", F.col("sender.response").alias("response")),
+                            {"_s": "response"})
+    senders = senders.withColumn("reason", reject_reason(F.col("_s_v"), F.col("_s_l"))).checkpoint()
+    return {
+        "document_analysis": analysis_columns(documents, "c", "g", "s"),
+        "sender_analysis": senders.filter(F.col("reason").isNull()).select(
+            "document_id", *sender_fields(F.col("_s_l"))),
+        "sender_rejects": senders.filter(F.col("reason").isNotNull()).select(
+            "document_id", "response", "reason"),
+    }

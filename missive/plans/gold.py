@@ -44,11 +44,7 @@ def build_document_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_gold(answers: DataFrame, root: str, batch_id: str) -> dict[str, str]:
     """Write the three gold tables for one batch; publishing a batch again replaces it."""
-    outputs = {
-        "document_analysis": ops.build_document_analysis(answers),
-        "sender_analysis": ops.build_sender_analysis(answers),
-        "sender_rejects": ops.split_array_valued(answers),
-    }
+    outputs = ops.gold_tables(answers)
     paths = {}
     for name, df in outputs.items():
         path = f"{root.rstrip('/')}/{name}"

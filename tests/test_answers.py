@@ -100,3 +100,12 @@ def test_incomplete_and_route(spark, tables_dir):
                          "unprocessed" if d not in seen else
                          "processed" if len(answered.get(d, ())) == 6 else "failed") for d in ids)
     assert sorted(collect(A.route_outcome(registry, answers))) == want_route
+
+
+def test_gold_tables_in_one_pass_equal_the_single_jobs(spark, tables_dir):
+    answers = answers_of(spark, tables_dir)
+    tables = G.gold_tables(answers)
+    for name, single in [("document_analysis", G.build_document_analysis(answers)),
+                         ("sender_analysis", G.build_sender_analysis(answers)),
+                         ("sender_rejects", G.split_array_valued(answers))]:
+        assert sorted(collect(tables[name]), key=repr) == sorted(collect(single), key=repr)
