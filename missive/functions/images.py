@@ -131,11 +131,8 @@ def _blur_axis(block: np.ndarray, kernel: np.ndarray, axis: int) -> np.ndarray:
     pad = [(0, 0)] * block.ndim
     pad[axis] = (half, half)
     padded = np.pad(block, pad, mode="reflect")
-    out = np.zeros_like(block, dtype=np.float64)
-    n = block.shape[axis]
-    for k, weight in enumerate(kernel):
-        out += weight * np.take(padded, range(k, k + n), axis=axis)
-    return out
+    windows = np.lib.stride_tricks.sliding_window_view(padded, len(kernel), axis=axis)
+    return windows @ kernel
 
 
 def blur_crop(crop: np.ndarray, kernel: np.ndarray) -> np.ndarray:

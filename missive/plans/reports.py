@@ -9,8 +9,8 @@ from missive.plans.common import table
 
 
 def _gold(spark, tables_dir):
-    answers = table(spark, tables_dir, "model_answers")
-    return gold.build_document_analysis(answers), gold.build_sender_analysis(answers)
+    tables = gold.gold_tables(table(spark, tables_dir, "model_answers"))
+    return tables["document_analysis"], tables["sender_analysis"]
 
 
 def complaint_report_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
