@@ -165,14 +165,18 @@ def pii_found(text: Column, lines: Column, parts: Column) -> Column:
                              F.try_element_at(F.filter(parts["signature"], lambda s: s != ""),
                                               F.lit(1))),
                      lambda v: F.coalesce(v.rlike(f"^{NAME}$"), F.lit(False)))
-    accounts = F.coalesce(F.regexp_extract_all(text, F.lit(r"(?im)^\s*Account\s*:\s*(\d+)\s*$"), 1),
-                          F.array().cast("array<string>"))
+    def labelled_all(label, value):
+        found = F.regexp_extract_all(text, F.lit(rf"(?im)^\s*{label}\s*:\s*({value})\s*$"), 1)
+        return F.coalesce(found, F.array().cast("array<string>"))
 
     def tagged(values, kind):
         return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
 
     return F.array_distinct(F.concat(
-        tagged(addresses, "address"), tagged(names, "name"), tagged(accounts, "account"),
+        tagged(addresses, "address"), tagged(names, "name"),
+        tagged(labelled_all("Account", r"\d+"), "account"),
+        tagged(labelled_all("Date of birth", r"[0-9./-]+"), "date_of_birth"),
+        tagged(labelled_all("Driver'?s licen[cs]e", r"[A-Z0-9-]+"), "drivers_license"),
         F.transform(structured_matches(text),
                     lambda v: F.struct(kind_of(v).alias("kind"), v.alias("value")))))
 
@@ -181,7 +185,8 @@ def detect_pii(letters: DataFrame) -> DataFrame:
     """Anyone's addresses, emails, full names, accounts and phones, one row per value.
 
     Emails, phones, cards and SSNs come from the structured patterns; addresses are street
-    and town lines; names are the recipient line, the salutation and the signature.
+    and town lines; names are the recipient line, the salutation and the signature; birth
+    dates, driving licences and accounts come from their labelled lines.
     """
     df = with_layout(letters)
     found = pii_found(F.col("text"), F.col("_lines"), F.col("_parts"))
