@@ -166,11 +166,13 @@ def build_document_analysis(answers: DataFrame) -> DataFrame:
     return analysis_columns(per_doc, "c", "g", "s")
 
 
-def gold_tables(answers: DataFrame) -> dict[str, DataFrame]:
+def gold_tables(answers: DataFrame, materialize: bool = True) -> dict[str, DataFrame]:
     """document_analysis, sender_analysis and sender_rejects from one pass over the answers.
 
-    The current answer of the four tasks is picked per document in a single aggregation and
-    checkpointed, so the answer history is scanned and shuffled once for all three tables.
+    The current answer of the four tasks is picked per document in a single aggregation.
+    With ``materialize`` it is checkpointed, so writing the three tables scans and shuffles
+    the answer history once; a single query combining the tables instead reuses the one
+    shuffle through exchange reuse and needs no checkpoint.
     """
     task = F.col("task")
     current = (answers
@@ -182,13 +184,16 @@ def gold_tables(answers: DataFrame) -> dict[str, DataFrame]:
                     current_answer(task == "classification").isNotNull().alias("has_c"),
                     current_answer(task == "category").isNotNull().alias("has_g"),
                     current_answer(task == "subject").isNotNull().alias("has_s"),
-                    current_answer(task == "sender").alias("sender"))
-               .checkpoint())
+                    current_answer(task == "sender").alias("sender")))
+    if materialize:
+        current = current.checkpoint()
     documents = current.filter(F.col("has_c") | F.col("has_g") | F.col("has_s"))
     senders = with_resolved(current.filter(F.col("sender").isNotNull())
                             .select("document_id", F.col("sender.response").alias("response")),
                             {"_s": "response"})
-    senders = senders.withColumn("reason", reject_reason(F.col("_s_v"), F.col("_s_l"))).checkpoint()
+    senders = senders.withColumn("reason", reject_reason(F.col("_s_v"), F.col("_s_l")))
+    if materialize:
+        senders = senders.checkpoint()
     return {
         "document_analysis": analysis_columns(documents, "c", "g", "s"),
         "sender_analysis": senders.filter(F.col("reason").isNull()).select(
@@ -196,3 +201,38 @@ def gold_tables(answers: DataFrame) -> dict[str, DataFrame]:
         "sender_rejects": senders.filter(F.col("reason").isNotNull()).select(
             "document_id", "response", "reason"),
     }
+
+
+def document_view(answers: DataFrame) -> DataFrame:
+    """One wide row per document: gold columns, accepted sender fields and the mask answer.
+
+    ``in_analysis`` marks documents of document_analysis (a classification, category or
+    subject answer), ``in_senders`` those of sender_analysis (a sender answer that is not
+    rejected). Reports that combine the gold tables read this view instead of joining
+    them: it is one scan, one shuffle and no join.
+    """
+    task = F.col("task")
+    current = (answers
+               .filter(task.isin("classification", "category", "subject", "sender", "mask"))
+               .groupBy("document_id")
+               .agg(current_answer(task == "classification").alias("cc"),
+                    current_answer(task == "category").alias("gg"),
+                    current_answer(task == "subject").alias("ss"),
+                    current_answer(task == "sender").alias("sender"),
+                    current_answer(task == "mask")["response"].alias("mask")))
+    flat = current.select(
+        "document_id", "mask",
+        (F.col("cc").isNotNull() | F.col("gg").isNotNull() | F.col("ss").isNotNull())
+        .alias("in_analysis"),
+        F.col("sender").isNotNull().alias("has_sender"),
+        F.col("cc.response").alias("c"), F.col("gg.response").alias("g"),
+        F.col("ss.response").alias("s"), F.col("sender.response").alias("sender_response"))
+    wide = analysis_columns(flat, "c", "g", "s", keep=("mask", "in_analysis", "has_sender",
+                                                        "sender_response"))
+    wide = with_resolved(wide, {"_r": "sender_response"})
+    reason = reject_reason(F.col("_r_v"), F.col("_r_l"))
+    accepted = F.col("has_sender") & reason.isNull()
+    fields = [F.when(accepted, c) for c in sender_fields(F.col("_r_l"))]
+    return wide.select(
+        "document_id", "in_analysis", accepted.alias("in_senders"), "is_complaint", "category",
+        "subject", *[f.alias(name) for f, (name, _) in zip(fields, SENDER_FIELDS)], "mask")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from missive.functions.answers import trim_space
 from missive.functions.pii import kind_of, luhn_valid, mask_values, structured_matches
-from missive.operators.gold import build_sender_analysis, current_by_document
+from missive.operators.gold import document_view
 
 
 def detect_structured_pii(texts: DataFrame, id_col: str = "document_id",
@@ -58,12 +58,14 @@ def pii_exposure_by_source(documents: DataFrame) -> DataFrame:
 
 
 def masked_text_leaks(answers: DataFrame) -> DataFrame:
-    """Stored masked letters that still contain the sender's name, email or phone."""
-    masks = (current_by_document(answers, "mask")
-             .filter(F.col("response").isNotNull())
-             .withColumnRenamed("response", "masked"))
-    senders = build_sender_analysis(answers).select("document_id", "name", "email", "phone")
-    joined = masks.join(senders, "document_id")
+    """Stored masked letters that still contain the sender's name, email or phone.
+
+    The mask answer and the sender fields come from the same per-document row of
+    ``document_view``, so the check needs one aggregation and no join.
+    """
+    joined = (document_view(answers)
+              .filter(F.col("in_senders") & F.col("mask").isNotNull())
+              .select("document_id", F.col("mask").alias("masked"), "name", "email", "phone"))
     checks = []
     for field in ["email", "name", "phone"]:
         value = trim_space(F.col(field))

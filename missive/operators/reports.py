@@ -22,13 +22,27 @@ def complaint_report_by_category(document_analysis: DataFrame) -> DataFrame:
     return _complaint_counts(document_analysis, "category")
 
 
-def complaint_report_by_state(document_analysis: DataFrame, sender_analysis: DataFrame) -> DataFrame:
-    """Documents, complaints and complaint share per sender state (left join on the id)."""
-    joined = document_analysis.join(sender_analysis.select("document_id", "state"),
-                                    "document_id", "left")
+def complaint_report_by_state(document_analysis: DataFrame,
+                              sender_analysis: DataFrame | None = None) -> DataFrame:
+    """Documents, complaints and complaint share per sender state (left join on the id).
+
+    Without ``sender_analysis``, ``document_analysis`` must already carry ``state``
+    (see ``missive.operators.gold.document_view``).
+    """
+    joined = document_analysis
+    if sender_analysis is not None:
+        joined = document_analysis.join(sender_analysis.select("document_id", "state"),
+                                        "document_id", "left")
     return _complaint_counts(joined, "state")
 
 
+def _both(document_analysis: DataFrame, sender_analysis: DataFrame | None, columns: list[str]):
+    """Documents of both gold tables with the given sender columns (inner join on the id)."""
+    if sender_analysis is None:
+        return document_analysis
+    return document_analysis.join(sender_analysis.select("document_id", *columns), "document_id")
+
+
 def arrivals(registry: DataFrame) -> DataFrame:
     """Each document's first registration time (repeated registry rows count once)."""
     return (registry.filter(F.col("updated_at").isNotNull())
@@ -73,9 +87,14 @@ def email_key(email):
     return F.when(key != "", key)
 
 
-def repeat_complainers(document_analysis: DataFrame, sender_analysis: DataFrame) -> DataFrame:
-    joined = (sender_analysis.select("document_id", email_key(F.col("email")).alias("email_key"))
-              .join(document_analysis.select("document_id", "is_complaint"), "document_id"))
+def repeat_complainers(document_analysis: DataFrame,
+                       sender_analysis: DataFrame | None = None) -> DataFrame:
+    """Senders (by email) with at least two complaints."""
+    joined = _both(document_analysis.select("document_id", "is_complaint",
+                                            *([] if sender_analysis is not None else ["email"])),
+                   sender_analysis, ["email"])
+    joined = joined.select("document_id", "is_complaint",
+                           email_key(F.col("email")).alias("email_key"))
     return (joined.groupBy("email_key")
             .agg(F.count(F.lit(1)).alias("documents"),
                  F.count_if(_is_complaint()).alias("complaints"),
@@ -83,14 +102,14 @@ def repeat_complainers(document_analysis: DataFrame, sender_analysis: DataFrame)
             .filter(F.col("email_key").isNotNull() & (F.col("complaints") >= 2)))
 
 
-def sender_reach_approx(document_analysis: DataFrame, sender_analysis: DataFrame,
+def sender_reach_approx(document_analysis: DataFrame, sender_analysis: DataFrame | None = None,
                         relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct complaining senders per category (HyperLogLog++ sketch).
 
     The sketch is merged partially before the shuffle, so its cost stays flat however many
     senders a category has.
     """
-    joined = document_analysis.join(sender_analysis.select("document_id", "email"), "document_id")
+    joined = _both(document_analysis, sender_analysis, ["email"])
     complaint = _is_complaint()
     return (joined.groupBy("category")
             .agg(F.approx_count_distinct(F.when(complaint, email_key(F.col("email"))),

@@ -3,49 +3,53 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from missive.operators import gold, graph, reports
 from missive.plans.common import table
 
 
-def _gold(spark, tables_dir):
-    tables = gold.gold_tables(table(spark, tables_dir, "model_answers"))
-    return tables["document_analysis"], tables["sender_analysis"]
+def _view(spark, tables_dir):
+    """Gold columns and sender fields of every document, from one pass over the answers."""
+    return gold.document_view(table(spark, tables_dir, "model_answers"))
+
+
+def _analysed(spark, tables_dir):
+    return _view(spark, tables_dir).filter(F.col("in_analysis"))
 
 
 def complaint_report_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, _ = _gold(spark, tables_dir)
-    return reports.complaint_report_by_category(docs)
+    return reports.complaint_report_by_category(_analysed(spark, tables_dir))
 
 
 def complaint_report_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, senders = _gold(spark, tables_dir)
-    return reports.complaint_report_by_state(docs, senders)
+    docs = _analysed(spark, tables_dir).withColumn(
+        "state", F.when(F.col("in_senders"), F.col("state")))
+    return reports.complaint_report_by_state(docs)
 
 
 def monthly_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, _ = _gold(spark, tables_dir)
-    return reports.monthly_category_trend(docs, table(spark, tables_dir, "doc_registry"))
+    return reports.monthly_category_trend(_analysed(spark, tables_dir),
+                                          table(spark, tables_dir, "doc_registry"))
 
 
 def top_complaint_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, _ = _gold(spark, tables_dir)
-    return reports.top_complaint_subjects(docs)
+    return reports.top_complaint_subjects(_analysed(spark, tables_dir))
 
 
 def repeat_complainers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, senders = _gold(spark, tables_dir)
-    return reports.repeat_complainers(docs, senders)
+    both = _view(spark, tables_dir).filter(F.col("in_analysis") & F.col("in_senders"))
+    return reports.repeat_complainers(both)
 
 
 def sender_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, senders = _gold(spark, tables_dir)
-    return reports.sender_reach_approx(docs, senders)
+    both = _view(spark, tables_dir).filter(F.col("in_analysis") & F.col("in_senders"))
+    return reports.sender_reach_approx(both)
 
 
 def link_repeat_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, senders = _gold(spark, tables_dir)
-    return graph.link_repeat_senders(senders)
+    senders = _view(spark, tables_dir).filter(F.col("in_senders"))
+    return graph.link_repeat_senders(senders.select("document_id", "email", "phone"))
 
 
 def document_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,3 +82,20 @@ def test_linked_senders_cover_every_document(spark, tables_dir):
         sizes[group] += 1
     assert all(size == sizes[group] for _, group, size in got)
     assert all(group <= doc for doc, group, _ in got)
+
+
+def test_report_jobs_from_the_wide_view(spark, tables_dir):
+    from missive.plans import reports as jobs
+    docs_df, senders_df = gold_pair(spark, tables_dir)
+    pairs = [(jobs.complaint_report_by_category, reports.complaint_report_by_category(docs_df)),
+             (jobs.complaint_report_by_state, reports.complaint_report_by_state(docs_df, senders_df)),
+             (jobs.repeat_complainers, reports.repeat_complainers(docs_df, senders_df)),
+             (jobs.top_complaint_subjects, reports.top_complaint_subjects(docs_df)),
+             (jobs.monthly_category_trend, reports.monthly_category_trend(
+                 docs_df, read_table(spark, tables_dir, "doc_registry")))]
+    for job, want in pairs:
+        assert sorted(collect(job(spark, tables_dir)), key=repr) == sorted(collect(want), key=repr)
+    reach = {r[0]: r[2] for r in collect(jobs.sender_reach_approx(spark, tables_dir))}
+    assert reach == {r[0]: r[2] for r in collect(reports.sender_reach_approx(docs_df, senders_df))}
+    linked = collect(jobs.link_repeat_senders(spark, tables_dir))
+    assert sorted(linked) == sorted(collect(graph.link_repeat_senders(senders_df)))
