@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from missive.functions.answers import is_single_json, trim_space
 from missive.functions.files import modality, utc_date
+from missive.functions.rows import keep_rows
 from missive.operators.answers import TASKS
 
 # Instruction sent as the system message of every text request.
@@ -81,9 +82,9 @@ def final_completion_outcome(replies: DataFrame) -> DataFrame:
 def completions_as_answers(replies: DataFrame) -> DataFrame:
     """Successful replies of the six analysis tasks as answer-history rows."""
     candidates = replies.filter(F.col("task").isin(*TASKS) & (F.col("status") == 200))
-    return (with_unwrapped(candidates)
-            .filter(F.col("error").isNull())
-            .select("document_id", "task", "response", F.col("requested_at").alias("updated_at")))
+    unwrapped = with_unwrapped(candidates).select(
+        "document_id", "task", "response", F.col("requested_at").alias("updated_at"), "error")
+    return keep_rows(unwrapped, F.col("error").isNull()).drop("error")
 
 
 def api_error_summary(replies: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from missive.functions.answers import (flatten_leaves, pick_leaf, strip_code_fences, trim_space,
                                        variant_kind, with_parsed)
+from missive.functions.rows import keep_rows
 from missive.operators.answers import current_answer
 
 DOCUMENT_ANALYSIS_COLUMNS = ["document_id", "is_complaint", "category", "subject"]
@@ -107,16 +108,14 @@ def _parsed_senders(answers: DataFrame) -> DataFrame:
 
 def split_array_valued(answers: DataFrame) -> DataFrame:
     """Sender answers withheld because they hold lists, with the reason."""
-    return (_parsed_senders(answers)
-            .filter(F.col("reason").isNotNull())
-            .select("document_id", "response", "reason"))
+    parsed = _parsed_senders(answers).select("document_id", "response", "reason")
+    return keep_rows(parsed, F.col("reason").isNotNull())
 
 
 def build_sender_analysis(answers: DataFrame) -> DataFrame:
     """One row of eight sender fields per document whose sender answer is not rejected."""
-    return (_parsed_senders(answers)
-            .filter(F.col("reason").isNull())
-            .select("document_id", *sender_fields(F.col("_s_l"))))
+    parsed = _parsed_senders(answers).select("document_id", "reason", *sender_fields(F.col("_s_l")))
+    return keep_rows(parsed, F.col("reason").isNull()).drop("reason")
 
 
 def resolve_verdict(answers: DataFrame) -> DataFrame:
@@ -194,12 +193,12 @@ def gold_tables(answers: DataFrame, materialize: bool = True) -> dict[str, DataF
     senders = senders.withColumn("reason", reject_reason(F.col("_s_v"), F.col("_s_l")))
     if materialize:
         senders = senders.checkpoint()
+    accepted = senders.select("document_id", "reason", *sender_fields(F.col("_s_l")))
     return {
         "document_analysis": analysis_columns(documents, "c", "g", "s"),
-        "sender_analysis": senders.filter(F.col("reason").isNull()).select(
-            "document_id", *sender_fields(F.col("_s_l"))),
-        "sender_rejects": senders.filter(F.col("reason").isNotNull()).select(
-            "document_id", "response", "reason"),
+        "sender_analysis": keep_rows(accepted, F.col("reason").isNull()).drop("reason"),
+        "sender_rejects": keep_rows(senders.select("document_id", "response", "reason"),
+                                    F.col("reason").isNotNull()),
     }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from missive.functions.answers import trim_space
 from missive.functions.pii import kind_of, luhn_valid, mask_values, structured_matches
+from missive.functions.rows import keep_rows
 from missive.operators.gold import document_view
 
 
@@ -63,19 +64,18 @@ def masked_text_leaks(answers: DataFrame) -> DataFrame:
     The mask answer and the sender fields come from the same per-document row of
     ``document_view``, so the check needs one aggregation and no join.
     """
-    joined = (document_view(answers)
-              .filter(F.col("in_senders") & F.col("mask").isNotNull())
-              .select("document_id", F.col("mask").alias("masked"), "name", "email", "phone"))
+    view = document_view(answers)
     checks = []
     for field in ["email", "name", "phone"]:
         value = trim_space(F.col(field))
         tested = F.coalesce(F.length(value) >= 3, F.lit(False))
-        leaked = tested & (F.instr(F.col("masked"), value) > 0)
+        leaked = tested & (F.instr(F.col("mask"), value) > 0)
         checks.append(F.struct(F.lit(field).alias("field"), tested.alias("tested"),
                                leaked.alias("leaked")))
-    arr = F.array(*checks)
-    leaked = F.transform(F.filter(arr, lambda c: c["leaked"]), lambda c: c["field"])
-    checked = F.size(F.filter(arr, lambda c: c["tested"]))
-    return (joined.select("document_id", F.array_sort(leaked).alias("leaked"),
-                          checked.cast("int").alias("checked"))
-            .filter(F.size("leaked") > 0))
+    usable = F.col("in_senders") & F.col("mask").isNotNull()
+    staged = view.select("document_id", F.when(usable, F.array(*checks)).alias("checks"))
+    leaked = F.array_sort(F.transform(F.filter("checks", lambda c: c["leaked"]),
+                                      lambda c: c["field"]))
+    checked = F.size(F.filter("checks", lambda c: c["tested"])).cast("int")
+    result = staged.select("document_id", leaked.alias("leaked"), checked.alias("checked"))
+    return keep_rows(result, F.size("leaked") > 0)

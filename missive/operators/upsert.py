@@ -32,6 +32,8 @@ COUNTS_SCHEMA = "category string, documents bigint, complaints bigint, complaint
 
 
 class DocumentAnalysisStore:
+    """The bucketed state and gold tables under ``root``; ``merge`` folds in a batch."""
+
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16, with_counts: bool = False):
         """``buckets`` fixes the layout of a store for its lifetime; size it so that one
         bucket of the gold table is a few hundred megabytes at the expected volume."""

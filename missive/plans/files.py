@@ -9,7 +9,6 @@ from missive.operators.images import decode_image_documents as decode_images
 from missive.plans.common import now_utc, table
 from missive.session import work_dir
 from missive.sources import files as ops
-from missive.sources.tables import read_or_empty
 
 
 def list_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +88,3 @@ def register_documents(spark: SparkSession, tables_dir: str, run_ts=None) -> Dat
     if again.limit(1).count():
         raise RuntimeError("registering the same inbox twice added rows")
     return new
-
-
-def registry_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, ops.REGISTRY_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from missive.functions.rows import keep_rows
 from missive.operators import gold, graph, reports
 from missive.plans.common import table
 
@@ -37,18 +38,23 @@ def top_complaint_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_complaint_subjects(_analysed(spark, tables_dir))
 
 
+def _in_both(spark, tables_dir):
+    view = _view(spark, tables_dir).select("document_id", "in_analysis", "in_senders",
+                                           "is_complaint", "category", "email")
+    return keep_rows(view, F.col("in_analysis") & F.col("in_senders"))
+
+
 def repeat_complainers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    both = _view(spark, tables_dir).filter(F.col("in_analysis") & F.col("in_senders"))
-    return reports.repeat_complainers(both)
+    return reports.repeat_complainers(_in_both(spark, tables_dir))
 
 
 def sender_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    both = _view(spark, tables_dir).filter(F.col("in_analysis") & F.col("in_senders"))
-    return reports.sender_reach_approx(both)
+    return reports.sender_reach_approx(_in_both(spark, tables_dir))
 
 
 def link_repeat_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    senders = _view(spark, tables_dir).filter(F.col("in_senders"))
+    view = _view(spark, tables_dir).select("document_id", "in_senders", "email", "phone")
+    senders = keep_rows(view, F.col("in_senders"))
     return graph.link_repeat_senders(senders.select("document_id", "email", "phone"))
 
 

@@ -77,7 +77,7 @@ def land_bronze(inbox: DataFrame) -> DataFrame:
     return inbox.select("path", modality(F.col("path")).alias("modality"), "length", "content")
 
 
-def write_bronze(bronze: DataFrame, table_path: str) -> int:
+def write_bronze(bronze: DataFrame, table_path: str) -> None:
     """Append files not yet in the bronze table, partitioned by modality.
 
     Only the ``path`` column of the existing table is read for the anti-join, so a rerun
@@ -89,7 +89,6 @@ def write_bronze(bronze: DataFrame, table_path: str) -> int:
         seen = spark.read.parquet(table_path).select("path")
         new = bronze.join(seen, "path", "left_anti")
     new.write.mode("append").partitionBy("modality").parquet(table_path)
-    return 0
 
 
 def read_text_documents(inbox: DataFrame) -> DataFrame:
