@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from missive.functions.answers import is_single_json, trim_space
+from missive.functions.rows import keep_rows
 from missive.operators.completions import final_completion_outcome
 
 # Characters stripped from both ends of words and tokens before they are compared.
@@ -64,8 +65,8 @@ def ocr_to_text(ocr: DataFrame) -> DataFrame:
 def pii_token_replies(replies: DataFrame) -> DataFrame:
     """Per document, the content of its final successful 'pii_tokens' reply."""
     final = final_completion_outcome(replies.filter(F.col("task") == "pii_tokens"))
-    return (final.filter(F.col("outcome") == "ok")
-            .select("document_id", F.col("response").alias("reply")))
+    settled = final.select("document_id", "outcome", F.col("response").alias("reply"))
+    return keep_rows(settled, F.col("outcome") == "ok").select("document_id", "reply")
 
 
 def pii_tokens(replies: DataFrame) -> DataFrame:
