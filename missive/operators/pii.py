@@ -36,7 +36,8 @@ def pii_exposure_by_source(documents: DataFrame) -> DataFrame:
     The kinds present are computed per row from the text, so only five flags per document
     reach the aggregation shuffle.
     """
-    matches = structured_matches(F.col("text"))
+    staged = documents.select("source", "lang", structured_matches(F.col("text")).alias("_m"))
+    matches = F.col("_m")
 
     def has(kind, extra=None):
         def test(v):
@@ -44,7 +45,7 @@ def pii_exposure_by_source(documents: DataFrame) -> DataFrame:
             return cond & extra(v) if extra is not None else cond
         return F.exists(matches, test).cast("int")
 
-    flags = documents.select(
+    flags = staged.select(
         "source", "lang",
         has("email").alias("e"), has("phone").alias("p"), has("card").alias("c"),
         has("card", lambda v: F.coalesce(luhn_valid(v), F.lit(False))).alias("v"),
