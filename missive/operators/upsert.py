@@ -10,8 +10,8 @@ Two tables live under one root, both partitioned by a hash bucket of ``document_
 A merge touches only the buckets of the documents in the batch: those partitions are
 rebuilt from the old rows plus the batch and replaced with dynamic partition overwrite, so
 replaying a batch gives the same table. Optional counts per category are kept per bucket
-(recomputed for the touched buckets only) and summed into a small ``category_counts``
-table, which is replaced in place after every batch.
+(recomputed for the touched buckets only, replacing their partitions in place); the
+counts per category are the sum over the buckets, a few rows per category.
 """
 
 from __future__ import annotations
@@ -50,10 +50,6 @@ class DocumentAnalysisStore:
     def gold_path(self):
         return f"{self.root}/document_analysis"
 
-    @property
-    def counts_path(self):
-        return f"{self.root}/category_counts"
-
     @property
     def bucket_counts_path(self):
         return f"{self.root}/category_counts_by_bucket"
@@ -65,7 +61,14 @@ class DocumentAnalysisStore:
         return read_or_empty(self.spark, self.gold_path, GOLD_SCHEMA).drop("bucket")
 
     def counts(self) -> DataFrame:
-        return read_or_empty(self.spark, self.counts_path, COUNTS_SCHEMA)
+        """Documents, complaints and complaint share per category, summed over buckets."""
+        if not table_exists(self.spark, self.bucket_counts_path):
+            return self.spark.createDataFrame([], COUNTS_SCHEMA)
+        return (self.spark.read.parquet(self.bucket_counts_path)
+                .groupBy("category")
+                .agg(F.sum("documents").cast("bigint").alias("documents"),
+                     F.sum("complaints").cast("bigint").alias("complaints"))
+                .withColumn("complaint_share", F.col("complaints") / F.col("documents")))
 
     def merge(self, answers: DataFrame) -> None:
         """Fold a batch of answer rows into the state and the gold table."""
@@ -114,13 +117,6 @@ class DocumentAnalysisStore:
                       .agg(F.count(F.lit(1)).alias("documents"),
                            F.count_if(complaint).alias("complaints")))
         overwrite_partitions(per_bucket, self.bucket_counts_path, ["bucket"])
-        totals = (self.spark.read.parquet(self.bucket_counts_path)
-                  .groupBy("category")
-                  .agg(F.sum("documents").cast("bigint").alias("documents"),
-                       F.sum("complaints").cast("bigint").alias("complaints"))
-                  .withColumn("complaint_share", F.col("complaints") / F.col("documents"))
-                  .checkpoint())
-        totals.write.mode("overwrite").parquet(self.counts_path)
 
     def exists(self) -> bool:
         return table_exists(self.spark, self.gold_path)
