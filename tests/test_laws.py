@@ -116,3 +116,16 @@ def test_republishing_a_batch_replaces_it(spark, data_root):
     gold = spark.read.parquet(paths["document_analysis"])
     assert gold.count() == gold.select("document_id").distinct().count()
     assert gold.filter(F.col("batch_id") == "b1").count() == gold.count()
+
+
+def test_results_ignore_partitioning_and_cleaning_is_idempotent(spark, data_root):
+    from missive.operators.answers import clean_fenced_answers
+    from missive.operators.gold import build_document_analysis
+
+    answers = read_table(spark, f"{data_root}/odd", "model_answers")
+    once = clean_fenced_answers(answers)
+    twice = clean_fenced_answers(once)
+    assert sorted(once.collect(), key=repr) == sorted(twice.collect(), key=repr)
+    shuffled = answers.repartition(7, F.rand(seed=3))
+    assert (sorted(build_document_analysis(answers).collect(), key=repr)
+            == sorted(build_document_analysis(shuffled).collect(), key=repr))
