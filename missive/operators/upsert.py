@@ -9,7 +9,8 @@ Two tables live under one root, both partitioned by a hash bucket of ``document_
 
 A merge touches only the buckets of the documents in the batch: those partitions are
 rebuilt from the old rows plus the batch and replaced with dynamic partition overwrite, so
-replaying a batch gives the same table. Optional counts per category are kept per bucket
+replaying a batch gives the same table. Rows are grouped by bucket before writing, so every
+bucket is one file however many tasks produced it. Optional counts per category are kept per bucket
 (recomputed for the touched buckets only, replacing their partitions in place); the
 counts per category are the sum over the buckets, a few rows per category.
 """
@@ -94,8 +95,8 @@ class DocumentAnalysisStore:
         kept = old_gold.join(touched_docs.select("document_id"), "document_id", "left_anti")
         new_gold = kept.unionByName(fresh).checkpoint()
 
-        overwrite_partitions(new_state, self.state_path, ["bucket"])
-        overwrite_partitions(new_gold, self.gold_path, ["bucket"])
+        overwrite_partitions(new_state.repartition("bucket"), self.state_path, ["bucket"])
+        overwrite_partitions(new_gold.repartition("bucket"), self.gold_path, ["bucket"])
         if self.with_counts:
             self._update_counts(new_gold)
 
@@ -116,7 +117,7 @@ class DocumentAnalysisStore:
         per_bucket = (touched_gold.groupBy("bucket", "category")
                       .agg(F.count(F.lit(1)).alias("documents"),
                            F.count_if(complaint).alias("complaints")))
-        overwrite_partitions(per_bucket, self.bucket_counts_path, ["bucket"])
+        overwrite_partitions(per_bucket.repartition("bucket"), self.bucket_counts_path, ["bucket"])
 
     def exists(self) -> bool:
         return table_exists(self.spark, self.gold_path)
