@@ -45,11 +45,14 @@ def analyze_letters(spark: SparkSession, letters: DataFrame, root: str, batch_id
 
 
 def analyze_text_documents(spark: SparkSession, tables_dir: str, batch_id: str = "text") -> DataFrame:
-    """Letters from the inbox's text files and the stored letter texts, analysed end to end."""
+    """Letters from the inbox's text files and the stored letter texts, analysed end to end.
+
+    Inbox ids are derived from file paths and never equal stored ids, so the two sources
+    are a plain union (no shuffle of the texts).
+    """
     run_ts = now_utc()
     letters = (inbox_texts(table(spark, tables_dir, "inbox_files"), run_ts)
-               .unionByName(table(spark, tables_dir, "letter_texts"))
-               .dropDuplicates(["document_id"]))
+               .unionByName(table(spark, tables_dir, "letter_texts")))
     return analyze_letters(spark, letters, work_dir(spark, "analysis"), batch_id, run_ts)
 
 
