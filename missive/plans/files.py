@@ -75,16 +75,17 @@ def land_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_documents(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
-    """Register the inbox into a copy of the registry; a rerun on the same inbox adds none.
+    """Register the inbox's new files; a rerun on the same inbox adds none.
 
-    Returns the rows this run appended.
+    The given registry is only read; new rows are appended to a registry table of this
+    run, and both count as registered. Returns the rows this run appended.
     """
     inbox = table(spark, tables_dir, "inbox_files")
+    given = table(spark, tables_dir, "doc_registry")
     registry_path = f"{work_dir(spark, 'registry')}/doc_registry"
-    table(spark, tables_dir, "doc_registry").write.parquet(registry_path)
     ts = run_ts or now_utc()
-    new = ops.append_registry(spark, inbox, registry_path, ts)
-    again = ops.append_registry(spark, inbox, registry_path, ts)
+    new = ops.append_registry(spark, inbox, registry_path, ts, earlier=given)
+    again = ops.append_registry(spark, inbox, registry_path, ts, earlier=given)
     if again.limit(1).count():
         raise RuntimeError("registering the same inbox twice added rows")
     return new

@@ -145,9 +145,16 @@ def register_documents(inbox: DataFrame, registry: DataFrame, run_ts) -> DataFra
         F.lit(run_ts).cast("timestamp").alias("updated_at"))
 
 
-def append_registry(spark: SparkSession, inbox: DataFrame, registry_path: str, run_ts) -> DataFrame:
-    """Register new files into the registry table at ``registry_path``; returns new rows."""
+def append_registry(spark: SparkSession, inbox: DataFrame, registry_path: str, run_ts,
+                    earlier: DataFrame | None = None) -> DataFrame:
+    """Register new files into the registry table at ``registry_path``; returns new rows.
+
+    ``earlier`` is registry rows kept elsewhere (for example a registry that this job may
+    only read); paths registered there count as registered too.
+    """
     registry = read_or_empty(spark, registry_path, REGISTRY_SCHEMA)
+    if earlier is not None:
+        registry = registry.unionByName(earlier.select(*registry.columns))
     new = register_documents(inbox, registry, run_ts).checkpoint(eager=True)
     new.write.mode("append").parquet(registry_path)
     return new

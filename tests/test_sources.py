@@ -53,3 +53,22 @@ def test_read_image_folder(spark, tmp_path):
     assert (rows["red.png"]["height"], rows["red.png"]["width"]) == (2, 3)
     assert bytes(rows["red.png"]["data"])[:3] == bytes([0, 0, 255])
     assert rows["bad.png"]["height"] == -1
+
+
+def test_register_documents_twice(spark, data_root):
+    import datetime as dt
+
+    from missive.sources.files import append_registry
+    from missive.sources.tables import read_table
+
+    tables = f"{data_root}/odd"
+    inbox, given = read_table(spark, tables, "inbox_files"), read_table(spark, tables, "doc_registry")
+    path = work_dir(spark, "test-registry") + "/doc_registry"
+    run_ts = dt.datetime(2025, 1, 2, 3, 4, 5)
+    new = append_registry(spark, inbox, path, run_ts, earlier=given).collect()
+    again = append_registry(spark, inbox, path, run_ts, earlier=given).collect()
+    known = {r["document_id"] for r in given.collect()}
+    assert len(new) == inbox.select("path").distinct().count() and again == []
+    assert len({r["document_id"] for r in new}) == len(new)
+    assert not known & {r["document_id"] for r in new}
+    assert all(r["updated_at"] == run_ts for r in new)
