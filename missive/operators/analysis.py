@@ -267,3 +267,41 @@ def complaints_by_state_and_category(letters: DataFrame) -> DataFrame:
                              F.col("_category").alias("category"))
               .agg(F.count_if(F.col("_complaint")).alias("complaints")))
     return counts.filter(F.col("complaints") > 0)
+
+
+AGREEMENT_FIELDS = ["is_complaint", "category", "name", "email", "phone", "state", "town",
+                    "zip_code"]
+
+
+def rule_backend_agreement(letters: DataFrame, model_view: DataFrame) -> DataFrame:
+    """How often the rule backend agrees with the stored model answers, per field.
+
+    ``model_view`` is ``missive.operators.gold.document_view`` of the answers. A field is
+    compared on letters where both sides have a value; categories compare ignoring case
+    and outer spaces. One join on the document id, then one small aggregation.
+    """
+    ours = with_scores(with_sender(letters).withColumn(
+        "_body", F.array_join(F.col("_parts.body"), "\n")))
+    ours = ours.select("document_id", F.col("_complaint").alias("is_complaint"),
+                       F.col("_category").alias("category"),
+                       *[F.col(f"_sender.{c}").alias(c) for c in AGREEMENT_FIELDS[2:]])
+    theirs = model_view.select("document_id", "in_senders",
+                               *[F.col(c).alias(f"m_{c}") for c in AGREEMENT_FIELDS])
+    joined = ours.join(theirs, "document_id")
+
+    def norm(c, field):
+        value = F.col(c).cast("string")
+        return F.lower(F.regexp_replace(value, r"^\s+|\s+$", "")) if field == "category" else value
+
+    pairs = []
+    for field in AGREEMENT_FIELDS:
+        a, b = norm(field, field), norm(f"m_{field}", field)
+        if field not in ("is_complaint", "category"):
+            b = F.when(F.col("in_senders"), b)
+        both = a.isNotNull() & b.isNotNull()
+        pairs.append(F.struct(F.lit(field).alias("field"), both.alias("compared"),
+                              (both & (a == b)).alias("agreed")))
+    rows = joined.select(F.inline(F.array(*pairs)))
+    return (rows.groupBy("field")
+            .agg(F.count_if("compared").alias("compared"), F.count_if("agreed").alias("agreed"))
+            .withColumn("agreement", F.col("agreed") / F.col("compared")))

@@ -40,3 +40,11 @@ def mask_sender_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sender_pii_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sender_pii_tokens(table(spark, tables_dir, "ocr_results"),
                                  table(spark, tables_dir, "page_images"))
+
+
+def rule_backend_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of the rule backend with the stored model answers, per field."""
+    from missive.operators.gold import document_view
+
+    return ops.rule_backend_agreement(_letters(spark, tables_dir),
+                                      document_view(table(spark, tables_dir, "model_answers")))

@@ -84,3 +84,13 @@ def test_agreement_with_model_answers(spark, data_root):
     category = (both.filter(F.col("m") & F.col("mc").isNotNull())
                 .select(F.avg((F.lower("category") == F.lower("mc")).cast("int"))).first()[0])
     assert verdict > 0.9 and category > 0.8
+
+
+def test_agreement_report(spark, data_root):
+    from missive.plans.analysis import rule_backend_agreement
+
+    rows = {r["field"]: r for r in rule_backend_agreement(spark, f"{data_root}/sf0.01").collect()}
+    assert set(rows) == set(N.AGREEMENT_FIELDS)
+    for r in rows.values():
+        assert 0 <= r["agreed"] <= r["compared"]
+    assert rows["is_complaint"]["agreement"] > 0.9 and rows["email"]["agreement"] > 0.95
