@@ -21,23 +21,33 @@ def numbered_lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
 
 
-def with_ngrams(lines: DataFrame, length: int) -> DataFrame:
-    """Replace ``line`` by ``item``, its hash, and ``elements``, the distinct hashes of its word
-    n-grams; words stand between single spaces. Shorter lines are left out."""
+def with_words(lines: DataFrame, length: int) -> DataFrame:
+    """Add ``words``, what stands between single spaces. Lines of fewer than ``length`` are left out."""
     # Exploding a one-element array keeps Spark from splitting the line anew for every n-gram.
     words = lines.withColumn("words", F.explode(F.array(F.split(F.btrim("line"), " "))))
-    ngram = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(length)])
-    return (words.where(F.size("words") >= length)
-            .select("doc_id", "line_no", F.xxhash64("line").alias("item"),
-                    F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("words") - length), ngram))
-                    .alias("elements")))
-
-
-def rarity_levels(lines: DataFrame) -> Column:
-    """A constant array: for each of a fixed number of counters, the logarithm of how many elements
-    of all lines fell to it. An element's counter is its remainder."""
-    counted = (lines.select(F.explode("elements").alias("element"))
-               .groupBy(F.pmod("element", F.lit(COUNTERS)).cast("int").alias("id"))
+    return words.where(F.size("words") >= length)
+
+
+def ngram_at(i: Column, length: int) -> Column:
+    return F.xxhash64(*[F.get("words", i + k) for k in range(length)])
+
+
+def ngram_places(length: int) -> Column:
+    return F.sequence(F.lit(0), F.size("words") - length)
+
+
+def with_ngrams(lines: DataFrame, length: int) -> DataFrame:
+    """Replace ``line`` by ``item``, its hash, and ``elements``, the distinct hashes of its word n-grams."""
+    return with_words(lines, length).select(
+        "doc_id", "line_no", F.xxhash64("line").alias("item"),
+        F.array_distinct(F.transform(ngram_places(length), lambda i: ngram_at(i, length))).alias("elements"))
+
+
+def rarity_levels(lines: DataFrame, length: int) -> Column:
+    """A constant array: for each of a fixed number of counters, the logarithm of how many n-grams
+    of all lines fell to it. An n-gram's counter is its remainder."""
+    counted = (with_words(lines, length).select("words", F.explode(ngram_places(length)).alias("i"))
+               .groupBy(F.pmod(ngram_at(F.col("i"), length), F.lit(COUNTERS)).cast("int").alias("id"))
                .agg(F.floor(8 * F.log2(F.count(F.lit(1)))).alias("level")).collect())
     levels = ["0"] * COUNTERS
     for row in counted:
@@ -61,7 +71,7 @@ def repeated_lines(documents: DataFrame, length: int = 5, percent: int = 80) ->
     ``percent`` over word n-grams, whether or not that one goes too. Lines with fewer words than
     ``length`` say too little to be called copies and stay. Hashes of 64 bits tell lines apart.
     """
-    levels = rarity_levels(with_ngrams(numbered_lines(documents), length))
+    levels = rarity_levels(numbered_lines(documents), length)
     lines = settle(with_ngrams(numbered_lines(documents), length).select(
         "doc_id", "line_no", "item", F.size("elements").alias("size"),
         rare_prefix(levels, percent).alias("prefix")), "lines")
