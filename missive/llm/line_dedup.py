@@ -105,14 +105,14 @@ def remove_repeated_lines(documents: DataFrame, length: int = 5, percent: int =
     anew where it does. Null texts stay null; a text may become empty. Rows that share a doc_id
     count as one document, and those without one are left as they are.
     """
-    gone = settle(repeated_lines(documents.where("doc_id is not null and text is not null"), length, percent)
-                  .withColumnRenamed("doc_id", "gone_id"), "gone")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1),
-                                 lambda line, i: ~F.array_contains("line_nos", i)), "\n")
-    cleaned = documents.join(small_side(gone), F.col("doc_id") == F.col("gone_id"), "left")
-    text = F.when(F.col("line_nos").isNull(), F.col("text")).otherwise(kept)
-    changed = {"text": text}
+    gone = small_side(settle(
+        repeated_lines(documents.where("doc_id is not null and text is not null"), length, percent), "gone"))
+    line_nos = gone["line_nos"]
+    kept = F.array_join(F.filter(F.split(documents["text"], "\n", -1),
+                                 lambda line, i: ~F.array_contains(line_nos, i)), "\n")
+    changed = {"text": kept}
     if "n_chars" in documents.columns:
-        count = F.when(F.col("line_nos").isNull(), F.col("n_chars")).otherwise(F.length(kept))
-        changed["n_chars"] = count.cast(documents.schema["n_chars"].dataType)
-    return cleaned.select(*[changed.get(c, F.col(c)).alias(c) for c in documents.columns])
+        changed["n_chars"] = F.length(kept).cast(documents.schema["n_chars"].dataType)
+    return documents.join(gone, documents["doc_id"] == gone["doc_id"], "left").select(*[
+        F.when(line_nos.isNull(), documents[c]).otherwise(changed[c]).alias(c) if c in changed else documents[c]
+        for c in documents.columns])
