@@ -31,6 +31,11 @@ def modality(path: Column) -> Column:
              .otherwise("unsupported"))
 
 
+def document_id_of(path: Column) -> Column:
+    """The id of a landed file in every table: it follows from the file's path alone."""
+    return guid_from(F.lit("registry"), path)
+
+
 def guid_from(*cols: Column) -> Column:
     """A GUID-shaped id from a SHA-256 over the given columns: same input, same id."""
     h = F.sha2(F.concat_ws("\u0000", *[c.cast("string") for c in cols]), 256)

@@ -41,12 +41,20 @@ CATEGORY_CUES = {
                       r"messages", r"nobody answered", r"agents"],
 }
 
-# General complaint cues, in English, German, Spanish and French.
-COMPLAINT_CUES = [r"complain", r"unacceptable", r"disappointed", r"unhappy", r"same trouble",
-                  r"never had to write like this", r"reporting the same", r"beschwerde",
-                  r"reklamation", r"mangelhaft", r"queja", r"reclamaci[oó]n", r"defectuos",
-                  r"plainte", r"r[ée]clamation", r"d[ée]fectueu", r"d[ée][çc]u", r"enttäuscht",
-                  r"decepcionad", r"ne r[ée]pond jamais"]
+# What people write when something went wrong, whatever it is about, in English, German, Spanish
+# and French. Words that only name a topic (delivery, staff) decide the category, not the verdict.
+COMPLAINT_CUES = [r"complain", r"unacceptable", r"disappoint", r"unhappy", r"dissatisf", r"frustrat",
+                  r"annoy", r"terribl", r"\bawful", r"\bpoor(?:ly)?\b", r"\brude", r"impolite", r"unfriendly",
+                  r"refund", r"compensat", r"defective", r"faulty", r"broken?\b", r"damaged", r"\bwrong\b",
+                  r"stopped working", r"(?:not|n't|never) (?:work|arriv|receiv|repl|answer|respon|deliver|resolv|fix)",
+                  r"no (?:repl|answer|respon|one|explanation)", r"nobody", r"refused", r"overcharged", r"\bfailed",
+                  r"still (?:no|waiting|have not|haven't)", r"too (?:late|long|slow)", r"waited", r"on hold",
+                  r"\blate\b", r"\blost (?:my|our|the)\b", r"\bfails?\b", r"\b(?:froze|crash)", r"charged (?:me |us )?twice",
+                  r"without (?:any )?(?:explanation|warning|notice)", r"only (?:received )?automatic", r"far below",
+                  r"expect (?:a|an|your) (?:\w+ )?(?:answer|reply|response|solution)", r"contradict", r"(?:same|this) (?:problem|fault|issue|trouble)", r"keeps? (?:happening|coming back)",
+                  r"beschwer", r"reklamation", r"mangelhaft", r"enttäuscht", r"queja", r"reclamaci[oó]n",
+                  r"defectuos", r"decepcionad", r"plainte", r"r[ée]clamation", r"d[ée]fectueu", r"d[ée][çc]u",
+                  r"ne r[ée]pond jamais"]
 
 ADDRESS_LINE = (r"^\d+[A-Za-z]?\s+[^\d,]+\b(?:Street|St|Road|Rd|Avenue|Ave|Drive|Dr|Court|Lane|"
                 r"Row|Park|Plaza|Terrace|Way|Boulevard|Place|Square|Close|Crescent|Gardens|Hill|"
@@ -77,14 +85,13 @@ def with_body(letters: DataFrame, text: str = "text") -> DataFrame:
 def with_scores(df: DataFrame) -> DataFrame:
     """``_scores``: cue hits per category over the body; ``_complaint``: the verdict."""
     df = df.withColumn("_scores", category_scores(F.col("_body")))
-    topical = F.aggregate(F.col("_scores"), F.lit(0), lambda acc, s: acc + s["score"])
     best = F.array_max(F.col("_scores"))
-    return (df.withColumn("_complaint", (topical + _cue_count(F.col("_body"), COMPLAINT_CUES)) >= 1)
+    return (df.withColumn("_complaint", _cue_count(F.col("_body"), COMPLAINT_CUES) >= 1)
               .withColumn("_category", F.when(best["score"] > 0, best["label"])))
 
 
 def classify_complaint(letters: DataFrame) -> DataFrame:
-    """is_complaint: true at one or more cue hits in the body; null for null text."""
+    """is_complaint: true where the body says that something went wrong; null for null text."""
     scored = with_scores(with_body(letters))
     return scored.select("document_id", F.when(F.col("text").isNotNull(), F.col("_complaint"))
                          .alias("is_complaint"))
@@ -95,14 +102,17 @@ def categorize_complaint(letters: DataFrame) -> DataFrame:
     return with_scores(with_body(letters)).select("document_id", F.col("_category").alias("category"))
 
 
-def extract_subject(letters: DataFrame) -> DataFrame:
-    """A Re:/Subject: line, else the first body sentence cut to 120 characters."""
-    staged = with_layout(letters).withColumn(
-        "_flat", F.array_join(F.filter(F.col("_parts.body"), lambda s: s != ""), " "))
+def with_subject(staged: DataFrame) -> DataFrame:
+    """``_subject``: a Re:/Subject: line, else the whole first sentence of the body."""
+    staged = staged.withColumn("_flat", F.array_join(F.filter(F.col("_parts.body"), lambda s: s != ""), " "))
     line = F.nullif(F.regexp_extract(F.col("text"), SUBJECT_LINE, 1), F.lit(""))
     sentence = F.nullif(F.regexp_extract(F.col("_flat"), r"^(.*?[.!?])(?:\s|$)", 1), F.lit(""))
-    first = F.coalesce(sentence, F.nullif(F.col("_flat"), F.lit("")))
-    return staged.select("document_id", F.coalesce(line, F.substring(first, 1, 120)).alias("subject"))
+    return staged.withColumn("_subject", F.coalesce(line, sentence, F.nullif(F.col("_flat"), F.lit(""))))
+
+
+def extract_subject(letters: DataFrame) -> DataFrame:
+    """The subject line of every letter, or what its body says first."""
+    return with_subject(with_layout(letters)).select("document_id", F.col("_subject").alias("subject"))
 
 
 def _labelled(text: Column, label: str, value: str) -> Column:
@@ -113,12 +123,14 @@ def with_sender(letters: DataFrame, text: str = "text") -> DataFrame:
     """``_sender``: the sender's fields read from the letterhead, body and signature."""
     df = with_layout(letters, text)
     head = F.col("_parts.letterhead")
+    # The sender's own lines come first, so that addresses named in the body don't win.
     df = df.withColumn("_town_line", first_match(head, TOWN_LINE)).withColumn(
-        "_rest", F.array_join(F.concat(F.col("_parts.body"), F.col("_parts.signature")), "\n"))
+        "_rest", F.array_join(F.concat(head, F.col("_parts.signature"), F.col("_parts.body")), "\n"))
     town_line, rest, t = F.col("_town_line"), F.col("_rest"), F.col(text)
-    country = F.try_element_at(F.filter(head, lambda s: (s != "") & ~s.rlike(TOWN_LINE)
-                                        & ~s.rlike(STREET_LINE) & ~s.rlike(r"\d")), F.lit(1))
     signature = F.filter(F.col("_parts.signature"), lambda s: s != "")
+    signed = F.coalesce(F.try_element_at(signature, F.lit(1)), F.lit(""))
+    country = F.try_element_at(F.filter(head, lambda s: (s != "") & (F.lower(s) != F.lower(signed)) & ~s.contains("@")
+                                        & ~s.rlike(TOWN_LINE) & ~s.rlike(STREET_LINE) & ~s.rlike(r"\d")), F.lit(1))
     sender = F.struct(
         first_match(head, STREET_LINE).alias("address"),
         F.nullif(F.regexp_extract(rest, EMAIL, 0), F.lit("")).alias("email"),
@@ -202,10 +214,7 @@ def rule_answers(letters: DataFrame, tasks: list[str] | None = None) -> DataFram
     """
     staged = with_scores(with_sender(letters).withColumn(
         "_body", F.array_join(F.col("_parts.body"), "\n")))
-    staged = staged.withColumn("_values", sender_values(F.col("_sender")))
-    subject = extract_subject(letters.select("document_id", "text")).withColumnRenamed(
-        "subject", "_subject")
-    staged = staged.join(subject, "document_id", "left")
+    staged = with_subject(staged.withColumn("_values", sender_values(F.col("_sender"))))
     sender = F.struct(*[F.col(f"_sender.{c}").alias(c) for c in SENDER_OUTPUT])
     answers = {
         "classification": F.to_json(F.struct(F.col("_complaint").alias("is_complaint"))),

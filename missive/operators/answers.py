@@ -75,20 +75,15 @@ def flatten_response(answers: DataFrame) -> DataFrame:
 def select_documents(answers: DataFrame, ids) -> DataFrame:
     """All stored answers of the given documents; ``ids`` is a list or a one-column frame.
 
-    A frame of ids is semi-joined, so a repeated id never repeats rows and the join
+    The ids are semi-joined, so a repeated id never repeats rows and the join
     strategy (broadcast when the id set is small by statistics, shuffle otherwise) is left
     to the optimizer.
     """
-    if isinstance(ids, DataFrame):
-        keys = ids.select(F.col(ids.columns[0]).alias("document_id"))
-        return answers.join(keys, "document_id", "left_semi").select(
-            "document_id", "task", "response", "updated_at")
-    id_list = sorted({str(i) for i in ids})
-    if len(id_list) <= 10000:
-        return answers.filter(F.col("document_id").isin(id_list))
-    spark = answers.sparkSession
-    keys = spark.createDataFrame([(i,) for i in id_list], "document_id string")
-    return answers.join(keys, "document_id", "left_semi")
+    if not isinstance(ids, DataFrame):
+        ids = answers.sparkSession.createDataFrame([(str(i),) for i in ids], "document_id string")
+    keys = ids.select(F.col(ids.columns[0]).alias("document_id"))
+    return answers.join(keys, "document_id", "left_semi").select(
+        "document_id", "task", "response", "updated_at")
 
 
 def _task_mask(tasks: Iterable[str]) -> Column:

@@ -19,9 +19,6 @@ from missive.operators.answers import TASKS
 SYSTEM_INSTRUCTION = ("You analyse customer letters. Reply with JSON only, without prose "
                       "or Markdown.")
 
-# task_prompts is a fixed configuration table; more rows than this means it is not one.
-MAX_PROMPTS = 1000
-
 INTEGER_SCHEMAS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -117,34 +114,18 @@ def token_usage_report(replies: DataFrame) -> DataFrame:
             .filter(F.col("calls") > 0))
 
 
-def prompt_list(prompts: DataFrame, modality_name: str) -> list:
-    """The questions of one modality, one per task (copies collapse).
-
-    The prompt table is configuration of a few rows; its size is checked before it is
-    brought to the driver and inlined into the plan as a literal array.
-    """
-    rows = (prompts.filter(F.col("modality") == modality_name)
-            .dropDuplicates(["task"])
-            .select("task", "question", "reply_format", "max_tokens")
-            .limit(MAX_PROMPTS + 1).collect())
-    if len(rows) > MAX_PROMPTS:
-        raise ValueError("task_prompts has more rows than a configuration table should")
-    return sorted(rows, key=lambda r: r["task"])
-
-
-def _prompt_array(rows) -> Column:
-    return F.array(*[F.struct(F.lit(r["task"]).alias("task"), F.lit(r["question"]).alias("question"),
-                              F.lit(r["reply_format"]).alias("reply_format"),
-                              F.lit(r["max_tokens"]).cast("int").alias("max_tokens"))
-                     for r in rows]).cast(
-        "array<struct<task:string,question:string,reply_format:string,max_tokens:int>>")
+def prompt_array(prompts: DataFrame, modality_name: str) -> Column:
+    """The questions of one modality, one per task (copies collapse), as an array in the plan."""
+    questions = (prompts.filter(F.col("modality") == modality_name).dropDuplicates(["task"])
+                 .select(F.struct("task", "question", "reply_format", F.col("max_tokens").cast("int").alias("max_tokens"))
+                         .alias("prompt")))
+    return questions.agg(F.sort_array(F.collect_list("prompt"))).scalar()
 
 
 def build_requests(texts: DataFrame, prompts: DataFrame) -> DataFrame:
     """One chat request per text and text question: question, newline, the whole text."""
-    rows = prompt_list(prompts, "text")
     return (texts.filter(F.col("text").isNotNull())
-            .select("document_id", "text", F.explode(_prompt_array(rows)).alias("p"))
+            .select("document_id", "text", F.explode(prompt_array(prompts, "text")).alias("p"))
             .select("document_id", F.col("p.task").alias("task"),
                     F.lit(SYSTEM_INSTRUCTION).alias("system"),
                     F.concat(F.col("p.question"), F.lit("\n"), F.col("text")).alias("user_content"),
@@ -153,11 +134,10 @@ def build_requests(texts: DataFrame, prompts: DataFrame) -> DataFrame:
 
 def build_image_requests(inbox: DataFrame, prompts: DataFrame) -> DataFrame:
     """One request per landed image and image question, with the bytes as base64."""
-    rows = prompt_list(prompts, "image")
     images = inbox.filter(modality(F.col("path")) == "images")
     encoded = F.regexp_replace(F.base64(F.col("content")), r"[\r\n]", "")
     return (images.select("path", encoded.alias("image_base64"),
-                          F.explode(_prompt_array(rows)).alias("p"))
+                          F.explode(prompt_array(prompts, "image")).alias("p"))
             .select("path", F.col("p.task").alias("task"), F.col("p.question").alias("question"),
                     F.col("p.reply_format").alias("reply_format"), "image_base64",
                     F.col("p.max_tokens").alias("max_tokens")))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from missive.operators.completions import build_image_requests, build_requests, with_unwrapped
+from missive.sources.tables import table_exists
 
 REPLY_SCHEMA = ("document_id string, task string, attempt int, status int, body string, "
                 "requested_at timestamp")
@@ -72,8 +73,8 @@ def ask_model(requests: DataFrame, client_factory, id_col: str, fields: list[str
 
 
 def settle_replies(replies: DataFrame) -> DataFrame:
-    """The final attempt of every request as ``document_id, task, response, error, updated_at``."""
-    final = F.max(F.struct("attempt", "requested_at", "status", "body"))
+    """The latest attempt of every request as ``document_id, task, response, error, updated_at``."""
+    final = F.max(F.struct("requested_at", "attempt", "status", "body"))
     settled = replies.groupBy("document_id", "task").agg(final.alias("f"),
                                                          F.count(F.lit(1)).alias("attempts"))
     flat = settled.select("document_id", "task", "attempts", F.col("f.status").alias("status"),
@@ -82,32 +83,42 @@ def settle_replies(replies: DataFrame) -> DataFrame:
                                        "updated_at")
 
 
-def annotate_text(texts: DataFrame, prompts: DataFrame, client_factory, **options) -> DataFrame:
-    """Ask every text question about every letter with a user-supplied language model.
+def answer_requests(requests: DataFrame, client_factory, fields: list[str],
+                    replies_path: str | None = None, **options) -> DataFrame:
+    """Ask the model and settle its replies.
 
-    Replies are written to the reply history before settling when ``options`` holds
-    ``replies_path``, so a rerun never repeats calls that already succeeded.
+    With ``replies_path`` every attempt is appended to that table. Requests whose stored replies
+    settled on an answer are not asked again; those that ended in an error are, and the later
+    reply counts.
     """
-    requests = build_requests(texts, prompts)
-    replies_path = options.pop("replies_path", None)
-    replies = ask_model(requests, client_factory, "document_id",
-                        ["task", "system", "user_content", "max_tokens"], **options)
+    spark = requests.sparkSession
+    if replies_path and table_exists(spark, replies_path):
+        answered = (settle_replies(spark.read.schema(REPLY_SCHEMA).parquet(replies_path))
+                    .where("response is not null").select("document_id", "task"))
+        unanswered = requests.join(answered, ["document_id", "task"], "left_anti")
+    else:
+        unanswered = requests
+    replies = ask_model(unanswered, client_factory, "document_id", fields, **options)
     if replies_path:
         replies.write.mode("append").parquet(replies_path)
-        replies = texts.sparkSession.read.parquet(replies_path)
+        replies = spark.read.schema(REPLY_SCHEMA).parquet(replies_path)
     return settle_replies(replies)
 
 
+def annotate_text(texts: DataFrame, prompts: DataFrame, client_factory, **options) -> DataFrame:
+    """Ask every text question about every letter with a user-supplied language model."""
+    return answer_requests(build_requests(texts, prompts), client_factory,
+                           ["task", "system", "user_content", "max_tokens"], **options)
+
+
 def annotate_images(inbox: DataFrame, prompts: DataFrame, client_factory, **options) -> DataFrame:
     """Ask every image question about every landed image with a user-supplied vision model.
 
     Image requests are large, so they are sent in small Arrow batches.
     """
     requests = build_image_requests(inbox, prompts).withColumnRenamed("path", "document_id")
-    replies = ask_model(requests, client_factory, "document_id",
-                        ["task", "question", "reply_format", "image_base64", "max_tokens"],
-                        **options)
-    return settle_replies(replies)
+    return answer_requests(requests, client_factory,
+                           ["task", "question", "reply_format", "image_base64", "max_tokens"], **options)
 
 
 def recognize_text(page_images: DataFrame, recognizer_factory, partitions: int | None = None) -> DataFrame:

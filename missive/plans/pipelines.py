@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from missive.operators import analysis, completions, images, ocr
+from missive.functions.files import document_id_of
+from missive.operators import analysis, images, ocr
 from missive.plans.common import now_utc, table
 from missive.plans.gold import publish_gold
 from missive.session import work_dir
@@ -17,11 +18,11 @@ from missive.sources import files
 from missive.sources.tables import overwrite_partitions, spread
 
 
-def inbox_texts(inbox: DataFrame, run_ts) -> DataFrame:
+def inbox_texts(inbox: DataFrame) -> DataFrame:
     """Readable text files of the inbox as (document_id, text)."""
-    ids = files.derive_identity(inbox, run_ts).select("path", "document_id")
-    texts = files.read_text_documents(inbox).filter(F.col("error").isNull())
-    return texts.join(ids, "path").select("document_id", "text")
+    known = inbox.withColumn("document_id", document_id_of(F.col("path")))
+    return (files.read_text_documents(known, ("document_id",)).filter(F.col("error").isNull())
+            .select("document_id", "text"))
 
 
 def store_answers(answers: DataFrame, root: str, batch_id: str, run_ts) -> str:
@@ -51,7 +52,7 @@ def analyze_text_documents(spark: SparkSession, tables_dir: str, batch_id: str =
     are a plain union (no shuffle of the texts).
     """
     run_ts = now_utc()
-    letters = (inbox_texts(table(spark, tables_dir, "inbox_files"), run_ts)
+    letters = (inbox_texts(table(spark, tables_dir, "inbox_files"))
                .unionByName(table(spark, tables_dir, "letter_texts")))
     return analyze_letters(spark, letters, work_dir(spark, "analysis"), batch_id, run_ts)
 
@@ -77,19 +78,3 @@ def analyze_image_documents(spark: SparkSession, tables_dir: str, batch_id: str
     words = analysis.sender_pii_words(scans, pages)
     images.blur_words(pages, scans, words).write.parquet(f"{root}/redacted_images")
     return gold
-
-
-def annotate_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every text question about every letter, answered by the rule backend.
-
-    Returns settled answers ``document_id, task, response, error``. With a model, use
-    ``missive.operators.inference.annotate_text`` and a client factory instead.
-    """
-    letters = table(spark, tables_dir, "letter_texts")
-    tasks = [r["task"] for r in completions.prompt_list(table(spark, tables_dir, "task_prompts"),
-                                                        "text")]
-    answers = analysis.rule_answers(spread(letters), tasks)
-    return answers.select("document_id", "task", "response",
-                          F.lit(None).cast("string").alias("error"))
-
-

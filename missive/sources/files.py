@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from missive.functions.files import (file_name, guid_from, last_dot_extension, modality,
+from missive.functions.files import (document_id_of, file_name, last_dot_extension, modality,
                                      normalize_delimited_text, utc_date, utf8_text)
 from missive.sources.tables import read_or_empty, table_exists
 
@@ -64,8 +64,7 @@ def derive_identity(inbox: DataFrame, run_ts) -> DataFrame:
             .select("path", "stem", "extension",
                     F.concat(F.col("stem"), F.lit("_"), stamp,
                              F.coalesce(F.col("extension"), F.lit(""))).alias("stamped_name"),
-                    guid_from(F.col("path"), F.col("length"),
-                              F.col("modification_time")).alias("document_id")))
+                    document_id_of(F.col("path")).alias("document_id")))
 
 
 def with_modality(inbox: DataFrame) -> DataFrame:
@@ -91,12 +90,13 @@ def write_bronze(bronze: DataFrame, table_path: str) -> None:
     new.write.mode("append").partitionBy("modality").parquet(table_path)
 
 
-def read_text_documents(inbox: DataFrame) -> DataFrame:
-    """Text of every 'files' file as normalised comma-separated records, or an error."""
+def read_text_documents(inbox: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Text of every 'files' file as normalised comma-separated records, or an error, beside the
+    inbox columns named by ``keys``."""
     files = inbox.filter(modality(F.col("path")) == "files")
     text = utf8_text(F.col("content"))
     return files.select(
-        "path",
+        *keys,
         normalize_delimited_text(text).alias("text"),
         F.when(text.isNull(), "invalid_utf8").alias("error"))
 
@@ -139,7 +139,7 @@ def register_documents(inbox: DataFrame, registry: DataFrame, run_ts) -> DataFra
     known = registry.select(F.col("document_path").alias("path"))
     new = paths.join(known, "path", "left_anti")
     return new.select(
-        guid_from(F.lit("registry"), F.col("path")).alias("document_id"),
+        document_id_of(F.col("path")).alias("document_id"),
         F.col("path").alias("document_path"),
         last_dot_extension(file_name(F.col("path"))).alias("document_extension"),
         F.lit(run_ts).cast("timestamp").alias("updated_at"))

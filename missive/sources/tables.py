@@ -57,13 +57,13 @@ def bucket_of(key, buckets: int):
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition when a scan yields fewer tasks than the cluster has cores.
+    """Round-robin repartition when a table has fewer files than the cluster has cores.
 
     A Parquet file written as one row group is read by one task however large it is; text
-    work (regular expressions over whole letters) then runs on one core. At scale the scan
-    already yields many partitions and this adds no shuffle.
+    work (regular expressions over whole letters) then runs on one core. At scale there are many
+    files and this adds no shuffle. The files are known to the plan, so no job runs here.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df

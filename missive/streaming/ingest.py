@@ -16,23 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from missive.functions.files import file_name, guid_from, last_dot_extension
+from missive.functions.files import document_id_of, file_name, last_dot_extension
 from missive.sources.files import read_text_documents
 from missive.sources.tables import overwrite_partitions, table_exists
 
 INBOX_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
-def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000,
-                   max_file_age: str = "3650d") -> DataFrame:
+def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Files arriving in a landing folder, as a stream of inbox rows.
 
-    ``max_file_age`` must exceed how late a file can land, or the source ignores it.
+    A file counts however old it is: the source's age limit is set beyond any date.
     """
     return (spark.readStream.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("maxFileAge", max_file_age)
+            .option("maxFileAge", "3650000d")
             .load(folder)
             .select("path", F.col("modificationTime").alias("modification_time"), "length",
                     "content"))
@@ -76,7 +75,7 @@ class IngestWriter:
                      .select(F.col("document_path").alias("path")))
             new = new.join(known, "path", "left_anti")
         rows = new.select(
-            guid_from(F.lit("registry"), F.col("path")).alias("document_id"),
+            document_id_of(F.col("path")).alias("document_id"),
             F.col("path").alias("document_path"),
             last_dot_extension(file_name(F.col("path"))).alias("document_extension"),
             F.current_timestamp().alias("updated_at"), "batch_id")

@@ -67,3 +67,25 @@ def test_recognize_text_keeps_failures_per_row(spark):
     assert out["x"]["pages"][0]["lines"][0]["words"][0]["text"] == "page"
     assert out["y"]["pages"] is None and "empty image" in out["y"]["error"]
     assert recognize_text(images, fail_on_empty).filter(F.col("error").isNull()).count() == 1
+
+
+def test_rerun_asks_only_what_has_no_answer(spark, tmp_path):
+    """The first model is busy with one of two letters; both models are made up for the test."""
+    letters = spark.createDataFrame([("a", "ok"), ("b", "later")], "document_id string, text string")
+    prompts = spark.createDataFrame([("subject", "text", "Topic?", "text", 10)],
+                                    "task string, modality string, question string, reply_format string, max_tokens int")
+    replies = str(tmp_path / "replies")
+
+    def busy():
+        return lambda request: (429, "{}") if request["user_content"].endswith("later") else (200, reply("first"))
+
+    def working():
+        return lambda request: (200, reply("second"))
+
+    options = {"replies_path": replies, "max_attempts": 2, "backoff_seconds": 0}
+    answers = lambda model: {r.document_id: r.response for r in
+                             annotate_text(letters, prompts, model, **options).collect()}
+    assert answers(busy) == {"a": "first", "b": None}
+    assert answers(working) == {"a": "first", "b": "second"}
+    assert answers(busy) == {"a": "first", "b": "second"}
+    assert spark.read.parquet(replies).count() == 4

@@ -94,3 +94,35 @@ def test_agreement_report(spark, data_root):
     for r in rows.values():
         assert 0 <= r["agreed"] <= r["compared"]
     assert rows["is_complaint"]["agreement"] > 0.9 and rows["email"]["agreement"] > 0.95
+
+
+# Letters made up for the test.
+THANKS = """Ada Marsh
+12 Mill Street
+Easton, PA 18040
+ada@home.example
+
+May 17, 2024
+
+Dear shop,
+
+{body}
+
+Kind regards,
+Ada Marsh"""
+
+
+def test_thanks_are_no_complaint_and_own_address_wins(spark):
+    from missive.operators import analysis
+
+    bodies = ["Thank you for the fast delivery. Your staff were wonderful.",
+              "My parcel never arrived. I wrote to help@shop.example.",
+              "The long story of my visit " + "goes on and on " * 12 + "to its end. More follows."]
+    letters = spark.createDataFrame([(str(i), THANKS.format(body=b)) for i, b in enumerate(bodies)],
+                                    "document_id string, text string")
+    verdicts = {r.document_id: r.is_complaint for r in analysis.classify_complaint(letters).collect()}
+    assert verdicts == {"0": False, "1": True, "2": False}
+    senders = analysis.extract_sender(letters).collect()
+    assert {r.email for r in senders} == {"ada@home.example"} and {r.country for r in senders} == {None}
+    subjects = {r.document_id: r.subject for r in analysis.extract_subject(letters).collect()}
+    assert subjects["2"] == bodies[2].removesuffix(" More follows.")
