@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from missive.llm.common import settle
+from missive.llm.common import settle, small_side
 
 
 def needed_overlap(overlap: Column, size: Column, other: Column, percent: int) -> Column:
@@ -41,9 +41,9 @@ def meeting_rows(prefixes: DataFrame) -> DataFrame:
     ``prefixes`` has columns item, size, prefix (array) and more; copies of an item count once.
     """
     rows = prefixes.select("*", F.posexplode("prefix").alias("position", "element")).drop("prefix")
-    shared = (rows.groupBy("element").agg(F.min("item").alias("low"), F.max("item").alias("high"))
-              .where("low < high").select("element"))
-    return settle(rows.join(shared, "element", "left_semi").dropDuplicates(["element", "item"]), "meeting")
+    shared = settle(rows.groupBy("element").agg(F.min("item").alias("low"), F.max("item").alias("high"))
+                    .where("low < high").select("element"), "shared")
+    return settle(rows.join(small_side(shared), "element", "left_semi").dropDuplicates(["element", "item"]), "meeting")
 
 
 def pairs_with_first(rows: DataFrame, first_by: list[str], percent: int, suffixes: bool = False) -> DataFrame:
