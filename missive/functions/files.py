@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 TEXT_EXTENSIONS = [".txt", ".csv"]
 IMAGE_EXTENSIONS = [".png", ".jpg", ".jpeg"]
 
-# One comma-separated field and its delimiter: quoted part, unquoted rest, delimiter.
-DELIMITED_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)")?([^,\r\n]*+)(,|\r\n|\r|\n)'
+# Either a quoted field that is never closed, or one comma-separated field and its delimiter:
+# quoted part, unquoted rest, delimiter.
+DELIMITED_FIELD = (r'"([^"]*+(?:""[^"]*+)*+)\z'
+                   r'|(?:"([^"]*+(?:""[^"]*+)*+)")?([^,\r\n]*+)(,|\r\n|\r|\n)')
 
 
 def file_name(path: Column) -> Column:
@@ -52,7 +54,8 @@ def normalize_delimited_text(text: Column) -> Column:
     """Read text as comma-separated records and write each back with a final '\\n'.
 
     A field opening with a double quote runs to the next lone quote and may hold commas
-    and line breaks; a doubled quote inside it is one quote. Records end at \\r\\n, \\r, \\n
+    and line breaks; a doubled quote inside it is one quote. Without a closing quote the field
+    runs to the end of the text. Records end at \\r\\n, \\r, \\n
     or the end of the text. Every match of the field pattern is one field plus its
     delimiter, so the whole rewrite is a single ``regexp_extract_all`` and a ``transform``.
     """
@@ -60,10 +63,11 @@ def normalize_delimited_text(text: Column) -> Column:
     fields = F.regexp_extract_all(padded, F.lit(DELIMITED_FIELD), 0)
 
     def render(m):
-        quoted = F.replace(F.regexp_extract(m, DELIMITED_FIELD, 1), F.lit('""'), F.lit('"'))
-        rest = F.regexp_extract(m, DELIMITED_FIELD, 2)
-        delim = F.regexp_extract(m, DELIMITED_FIELD, 3)
-        return F.concat(quoted, rest, F.when(delim == ",", ",").otherwise("\n"))
+        unclosed, quoted, rest, delim = [F.regexp_extract(m, DELIMITED_FIELD, i) for i in range(1, 5)]
+        # An unclosed field already holds the line end that was added to the text, if one was.
+        end = (F.when(delim == ",", ",").when((delim == "") & ~text.endswith("\n"), "")
+               .otherwise("\n"))
+        return F.concat(F.replace(F.concat(unclosed, quoted), F.lit('""'), F.lit('"')), rest, end)
 
     return F.when(text == "", "").otherwise(F.array_join(F.transform(fields, render), ""))
 

@@ -8,37 +8,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Schemas of the stored tables and the string column each is partitioned by.
+# Columns of the tables as the jobs write them. Jobs add folders per batch; which of the columns
+# stand in folder names is found out when a table is read.
 TABLE_SCHEMAS = {
-    "bronze": ("document_id string, path string, content binary", "modality"),
-    "document_registry": ("document_id string, path string, extension string, "
-                          "updated_at timestamp", "batch_id"),
-    "document_status": ("document_id string, modality string, error string", "status"),
-    "texts": ("document_id string, text string", "batch_id"),
+    "bronze": "path string, modality string, length bigint, content binary, batch_id string",
+    "registry": ("document_id string, document_path string, document_extension string, "
+                 "updated_at timestamp, batch_id string"),
+    "status": "path string, modality string, status string, error string, batch_id string",
+    "texts": "path string, text string, batch_id string",
     "responses": ("document_id string, task string, response string, error string, "
-                  "updated_at timestamp", "batch_id"),
+                  "updated_at timestamp, batch_id string"),
+    "failures": "document_id string, reason string, batch_id string",
     "document_analysis": ("document_id string, is_complaint boolean, category string, "
-                          "subject string", "batch_id"),
+                          "subject string, batch_id string"),
     "sender_analysis": ("document_id string, address string, email string, name string, "
                         "phone string, state string, town string, country string, "
-                        "zip_code string", "batch_id"),
-    "sender_rejects": ("document_id string, response string, reason string", "batch_id"),
+                        "zip_code string, batch_id string"),
+    "sender_rejects": "document_id string, response string, reason string, batch_id string",
 }
 
 
 def create_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> list[str]:
-    """``CREATE TABLE IF NOT EXISTS`` every pipeline table under ``root``; returns the names."""
-    names = []
-    for name, (columns, partition) in TABLE_SCHEMAS.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {partition} string) "
-                  f"USING {fmt} PARTITIONED BY ({partition}) "
-                  f"LOCATION '{root.rstrip('/')}/{name}'")
-        names.append(name)
-    return names
+    """``CREATE TABLE IF NOT EXISTS`` every pipeline table under ``root``; returns the names.
+
+    A session that has read a table sees later batches after ``REFRESH TABLE``; ``scan_table``
+    does that by itself.
+    """
+    for name, columns in TABLE_SCHEMAS.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
+                  f"USING {fmt} LOCATION '{root.rstrip('/')}/{name}'")
+    return list(TABLE_SCHEMAS)
 
 
 def scan_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
     """A stored table by catalog name, or by path when the name is not in the catalog."""
     if "/" not in name_or_path and spark.catalog.tableExists(name_or_path):
+        spark.catalog.refreshTable(name_or_path)
         return spark.table(name_or_path)
     return spark.read.format(fmt).load(name_or_path)

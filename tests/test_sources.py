@@ -3,10 +3,14 @@
 import struct
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from missive.functions.answers import conform_schema
+from missive.functions.files import normalize_delimited_text
 from missive.operators.answers import update_responses
+from missive.plans.files import file_checks
+from missive.plans.gold import publish_gold
 from missive.session import work_dir
 from missive.sources.catalog import create_tables, scan_table
 from missive.sources.files import read_image_folder
@@ -28,6 +32,33 @@ def test_create_and_scan_tables(spark):
     names = create_tables(spark, root)
     assert "document_analysis" in names
     assert scan_table(spark, "document_analysis").columns[:2] == ["document_id", "is_complaint"]
+    answers = spark.createDataFrame(
+        [("a", "classification", "Yes", None), ("a", "subject", '{"subject": "Late parcel"}', None)],
+        "document_id string, task string, response string, updated_at timestamp")
+    publish_gold(answers.withColumn("updated_at", F.lit("2024-05-01").cast("timestamp")), root, "first")
+    found = scan_table(spark, "document_analysis").collect()
+    assert [(r.document_id, r.is_complaint, r.batch_id) for r in found] == [("a", True, "first")]
+    assert spark.table("document_analysis").count() == 1
+
+
+@pytest.mark.parametrize("text, records", [
+    ('a,"b\nc', "a,b\nc\n"), ('a,"b\n', "a,b\n\n"), ('"""', '"\n'), ('"a ""b""",c\r\nd', 'a "b",c\nd\n')])
+def test_quoted_fields_run_to_their_end(spark, text, records):
+    df = spark.createDataFrame([(text,)], "text string")
+    assert df.select(normalize_delimited_text(F.col("text"))).first()[0] == records
+
+
+def test_file_checks(spark):
+    picture = png(3, 2, (255, 0, 0))
+    contents = {"a.txt": b"hello", "b.txt": b"\xff\xfe\xfd", "c.pdf": b"x", "d.png": picture,
+                "e.PNG": picture[:40], "f.csv": b""}
+    inbox = spark.createDataFrame([(p, len(c), bytearray(c)) for p, c in contents.items()],
+                                  "path string, length long, content binary")
+    checked = file_checks(inbox)
+    assert {r.path: r.reason for r in checked.select("path", "reason").collect()} == {
+        "a.txt": None, "b.txt": "invalid_utf8", "c.pdf": "unsupported_extension", "d.png": None,
+        "e.PNG": "undecodable_image", "f.csv": "empty"}
+    assert "Exchange" not in checked._jdf.queryExecution().executedPlan().toString()
 
 
 def test_conform_schema(spark):
