@@ -202,8 +202,9 @@ def gold_tables(answers: DataFrame, materialize: bool = True) -> dict[str, DataF
     }
 
 
-def document_view(answers: DataFrame) -> DataFrame:
-    """One wide row per document: gold columns, accepted sender fields and the mask answer.
+def document_view(answers: DataFrame, with_mask: bool = False) -> DataFrame:
+    """One wide row per document: gold columns, accepted sender fields and, if asked for, the
+    mask answer. Masked answers are whole letters, so they are read only on demand.
 
     ``in_analysis`` marks documents of document_analysis (a classification, category or
     subject answer), ``in_senders`` those of sender_analysis (a sender answer that is not
@@ -211,27 +212,27 @@ def document_view(answers: DataFrame) -> DataFrame:
     them: it is one scan, one shuffle and no join.
     """
     task = F.col("task")
+    mask = ["mask"] if with_mask else []
     current = (answers
-               .filter(task.isin("classification", "category", "subject", "sender", "mask"))
+               .filter(task.isin("classification", "category", "subject", "sender", *mask))
                .groupBy("document_id")
                .agg(current_answer(task == "classification").alias("cc"),
                     current_answer(task == "category").alias("gg"),
                     current_answer(task == "subject").alias("ss"),
                     current_answer(task == "sender").alias("sender"),
-                    current_answer(task == "mask")["response"].alias("mask")))
+                    *[current_answer(task == name)["response"].alias(name) for name in mask]))
     flat = current.select(
-        "document_id", "mask",
+        "document_id", *mask,
         (F.col("cc").isNotNull() | F.col("gg").isNotNull() | F.col("ss").isNotNull())
         .alias("in_analysis"),
         F.col("sender").isNotNull().alias("has_sender"),
         F.col("cc.response").alias("c"), F.col("gg.response").alias("g"),
         F.col("ss.response").alias("s"), F.col("sender.response").alias("sender_response"))
-    wide = analysis_columns(flat, "c", "g", "s", keep=("mask", "in_analysis", "has_sender",
-                                                        "sender_response"))
+    wide = analysis_columns(flat, "c", "g", "s", keep=(*mask, "in_analysis", "has_sender", "sender_response"))
     wide = with_resolved(wide, {"_r": "sender_response"})
     reason = reject_reason(F.col("_r_v"), F.col("_r_l"))
     accepted = F.col("has_sender") & reason.isNull()
     fields = [F.when(accepted, c) for c in sender_fields(F.col("_r_l"))]
     return wide.select(
         "document_id", "in_analysis", accepted.alias("in_senders"), "is_complaint", "category",
-        "subject", *[f.alias(name) for f, (name, _) in zip(fields, SENDER_FIELDS)], "mask")
+        "subject", *[f.alias(name) for f, (name, _) in zip(fields, SENDER_FIELDS)], *mask)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -27,17 +27,21 @@ BLUR_SCHEMA = "document_id string, height int, width int, data binary"
 def _probe_batch(content: pd.Series) -> pd.DataFrame:
     rows = []
     for data in content:
-        found = probe_image(data)
+        found = probe_image(data) if data is not None else None
         rows.append((*found, True) if found else (None, None, None, False))
     frame = pd.DataFrame(rows, columns=["height", "width", "n_channels", "ok"])
     return frame.astype({"height": "Int32", "width": "Int32", "n_channels": "Int32", "ok": bool})
 
 
+def image_facts(content: Column) -> Column:
+    """Struct of an image file's height, width, n_channels and ``ok``, false when it does not decode."""
+    return pandas_udf(_probe_batch, PROBE_TYPE)(content)
+
+
 def decode_image_documents(inbox: DataFrame) -> DataFrame:
     """Pixel size and channels of every landed image, with ``ok`` false when it does not decode."""
     images = inbox.filter(modality(F.col("path")) == "images")
-    probe = pandas_udf(_probe_batch, PROBE_TYPE)
-    return images.select("path", probe(F.col("content")).alias("d")).select("path", "d.*")
+    return images.select("path", image_facts(F.col("content")).alias("d")).select("path", "d.*")
 
 
 def rectangles_of(ocr: DataFrame, words: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def masked_text_leaks(answers: DataFrame) -> DataFrame:
     The mask answer and the sender fields come from the same per-document row of
     ``document_view``, so the check needs one aggregation and no join.
     """
-    view = document_view(answers)
+    view = document_view(answers, with_mask=True)
     checks = []
     for field in ["email", "name", "phone"]:
         value = trim_space(F.col(field))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missive.operators.images import decode_image_documents as decode_images
+from missive.operators.images import image_facts
 from missive.plans.common import now_utc, table
 from missive.session import work_dir
 from missive.sources import files as ops
@@ -40,12 +41,14 @@ def decode_image_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_checks(inbox: DataFrame) -> DataFrame:
-    """Per file: modality and the first reason it cannot be processed (null when it can)."""
+    """Per file: modality and the first reason it cannot be processed (null when it can).
+
+    Everything is decided within the row, so no join moves the files' bytes.
+    """
     mod = F.col("modality")
     text_ok = ops.utf8_text(F.col("content")).isNotNull()
-    probed = decode_images(inbox.filter(ops.modality(F.col("path")) == "images")).select(
-        "path", F.col("ok").alias("image_ok"))
-    checked = ops.with_modality(inbox).join(probed, "path", "left")
+    facts = image_facts(F.when(mod == "images", F.col("content")))
+    checked = ops.with_modality(inbox).withColumn("image_ok", facts["ok"])
     reason = (F.when(mod == "unsupported", "unsupported_extension")
                .when(F.col("length") == 0, "empty")
                .when((mod == "files") & ~text_ok, "invalid_utf8")

@@ -83,9 +83,8 @@ class IngestWriter:
 
     def extract_texts(self, checked: DataFrame) -> None:
         ok = checked.filter(F.col("reason").isNull() & (F.col("modality") == "files"))
-        texts = read_text_documents(ok).select("path", "text")
-        overwrite_partitions(texts.join(ok.select("path", "batch_id"), "path"),
-                             self.path("texts"), ["batch_id"])
+        texts = read_text_documents(ok, ("path", "batch_id")).select("path", "text", "batch_id")
+        overwrite_partitions(texts, self.path("texts"), ["batch_id"])
 
     def write_status(self, checked: DataFrame) -> None:
         status = checked.select(

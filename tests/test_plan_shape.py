@@ -50,3 +50,8 @@ def test_task_filter_reaches_the_scan(spark, data_root):
     from missive.plans.gold import resolve_verdict
     plan = plan_of(resolve_verdict(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(task), EqualTo(task,classification)]" in plan
+
+
+def test_reports_do_not_read_masked_letters(spark, data_root):
+    from missive.plans.reports import complaint_report_by_category
+    assert "mask" not in plan_of(complaint_report_by_category(spark, f"{data_root}/sf0.001"))
