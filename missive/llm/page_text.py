@@ -4,7 +4,8 @@ A page is a row of tokens: start tags told apart by their path, and the texts be
 occurrence vectors agree across a host's pages (as often in every single page) form an equivalence
 class; classes that most pages share are the host's template, nested by their paths. What stands in
 the template's slots is content, except in slots that repeat one text on all pages, hold mostly
-links, or lie below an element that is named as a menu, notice, advert and the like.
+links, or lie below an element that is named as a menu, notice, advert and the like and does not
+hold the main text itself.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ SALTS = 32
 LEAST_PAGES = 5
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+#: Names that tell what a page has or lacks around the text, as in "with-sidebar".
+LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)[-_]\S+")
 #: Elements whose content is never text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select", "button", "object", "math"}
 #: Elements around the main text.
-BESIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
+BESIDE = {"nav", "footer", "aside", "dialog", "menu", "head"}
 #: Elements within a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -45,17 +47,28 @@ BOILERPLATE = {
 
 
 class Element:
-    __slots__ = ("name", "path", "main", "beside", "link")
+    """``apart``: hidden, or below an element that never holds the main text. ``mark``: the nearest
+    element, this one or one above, whose name says that it stands beside the text."""
+
+    __slots__ = ("name", "above", "path", "main", "apart", "mark", "link")
 
     def __init__(self, name: str, attributes: str, above: "Element | None"):
-        words = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())} - {""}
-        self.name = name
+        given = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)} if attributes else {}
+        names = " ".join(given.get(key, "") for key in ("class", "id", "role")).lower()
+        words = set(re.split(r"[^a-z]+", LAYOUT.sub("", names))) - {""}
+        self.name, self.above = name, above
         own = name + "".join("." + w for w in sorted(words))
         self.path = above.path if above and name in INLINE else f"{above.path if above else ''}/{own}"
         self.link = name == "a" or bool(above and above.link)
         self.main = name in ("article", "main") or bool(above and above.main)
-        self.beside = bool(above and above.beside) or name in BESIDE or bool(words & BOILERPLATE) or (
-            name == "header" and not self.main) or bool(attributes and HIDDEN.search(attributes))
+        whole = name in ("html", "body")
+        hidden = given.get("hidden", "false").lower() != "false" or bool(
+            re.search(r"display\s*:\s*none", given.get("style", ""), re.I))
+        self.apart = bool(above and above.apart) or name in BESIDE or (name == "header" and not self.main) or (
+            hidden and not whole)
+        # An article has a header of its own, with its title.
+        named = name == "form" or bool(words & BOILERPLATE - ({"header"} if self.main else set()))
+        self.mark = self if named and not whole and name != "main" else above.mark if above else None
 
 
 def read_page(page: str) -> Iterator[tuple[Element, str | None]]:
@@ -145,17 +158,49 @@ def find_templates(pages: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_list("slot.path").alias("drop")))
 
 
+def wrappers(pieces: list[tuple[Element, str | None]]) -> set[Element | None]:
+    """The elements that hold the main text although their names say otherwise, and None.
+
+    Those are the ones around <main>. Where no article stands free, also the ones around the
+    longest text, if all that stands free is shorter.
+    """
+    found: set[Element | None] = {None}
+
+    def free(element: Element) -> None:
+        mark = element.mark
+        while mark not in found:
+            found.add(mark)
+            mark = mark.above.mark
+
+    for element, _ in pieces:
+        if element.name == "main" and not element.apart:
+            free(element)
+    sizes: dict[Element | None, int] = {None: 0}
+    for element, text in pieces:
+        if text and not element.apart and (size := len(text.strip())):
+            if element.mark in found and element.main:
+                return found
+            mark = None if element.mark in found else element.mark
+            sizes[mark] = sizes.get(mark, 0) + size
+    longest = max(sizes, key=sizes.get)
+    if longest:
+        free(longest)
+    return found
+
+
 def main_text(page: str, dropped: set[str]) -> str:
     """Texts of the content slots in page order, with white space made single spaces. Where the page
     marks its article, only that counts."""
     marked, other, has_main = [], [], False
-    for element, text in read_page(page):
-        has_main |= element.main
+    pieces = list(read_page(page))
+    around = wrappers(pieces)
+    for element, text in pieces:
         if text is None:
             text = " "
-        elif element.beside or (element.path in dropped and not element.main):
+        elif element.apart or element.mark not in around or (element.path in dropped and not element.main):
             continue
         else:
+            has_main |= element.main and bool(text.strip())
             text = html.unescape(text)
         (marked if element.main else other).append(text)
     return " ".join("".join(marked if has_main else other).split())

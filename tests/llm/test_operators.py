@@ -188,6 +188,19 @@ def test_page_text(spark):
         8: "no address two", 9: "", 10: ""}
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><article>Long text</article>',
+    '<div class="content with-sidebar"><p>Long text</div><div class="sidebar">side</div>',
+    '<form id=f><div class="header-fixed"><main>Long text</main></div><nav>menu</nav></form>',
+    '<p>Top</p><div class="sidebar-left"><article>Long text</article></div>',
+    '<div class="overflow-hidden" style="overflow:hidden" data-id="ad">Long text</div>',
+    '<div>Long text</div><div class="comments"><article>first!</article></div><aside><article>More</article></aside>',
+    '<article><div class="entry-header"><h1>Long</h1></div>text<p hidden>no</p><p style="display: none">no</p></article>'])
+def test_names_do_not_hide_the_main_text(page):
+    text = page_text.main_text(page, set())
+    assert text.removeprefix("Top ") == "Long text"
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
