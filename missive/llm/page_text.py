@@ -1,18 +1,16 @@
-"""Main text of web pages, by templates deduced from the pages of each host.
-
-A page is a row of tokens: start tags told apart by their path, and the texts below them. Paths whose
-occurrence vectors agree across a host's pages (as often in every single page) form an equivalence
-class; classes that most pages share are the host's template, nested by their paths. What stands in
-the template's slots is content, except in slots that repeat one text on all pages, hold mostly
-links, or lie below an element that is named as a menu, notice, advert and the like and does not
-hold the main text itself.
+"""Main text of web pages, without what the pages of a host repeat.
+
+Where a page marks its article, that is the main text. Elsewhere it is all text that does not lie
+below an element named as a menu, notice, advert and the like, except for the host's template: the
+blocks of text that most of its pages have. An element that holds the main text itself may have any
+name. Lists of links are text like any other.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -50,16 +48,13 @@ class Element:
     """``apart``: hidden, or below an element that never holds the main text. ``mark``: the nearest
     element, this one or one above, whose name says that it stands beside the text."""
 
-    __slots__ = ("name", "above", "path", "main", "apart", "mark", "link")
+    __slots__ = ("name", "above", "main", "apart", "mark")
 
     def __init__(self, name: str, attributes: str, above: "Element | None"):
         given = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)} if attributes else {}
         names = " ".join(given.get(key, "") for key in ("class", "id", "role")).lower()
         words = set(re.split(r"[^a-z]+", LAYOUT.sub("", names))) - {""}
         self.name, self.above = name, above
-        own = name + "".join("." + w for w in sorted(words))
-        self.path = above.path if above and name in INLINE else f"{above.path if above else ''}/{own}"
-        self.link = name == "a" or bool(above and above.link)
         self.main = name in ("article", "main") or bool(above and above.main)
         whole = name in ("html", "body")
         hidden = given.get("hidden", "false").lower() != "false" or bool(
@@ -108,56 +103,6 @@ def read_page(page: str) -> Iterator[tuple[Element, str | None]]:
             yield element, None
 
 
-def page_statistics(page: str) -> dict[str, list]:
-    """For every path: how often it occurs, a hash of its texts, and their length in and outside links."""
-    found: dict[str, list] = defaultdict(lambda: [0, [], 0, 0])
-    for element, text in read_page(page):
-        row = found[element.path]
-        if text is None:
-            row[0] += 1
-        elif text.strip():
-            row[1].append(text)
-            row[2 if element.link else 3] += len(text)
-    return found
-
-
-def find_templates(pages: DataFrame) -> DataFrame:
-    """(host, drop): the paths of each host's template whose slots hold no content.
-
-    The occurrence vector of a path is compared by the exclusive or of hashes of (page, count), so
-    that partial results meet and a host may have any number of pages.
-    """
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = lambda *parts: int.from_bytes(blake2b(repr(parts).encode(), digest_size=6).digest())
-        for batch in batches:
-            totals: dict[tuple, list] = {}
-            for host, page_id, page in zip(*batch.to_pydict().values()):
-                for path, (times, texts, linked, plain) in page_statistics(page).items():
-                    text = hashed(*texts)
-                    row = totals.setdefault((host, path), [0, 0, text, text, 0, 0])
-                    row[0] += 1
-                    row[1] ^= hashed(page_id, times)
-                    row[2], row[3] = min(row[2], text), max(row[3], text)
-                    row[4] += linked
-                    row[5] += plain
-            columns = list(zip(*((*key, *row) for key, row in totals.items()))) or [[]] * 8
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.string()] * 2 + [pa.int64()] * 6)],
-                names=["host", "path", "pages", "vector", "least", "most", "linked", "plain"])
-
-    paths = settle(pages.select("host", "page_id", "html").mapInArrow(
-        measure, "host string, path string, pages long, vector long, least long, most long, linked long, plain long")
-        .groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("pages", "linked", "plain")],
-                                     F.bit_xor("vector").alias("vector"), F.min("least").alias("least"), F.max("most").alias("most")), "paths")
-    hosts = paths.groupBy("host").agg(F.max("pages").alias("host_pages")).where(F.col("host_pages") >= LEAST_PAGES)
-    classes = (paths.join(hosts, "host").where(2 * F.col("pages") > F.col("host_pages"))
-               .groupBy("host", "vector", "pages").agg(F.collect_list(F.struct(
-                   "path", ((F.col("least") == F.col("most")) | (F.col("linked") > F.col("plain"))).alias("drop")))
-                   .alias("paths")))
-    return (classes.select("host", F.explode("paths").alias("slot")).where("slot.drop")
-            .groupBy("host").agg(F.collect_list("slot.path").alias("drop")))
-
-
 def wrappers(pieces: list[tuple[Element, str | None]]) -> set[Element | None]:
     """The elements that hold the main text although their names say otherwise, and None.
 
@@ -188,22 +133,57 @@ def wrappers(pieces: list[tuple[Element, str | None]]) -> set[Element | None]:
     return found
 
 
-def main_text(page: str, dropped: set[str]) -> str:
-    """Texts of the content slots in page order, with white space made single spaces. Where the page
-    marks its article, only that counts."""
-    marked, other, has_main = [], [], False
+def text_blocks(page: str) -> tuple[list[str], bool]:
+    """The blocks of text in page order, with white space made single spaces, and whether they are
+    a marked article. Elements within a line do not end a block."""
+    marked, other = [[]], [[]]
     pieces = list(read_page(page))
     around = wrappers(pieces)
     for element, text in pieces:
         if text is None:
-            text = " "
-        elif element.apart or element.mark not in around or (element.path in dropped and not element.main):
-            continue
-        else:
-            has_main |= element.main and bool(text.strip())
-            text = html.unescape(text)
-        (marked if element.main else other).append(text)
-    return " ".join("".join(marked if has_main else other).split())
+            marked.append([])
+            other.append([])
+        elif not element.apart and element.mark in around:
+            (marked if element.main else other)[-1].append(html.unescape(text))
+    article, rest = ([text for block in blocks if (text := " ".join("".join(block).split()))]
+                     for blocks in (marked, other))
+    return article or rest, bool(article)
+
+
+def block_hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
+def find_templates(pages: DataFrame) -> DataFrame:
+    """(host, template): hashes of the blocks that more than half of a host's pages have.
+
+    Pages that mark their article are not counted, as they need no template.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[tuple[str, int | None]] = Counter()
+            for host, page in zip(*batch.to_pydict().values()):
+                blocks, is_article = text_blocks(page)
+                if not is_article:
+                    found.update((host, block) for block in {None, *map(block_hash, blocks)})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([host for host, _ in found], pa.string()), pa.array([block for _, block in found], pa.int64()),
+                 pa.array(found.values(), pa.int64())], names=["host", "block", "pages"])
+
+    counts = settle(pages.select("host", "html").mapInArrow(count, "host string, block long, pages long")
+                    .groupBy("host", "block").agg(F.sum("pages").alias("pages"))
+                    .where(2 * F.col("pages") > LEAST_PAGES), "blocks")
+    hosts = (counts.where(F.col("block").isNull() & (F.col("pages") >= LEAST_PAGES))
+             .select("host", F.col("pages").alias("host_pages")))
+    return (counts.where("block is not null").join(hosts, "host").where(2 * F.col("pages") > F.col("host_pages"))
+            .groupBy("host").agg(F.collect_list("block").alias("template")))
+
+
+def main_text(page: str, template: set[int]) -> str:
+    """The page's blocks without those of the template. A page that has no others keeps them."""
+    blocks, is_article = text_blocks(page)
+    own = blocks if is_article or not template else [text for text in blocks if block_hash(text) not in template]
+    return " ".join(own or blocks)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -221,10 +201,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def make():
         def work(rows: dict) -> dict:
-            texts = [main_text(page or "", set(drop or ())) for page, drop in zip(rows["html"], rows["drop"])]
+            texts = [main_text(page or "", set(template or ())) for page, template in zip(rows["html"], rows["template"])]
             return {"page_id": rows["page_id"], "url": rows["url"], "text": texts, "n_chars": list(map(len, texts))}
 
         return work
 
-    return map_rows(joined.select("page_id", "url", "html", "drop"), make,
+    return map_rows(joined.select("page_id", "url", "html", "template"), make,
                     "page_id long, url string, text string, n_chars long")

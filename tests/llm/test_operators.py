@@ -201,6 +201,16 @@ def test_names_do_not_hide_the_main_text(page):
     assert text.removeprefix("Top ") == "Long text"
 
 
+def test_template_of_a_host(spark):
+    """Repeated blocks go; lists of links and pages that are all alike stay."""
+    page = "<div><a href=/>Start</a> | <a href=/x>All</a></div><ul><li><a href=y>Story {n}</a></li></ul><p>and <b>{n}</b> and"
+    rows = [(i, f"http://a.example/{i}", page.format(n=i)) for i in range(8)]
+    rows += [(i, f"http://b.example/{i}", "<p>One text") for i in range(8, 16)]
+    found = {r.page_id: r.text for r in page_text.extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i} and {i} and" if i < 8 else "One text" for i in range(16)}
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
