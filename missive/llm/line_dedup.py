@@ -7,6 +7,9 @@ positional filters, and are verified by their Jaccard similarity.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +24,30 @@ def numbered_lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
 
 
-def with_words(lines: DataFrame, length: int) -> DataFrame:
-    """Add ``words``, what stands between single spaces. Lines of fewer than ``length`` are left out."""
+def with_words(lines: DataFrame) -> DataFrame:
+    """Add ``words``, what stands between white space. Lines without words are left out."""
+    # Most lines have single spaces only, which are split much faster than by a pattern.
+    plain = F.btrim("line")
+    uneven = reduce(or_, [F.contains(plain, F.lit(gap)) for gap in ("  ", "\t", "\v", "\f", "\r")])
+    words = F.when(uneven, F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda word: word != "")).otherwise(
+        F.split(plain, " "))
     # Exploding a one-element array keeps Spark from splitting the line anew for every n-gram.
-    words = lines.withColumn("words", F.explode(F.array(F.split(F.btrim("line"), " "))))
-    return words.where(F.size("words") >= length)
+    return lines.withColumn("words", F.explode(F.array(words))).where(F.get("words", F.lit(0)) != "")
 
 
 def ngram_at(i: Column, length: int) -> Column:
+    """The hash of ``length`` words, or of those that are left: missing words do not change it."""
     return F.xxhash64(*[F.get("words", i + k) for k in range(length)])
 
 
 def ngram_places(length: int) -> Column:
-    return F.sequence(F.lit(0), F.size("words") - length)
+    """Where n-grams begin. A line with fewer words has its whole sequence as the only one."""
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0)))
 
 
 def with_ngrams(lines: DataFrame, length: int) -> DataFrame:
     """Replace ``line`` by ``item``, its hash, and ``elements``, the distinct hashes of its word n-grams."""
-    return with_words(lines, length).select(
+    return with_words(lines).select(
         "doc_id", "line_no", F.xxhash64("line").alias("item"),
         F.array_distinct(F.transform(ngram_places(length), lambda i: ngram_at(i, length))).alias("elements"))
 
@@ -46,7 +55,7 @@ def with_ngrams(lines: DataFrame, length: int) -> DataFrame:
 def rarity_levels(lines: DataFrame, length: int) -> Column:
     """A constant array: for each of a fixed number of counters, the logarithm of how many n-grams
     of all lines fell to it. An n-gram's counter is its remainder."""
-    counted = (with_words(lines, length).select("words", F.explode(ngram_places(length)).alias("i"))
+    counted = (with_words(lines).select("words", F.explode(ngram_places(length)).alias("i"))
                .groupBy(F.pmod(ngram_at(F.col("i"), length), F.lit(COUNTERS)).cast("int").alias("id"))
                .agg(F.floor(8 * F.log2(F.count(F.lit(1)))).alias("level")).collect())
     levels = ["0"] * COUNTERS
@@ -69,7 +78,8 @@ def repeated_lines(documents: DataFrame, length: int = 5, percent: int = 80) ->
 
     A line goes if an earlier one, by doc_id and line number, has a Jaccard similarity of at least
     ``percent`` over word n-grams, whether or not that one goes too. Lines with fewer words than
-    ``length`` say too little to be called copies and stay. Hashes of 64 bits tell lines apart.
+    ``length`` go if an earlier one has the same words; lines without words stay. Hashes of 64 bits
+    tell lines apart.
     """
     levels = rarity_levels(numbered_lines(documents), length)
     lines = settle(with_ngrams(numbered_lines(documents), length).select(

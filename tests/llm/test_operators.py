@@ -105,17 +105,23 @@ def test_near_copies_equal_brute_force(documents, rows):
         assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_repeated_lines_equal_brute_force(documents, rows):
+def test_repeated_lines_equal_brute_force(spark, documents, rows):
+    long = words(12, 6)
+    texts = ["All rights reserved.\n\nOne\n" + " ".join(long), "All  rights\treserved.\r\n \t\n\ntail \nnew",
+             "\t".join(long) + "\nAll rights\n" + "x" * 50, "x" * 50 + "\nrights All\n\vnew\f"]
+    rows = rows + [(20 + i, text, "en", "a", "x", "y", i) for i, text in enumerate(texts)]
+    documents = documents.unionByName(spark.createDataFrame(rows[-len(texts):], SCHEMA))
     seen, expected = [], {}
     for doc_id, text, *_ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            own = line.strip(" ").split(" ")
-            own = set(zip(*(own[i:] for i in range(5))))
+            own = line.encode().split()
+            own = set(zip(*(own[i:] for i in range(5)))) or {tuple(own)} - {()}
             if not any(10 * len(own & other) >= 8 * len(own | other) for other in seen if own):
                 kept.append(line)
             seen.append(own)
         expected[doc_id] = None if text is None else "\n".join(kept)
+    assert expected[21] == " \t\n\nnew" and expected[23] == "rights All"
     found = line_dedup.remove_repeated_lines(documents)
     assert found.columns == documents.columns
     assert {r.doc_id: r.text for r in found.collect()} == expected
