@@ -87,9 +87,9 @@ def schedule(targets: DataFrame) -> DataFrame:
 def mix_pieces(documents: DataFrame) -> DataFrame:
     """The mix: one row per document and slot that takes words of it.
 
-    Columns: row (a number for the document's row), doc_id, size, source_size, target, turn (when
-    the piece is due), words (how many it takes). Documents that the mix leaves out have one row
-    without words. A null text has no words; documents without a source form one of their own.
+    Columns: row (a number for the document's row), doc_id, size, source_size, target, round (which
+    repeat of the document), begin (where that starts in its source's stream), turn (when the piece
+    is due), words (how many it takes). Documents that the mix leaves out have one row without words. A null text has no words; documents without a source form one of their own.
     """
     sized = settle(documents.select(
         "doc_id", "source", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("mix_source"),
@@ -110,7 +110,7 @@ def mix_pieces(documents: DataFrame) -> DataFrame:
         .withColumn("words", F.least("end", (F.col("block") + 1) * BLOCK_WORDS)
                     - F.greatest("begin", F.col("block") * BLOCK_WORDS)))
     return (pieces.join(schedule(targets), ["mix_source", "block"], "left")
-            .select("mix_source", "part", "row", "doc_id", "size", "source_size", "target", "turn",
+            .select("mix_source", "part", "row", "doc_id", "size", "source_size", "target", "round", "begin", "turn",
                     F.when(F.col("turn").isNotNull(), F.col("words")).alias("words")))
 
 
@@ -126,12 +126,16 @@ def mixed_words(documents: DataFrame) -> DataFrame:
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The documents as the mix repeats them, whole and with all their columns: each as many times
     as its words are taken, to the nearest number. At most one document per source is cut by the
-    end of the mix. Documents without words stay as they are."""
-    repeats = (mixed_words(documents).groupBy("doc_id")
-               .agg(F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))))
-                    .cast("int").alias("mix_repeats")))
-    columns = documents.columns
-    return (documents.join(repeats.withColumnRenamed("doc_id", "mix_doc_id"),
-                           F.col("doc_id").eqNullSafe(F.col("mix_doc_id")))
-            .where("mix_repeats > 0")
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_repeats"))).select(*columns))
+    end of the mix. Documents without words stay as they are.
+
+    The rows are sorted by the first turn of each copy, so every stretch of them is mixed to the
+    targets. Documents without words, which have no turn, come first.
+    """
+    copies = (mix_pieces(documents).groupBy("mix_source", "part", "row", "doc_id", "size", "round")
+              .agg(F.sum("words").alias("taken"), F.min(F.struct("turn", "begin")).alias("mix_turn"))
+              .where((F.col("size") == 0) | (2 * F.col("taken") >= F.col("size"))))
+    # Rows that share a doc_id are repeated alike.
+    placed = settle(copies.groupBy(F.col("doc_id").alias("mix_doc_id"), F.coalesce("round", F.lit(0)).alias("mix_round"))
+                    .agg(F.min("mix_turn").alias("mix_turn")), "copies")
+    return (documents.join(placed, F.col("doc_id").eqNullSafe(F.col("mix_doc_id")))
+            .orderBy("mix_turn.turn", "mix_turn.begin", F.xxhash64("doc_id")).select(*documents.columns))

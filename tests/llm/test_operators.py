@@ -6,6 +6,7 @@ All texts, credentials and labels are made up for these tests.
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -138,6 +139,19 @@ def test_mix_reaches_targets(documents, rows):
     assert mixing.mix_documents(documents).columns == documents.columns
 
 
+def test_mixed_documents_are_interleaved(spark):
+    """Sources weigh 5, 2 and 1: every stretch of the mix has about these shares of them."""
+    rows = [(i, " ".join(["word"] * 512), "abc"[i // 400]) for i in range(1200)] + [(1200, None, "a")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.doc_id: round(r.taken / r.size) if r.size else 1 for r in mixing.mixed_words(documents).collect()}
+    found = mixing.mix_documents(documents).collect()
+    assert Counter(r.doc_id for r in found) == Counter(taken)
+    whole = Counter(r.source for r in found)
+    for start in range(0, len(found) - 100, 100):
+        part = Counter(r.source for r in found[start:start + 100])
+        assert all(abs(part[name] - 100 * whole[name] / len(found)) <= 8 for name in "abc")
+
+
 def test_nearest_codes_equal_brute_force(spark):
     codes = np.random.default_rng(3).integers(-2**63, 2**63 - 1, 300)
     codes[200:260] = codes[0]
