@@ -41,6 +41,11 @@ def ngrams(text: str | None, length: int) -> np.ndarray:
     return np.unique(mixed.view(np.int64))
 
 
+def set_hash(found: np.ndarray) -> int | None:
+    """A 64-bit hash of a set of n-grams; an empty set has none."""
+    return int(np.uint64(xxh3_64_intdigest(found.tobytes())).view(np.int64)) if len(found) else None
+
+
 def frequent_ngrams(documents: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams, sorted, and how often each was counted.
 
@@ -82,8 +87,7 @@ def describe(documents: DataFrame, length: int, percent: int) -> DataFrame:
                 often = np.where(frequent[at] == found, times[at], 0) if len(frequent) else np.zeros(len(found))
                 kept = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 out["size"].append(len(found))
-                out["item"].append(int(np.uint64(xxh3_64_intdigest(found.tobytes())).view(np.int64))
-                                   if len(found) else None)
+                out["item"].append(set_hash(found))
                 out["parts"].append(np.bincount(found % PARTS, minlength=PARTS).tolist())
                 out["prefix"].append(found[np.lexsort((found, often))[:kept]].tolist())
             return {"doc_id": rows["doc_id"]} | out
@@ -112,14 +116,19 @@ def group_near_copies(documents: DataFrame, length: int = 5, percent: int = 80)
     first = settle(described.where("size > 0").groupBy("item").agg(F.min("doc_id").alias("first_id")), "sets")
     rows = meeting_rows(described.where("size > 0").select("item", "size", "parts", "prefix"))
 
+    def read_sets(batch: dict) -> dict:
+        # Another text may have the same doc_id.
+        sets = [(item, found.tolist()) for item, text in zip(batch["item"], batch["text"])
+                if set_hash(found := ngrams(text, length)) == item]
+        return {"item": [item for item, _ in sets], "elements": [elements for _, elements in sets]}
+
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = settle(pairs, "pairs")
         items = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct()
         wanted = settle(first.join(items, "item").select("item", F.col("first_id").alias("doc_id")), "wanted")
         texts = documents.select("doc_id", "text").join(small_side(wanted), "doc_id").select("item", "text")
-        sets = settle(map_rows(texts, lambda: lambda batch: {
-            "item": batch["item"], "elements": [ngrams(text, length).tolist() for text in batch["text"]]},
-            "item long, elements array<long>").dropDuplicates(["item"]), "elements")
+        sets = settle(map_rows(texts, lambda: read_sets, "item long, elements array<long>")
+                      .dropDuplicates(["item"]), "elements")
         return settle(matching(pairs, sets, percent), "links")
 
     links = verified(pairs_with_first(rows, ["position", "size", "item"], percent, suffixes=True))

@@ -106,6 +106,16 @@ def test_near_copies_equal_brute_force(documents, rows):
         assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_where_texts_share_an_id(spark):
+    rows = []
+    for i in range(20):
+        base = words(60, 100 + i)
+        two = [(i, " ".join(base)), (i, " ".join(words(60, 200 + i)))]
+        rows += two[::(1, -1)[i % 2]] + [(100 + i, " ".join(base + ["more"]))]
+    found = ngram_join.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i % 100) for i, _ in rows}
+
+
 def test_repeated_lines_equal_brute_force(spark, documents, rows):
     long = words(12, 6)
     texts = ["All rights reserved.\n\nOne\n" + " ".join(long), "All  rights\treserved.\r\n \t\n\ntail \nnew",
