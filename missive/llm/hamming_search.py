@@ -27,11 +27,13 @@ PROBES_AT_ONCE = 2_000_000
 
 
 def sign_code(vector: Column) -> Column:
-    """64 bits: which of the first 64 entries are positive; missing entries count as zero."""
+    """64 bits: which entries are positive; missing entries count as zero. A vector of more than 64
+    entries is an error, as a code of its first ones would give wrong neighbours."""
     bits = F.transform(F.sequence(F.lit(0), F.lit(63)),
                        lambda i: F.when(F.get(vector, i) > 0, F.lit("1")).otherwise(F.lit("0")))
     halves = [F.conv(F.array_join(F.slice(bits, start, 32), ""), 2, 10).cast("long") for start in (1, 33)]
-    return F.shiftleft(halves[0], 32).bitwiseOR(halves[1])
+    too_long = F.raise_error(F.concat(F.lit("sign_code takes up to 64 entries, not "), F.size(vector)))
+    return F.when(F.size(vector) > 64, too_long).otherwise(F.shiftleft(halves[0], 32).bitwiseOR(halves[1]))
 
 
 @lru_cache(maxsize=None)

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from missive.llm import bpe, fingerprints, hamming_search, language, line_dedup, mixing, ngram_join
@@ -174,6 +175,14 @@ def test_nearest_codes_equal_brute_force(spark):
             (i, distance[i]) for i in best]
 
 
+def test_sign_codes_hold_every_entry(spark):
+    code = lambda *vector: spark.createDataFrame([(list(vector),)], "v array<float>").select(
+        hamming_search.sign_code(F.col("v"))).first()[0]
+    assert code(*[-1.0] * 63, 1.0) == 1 and code(1.0) == -2**63
+    with pytest.raises(Exception, match="up to 64 entries, not 65"):
+        code(*[1.0] * 65)
+
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcde", "bb": "vwxyz"}
     rows = [(i, " ".join(words(30, i, alphabets[name])), name) for i in range(300) for name in [("aa", "bb")[i % 2]]]
