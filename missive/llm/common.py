@@ -34,6 +34,15 @@ def in_training_part(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 != 0
 
 
+def hashed_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Up to ``most`` rows, those with the least hashes of a column of distinct values. Few more than these
+    pass the bound on the hash, so that the amount sent to the Spark driver doesn't grow with the rows."""
+    share = min((1.2 * most + 100) / max(rows.count(), 1), 1.0)
+    place = F.xxhash64(key)
+    return (rows.where(place <= min(int(share * 2.0 ** 64) - (1 << 63), (1 << 63) - 1))
+            .orderBy(place, key).limit(most))
+
+
 def map_rows(frame: DataFrame, make: Callable[[], Callable[[dict], dict]],
              schema: str | StructType) -> DataFrame:
     """Apply a function of column lists to slices of every partition.

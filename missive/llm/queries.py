@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from missive.llm.bpe import encoding_digests
 from missive.llm.fingerprints import compare_with_edits
 from missive.llm.hamming_search import nearest_codes, sign_code
+from missive.llm.hard_negatives import mine_hard_negatives, whole_components
 from missive.llm.language import predict_language
 from missive.llm.line_dedup import remove_repeated_lines
 from missive.llm.mixing import mixed_words
 from missive.llm.ngram_join import group_near_copies
 from missive.llm.page_text import extract_pages
+from missive.llm.quality_rules import judge_quality
+from missive.llm.ranked_search import rank_documents
 from missive.llm.secret_scan import secret_digests
 from missive.llm.toxicity import score_toxicity
 from missive.plans.common import table
@@ -80,3 +83,22 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that an earlier document or line already has."""
     return remove_repeated_lines(table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to see which items the corpus gives away."""
+    return rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are good enough to train on, learned from the labelled ones."""
+    return judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding. Every seventh label is moved on by one of ten, to
+    see how mining fares with labels that are partly wrong."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), whole_components(F.col("embedding")).alias("vector"))
+    return mine_hard_negatives(rows, rows.where("id % 50 = 0"))
