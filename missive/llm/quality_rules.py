@@ -70,13 +70,14 @@ def buckets(text: str, words: list[bytes]) -> list[np.ndarray]:
     return found
 
 
-def shares(text: str) -> dict[str, list]:
-    """The text's buckets and the share of its n-grams in each, summed over the kinds of n-grams."""
+def shares(text: str) -> dict[str, bytes]:
+    """The text's buckets and the share of its n-grams in each, summed over the kinds of n-grams, as the
+    bytes of two arrays."""
     total = np.zeros(1 << BUCKET_BITS, np.float32)
     for found in buckets(text, text.encode("utf-8").split()):
         np.add.at(total, found, np.float32(1 / max(len(found), 1)))
     held = np.flatnonzero(total)
-    return {"buckets": held.tolist(), "shares": total[held].tolist()}
+    return {"buckets": held.astype(np.uint16).tobytes(), "shares": total[held].tobytes()}
 
 
 def fit_weights(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 20,
@@ -117,7 +118,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
     labelled = (labels.where(F.col("quality").isNotNull() & in_training_part(F.col("doc_id")))
                 .groupBy("doc_id").agg(F.max(F.col("quality").cast("int")).alias("quality")))
     texts = (documents.select("doc_id", "text").where(F.length("text") <= LABELLED_CHARS)
-             .join(F.broadcast(hashed_sample(labelled, "doc_id", LABELLED_ROWS)), "doc_id"))
+             .join(F.broadcast(hashed_sample(labelled, "doc_id", LABELLED_ROWS)), "doc_id")
+             .groupBy("doc_id", "quality").agg(F.min("text").alias("text")))
 
     def make():
         def work(rows: dict) -> dict:
@@ -127,10 +129,11 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
 
         return work
 
-    sample = (map_rows(texts, make, "doc_id long, quality int, buckets array<int>, shares array<float>")
-              .limit(2 * LABELLED_ROWS).toPandas().sort_values("doc_id", kind="stable"))
+    sample = (map_rows(texts, make, "doc_id long, quality int, buckets binary, shares binary")
+              .toPandas().sort_values("doc_id"))
     good = sample["quality"].to_numpy(float)
-    rows = [(np.array(b, np.int64), np.array(s, float)) for b, s in zip(sample["buckets"], sample["shares"])]
+    rows = [(np.frombuffer(held, np.uint16), np.frombuffer(share, np.float32))
+            for held, share in zip(sample["buckets"], sample["shares"])]
     apart = np.array([crc32(b"%d" % doc_id) % 4 == 0 for doc_id in sample["doc_id"]], bool)
     if len(set(good[apart])) < 2 or len(set(good[~apart])) < 2:
         return np.zeros(1 << BUCKET_BITS), 30.0
