@@ -3,7 +3,7 @@
 The landing folder (or any stream with ``path, modification_time, length, content``) is read
 with Structured Streaming and a checkpoint. Each micro-batch lands bronze rows, registers new
 documents, extracts the text of processed text files and writes the status table last. All
-four writes are dynamic overwrites of the batch's own ``batch_id`` partition, so a replayed
+writes are dynamic overwrites of the batch's own ``batch_id`` partition, so a replayed
 micro-batch (after a crash, possibly in the middle of a write) replaces what it wrote before
 instead of adding rows; nothing needs a transaction spanning tables.
 """
@@ -18,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from missive.functions.files import document_id_of, file_name, last_dot_extension
 from missive.sources.files import read_text_documents
-from missive.sources.tables import overwrite_partitions, table_exists
+from missive.sources.tables import overwrite_partitions, read_or_empty, table_exists
 
 INBOX_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+BRONZE_SCHEMA = "document_id string, path string, modality string, length bigint, content binary, reason string"
+TEXTS_SCHEMA = "document_id string, path string, text string"
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -38,7 +40,13 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 class IngestWriter:
-    """``foreachBatch`` function writing bronze, registry, texts and status under ``root``."""
+    """``foreachBatch`` function writing bronze, registry, texts and status under ``root``.
+
+    The checked files are written once, as the bronze rows of the batch; the later ``steps`` read
+    them from there. Every step replaces what it wrote for the same batch before.
+    """
+
+    steps: tuple[str, ...] = ("register", "extract_texts", "write_status")
 
     def __init__(self, root: str, tag: str):
         self.root = root.rstrip("/")
@@ -51,47 +59,47 @@ class IngestWriter:
         return f"{self.tag}-{epoch_id:012d}"
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        bid = self.batch_id(epoch_id)
+        self.land(batch, bid)
+        for step in self.steps:
+            getattr(self, step)(batch.sparkSession, bid)
+
+    def write(self, rows: DataFrame, name: str, bid: str) -> None:
+        overwrite_partitions(rows.withColumn("batch_id", F.lit(bid)), self.path(name), ["batch_id"])
+
+    def rows_of(self, spark: SparkSession, name: str, schema: str, bid: str) -> DataFrame:
+        """What a step wrote for this batch; nothing when the batch had no rows for it."""
+        return read_or_empty(spark, f"{self.path(name)}/batch_id={bid}", schema)
+
+    def land(self, batch: DataFrame, bid: str) -> None:
         from missive.plans.files import file_checks
 
-        spark = batch.sparkSession
-        bid = self.batch_id(epoch_id)
-        checked = (file_checks(batch.select("path", "modification_time", "length", "content"))
-                   .withColumn("batch_id", F.lit(bid))
-                   .checkpoint())
-        self.land(checked)
-        self.register(spark, checked, bid, epoch_id)
-        self.extract_texts(checked)
-        self.write_status(checked)
-
-    def land(self, checked: DataFrame) -> None:
-        overwrite_partitions(checked.select("path", "modality", "length", "content", "batch_id"),
-                             self.path("bronze"), ["batch_id"])
-
-    def register(self, spark: SparkSession, checked: DataFrame, bid: str, epoch_id: int) -> None:
-        new = checked.select("path", "batch_id")
+        self.write(file_checks(batch).withColumn("document_id", document_id_of(F.col("path"))), "bronze", bid)
+
+    def landed(self, spark: SparkSession, bid: str) -> DataFrame:
+        return self.rows_of(spark, "bronze", BRONZE_SCHEMA, bid)
+
+    def register(self, spark: SparkSession, bid: str) -> None:
+        new = self.landed(spark, bid).select("document_id", "path")
         if table_exists(spark, self.path("registry")):
             known = (spark.read.parquet(self.path("registry"))
                      .filter(F.col("batch_id") != bid)
                      .select(F.col("document_path").alias("path")))
             new = new.join(known, "path", "left_anti")
-        rows = new.select(
-            document_id_of(F.col("path")).alias("document_id"),
-            F.col("path").alias("document_path"),
+        self.write(new.select(
+            "document_id", F.col("path").alias("document_path"),
             last_dot_extension(file_name(F.col("path"))).alias("document_extension"),
-            F.current_timestamp().alias("updated_at"), "batch_id")
-        overwrite_partitions(rows, self.path("registry"), ["batch_id"])
+            F.current_timestamp().alias("updated_at")), "registry", bid)
 
-    def extract_texts(self, checked: DataFrame) -> None:
-        ok = checked.filter(F.col("reason").isNull() & (F.col("modality") == "files"))
-        texts = read_text_documents(ok, ("path", "batch_id")).select("path", "text", "batch_id")
-        overwrite_partitions(texts, self.path("texts"), ["batch_id"])
+    def extract_texts(self, spark: SparkSession, bid: str) -> None:
+        readable = self.landed(spark, bid).filter(F.col("reason").isNull() & (F.col("modality") == "files"))
+        self.write(read_text_documents(readable, ("document_id", "path")).drop("error"), "texts", bid)
 
-    def write_status(self, checked: DataFrame) -> None:
-        status = checked.select(
-            "path", "modality",
+    def write_status(self, spark: SparkSession, bid: str) -> None:
+        self.write(self.landed(spark, bid).select(
+            "document_id", "path", "modality",
             F.when(F.col("reason").isNull(), "processed").otherwise("failed").alias("status"),
-            F.col("reason").alias("error"), "batch_id")
-        overwrite_partitions(status, self.path("status"), ["batch_id"])
+            F.col("reason").alias("error")), "status", bid)
 
 
 def run_tag(checkpoint: str) -> str:
