@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A digit-shaped value must not touch a letter or digit on either side.
-_NOT_AFTER = r"(?<![A-Za-z0-9])"
-_NOT_BEFORE = r"(?![A-Za-z0-9])"
+_NOT_AFTER = r"(?<![\p{L}\p{N}])"
+_NOT_BEFORE = r"(?![\p{L}\p{N}])"
 
 EMAIL = r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 # The same, with a possessive local part: '@' is not a local-part character, so giving
