@@ -123,9 +123,14 @@ def prompt_array(prompts: DataFrame, modality_name: str) -> Column:
 
 
 def build_requests(texts: DataFrame, prompts: DataFrame) -> DataFrame:
-    """One chat request per text and text question: question, newline, the whole text."""
+    """One chat request per text and text question: question, newline, the whole text.
+
+    Tasks in a column ``answered`` (array), if there is one, are left out.
+    """
+    answered = F.col("answered") if "answered" in texts.columns else F.lit(None).cast("array<string>")
     return (texts.filter(F.col("text").isNotNull())
-            .select("document_id", "text", F.explode(prompt_array(prompts, "text")).alias("p"))
+            .select("document_id", "text", answered.alias("answered"), F.explode(prompt_array(prompts, "text")).alias("p"))
+            .filter(~F.coalesce(F.array_contains("answered", F.col("p.task")), F.lit(False)))
             .select("document_id", F.col("p.task").alias("task"),
                     F.lit(SYSTEM_INSTRUCTION).alias("system"),
                     F.concat(F.col("p.question"), F.lit("\n"), F.col("text")).alias("user_content"),

@@ -1,10 +1,11 @@
 """Model and recogniser runners with in-process test doubles (no network)."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
-from missive.operators.inference import annotate_text, recognize_text
+from missive.operators.inference import annotate_text, recognize_text, resume_annotation
 
 
 def reply(content):
@@ -89,3 +90,53 @@ def test_rerun_asks_only_what_has_no_answer(spark, tmp_path):
     assert answers(working) == {"a": "first", "b": "second"}
     assert answers(busy) == {"a": "first", "b": "second"}
     assert spark.read.parquet(replies).count() == 4
+
+
+ONE_PROMPT = [("subject", "text", "Topic?", "text", 10), ("category", "text", "Kind?", "text", 10)]
+PROMPTS = "task string, modality string, question string, reply_format string, max_tokens int"
+ANSWERS = "document_id string, task string, response string, updated_at timestamp"
+
+
+def test_resumed_run_asks_only_open_questions(spark, tmp_path):
+    """The letters and the models' replies are made up for the test."""
+    letters = spark.createDataFrame([("a", "ok"), ("b", "ok"), ("c", "broken"), ("d", None)], "document_id string, text string")
+    prompts = spark.createDataFrame(ONE_PROMPT, PROMPTS)
+    history = spark.createDataFrame([("a", "subject", "known", None), ("b", "subject", None, None),
+                                     ("b", "Category", "other task", None)], ANSWERS)
+    run = lambda known, name: {(r.document_id, r.task): (r.response, r.error) for r in resume_annotation(
+        letters, prompts, known, ScriptedModel, str(tmp_path / name), backoff_seconds=0).collect()}
+    first = run(history, "first")
+    assert first == {("a", "category"): ("hi", None), ("b", "subject"): ("hi", None), ("b", "category"): ("hi", None),
+                     ("c", "subject"): (None, "http_500"), ("c", "category"): (None, "http_500")}
+    grown = history.unionByName(spark.createDataFrame([(*key, answer, None) for key, (answer, _) in first.items()], ANSWERS))
+    failed = {key: outcome for key, outcome in first.items() if outcome[1]}
+    assert run(grown, "second") == failed and run(grown, "first") == failed
+
+
+def test_a_lost_task_repeats_no_answered_call(spark, tmp_path):
+    """The model, made up for the test, notes its calls in a file and dies in the middle of the task."""
+    calls = tmp_path / "calls"
+
+    def dying():
+        def answer(request):
+            with open(calls, "a+") as notes:
+                notes.seek(0)
+                if len(notes.readlines()) == 25:
+                    notes.write("died\n")
+                    notes.flush()
+                    os._exit(1)
+                notes.write(request["user_content"].split("\n")[1] + "\n")
+            return 200, reply("hi")
+        return answer
+
+    letters = spark.range(40).selectExpr("cast(id as string) document_id", "concat('letter ', id) text")
+    prompts = spark.createDataFrame(ONE_PROMPT[:1], PROMPTS)
+    run = lambda: resume_annotation(letters, prompts, spark.createDataFrame([], ANSWERS), dying, str(tmp_path / "replies"),
+                                    partitions=1, keep_every=5)
+    try:
+        found = run().collect()
+    except Exception:  # a local master doesn't repeat tasks, so the run itself is repeated
+        found = run().collect()
+    assert sorted(int(r.document_id) for r in found if r.response == "hi") == list(range(40))
+    asked = calls.read_text().split("\n")[:-1]
+    assert asked.count("died") == 1 and len(asked) == 41
