@@ -6,11 +6,14 @@ written as Parquet and read again as the next stage's ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missive.llm.bpe import encode_texts
-from missive.llm.common import WORD, settle, small_side
+from missive.llm.common import WORD, release, settle_alone, settled
 from missive.llm.line_dedup import remove_repeated_lines
 from missive.llm.mixing import mix_documents
 from missive.llm.ngram_join import group_near_copies
@@ -19,25 +22,27 @@ from missive.llm.toxicity import score_toxicity
 from missive.plans.common import table
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def without(docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
     """The documents whose doc_id is not among the rejected."""
-    return docs.join(small_side(settle(rejected.select("doc_id").distinct(), "rejected")), "doc_id", "left_anti")
+    rejected = settle_alone(docs.sparkSession, lambda: find_rejected().select("doc_id").distinct(), "rejected")
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier rejects go."""
-    return without(docs, score_toxicity(docs, table(spark, sf_dir, "labels")).where("predicted = 1"))
+    return without(docs, lambda: score_toxicity(docs, table(spark, sf_dir, "labels")).where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that repeat earlier ones go, and with them documents that consisted of nothing else."""
-    cleaned = remove_repeated_lines(docs.withColumn("had_words", F.col("text").rlike(WORD)))
-    return cleaned.where(F.col("text").rlike(WORD) | ~F.coalesce("had_words", F.lit(False))).drop("had_words")
+    mark = next(name for i in count() if (name := f"had_words_{i}") not in docs.columns)
+    cleaned = remove_repeated_lines(docs.withColumn(mark, F.col("text").rlike(WORD)))
+    return cleaned.where(F.col("text").rlike(WORD) | ~F.coalesce(mark, F.lit(False))).drop(mark)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the least doc_id stays."""
-    return without(docs, group_near_copies(docs).where("component_id != doc_id"))
+    return without(docs, lambda: group_near_copies(docs).where("component_id != doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +67,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        source = docs
+        docs = settle_alone(spark, lambda: stage(spark, source, sf_dir), name)
+        release(spark, *{source} & set(settled))
     return docs

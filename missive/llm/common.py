@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +14,10 @@ from missive.session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_ROWS = 512
-BROADCAST_ROWS = 500_000
+
+
+#: Where ``settle`` wrote the tables that are still in use.
+settled: dict[DataFrame, str] = {}
 
 
 def settle(frame: DataFrame, name: str = "step") -> DataFrame:
@@ -21,12 +25,28 @@ def settle(frame: DataFrame, name: str = "step") -> DataFrame:
     neither repeat the work before them nor lose it with an executor."""
     path = work_dir(frame.sparkSession, name)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def small_side(frame: DataFrame) -> DataFrame:
-    """Offer a written table of few narrow rows for broadcasting; Spark shuffles a larger one."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    settled[table] = path
+    return table
+
+
+def release(spark: SparkSession, *tables: DataFrame) -> None:
+    """Delete tables that ``settle`` wrote and that nothing reads any more. Collecting garbage lets Spark
+    also remove the shuffle files of the steps that are done."""
+    jvm = spark.sparkContext._jvm
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(settled.pop(table))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    gc.collect()
+    jvm.java.lang.System.gc()
+
+
+def settle_alone(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Settle what ``make`` returns and delete the tables that were written on the way to it."""
+    earlier = set(settled)
+    table = settle(make(), name)
+    release(spark, *set(settled) - earlier - {table})
+    return table
 
 
 def in_training_part(doc_id: Column) -> Column:

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from missive.llm.common import settle, small_side
+from missive.llm.common import release, settle, settle_alone
 from missive.llm.set_join import matching, meeting_rows, pairs_with_first, room
 
 COUNTERS = 65_536
@@ -86,23 +86,27 @@ def repeated_lines(documents: DataFrame, length: int = 5, percent: int = 80) ->
         "doc_id", "line_no", "item", F.size("elements").alias("size"),
         rare_prefix(levels, percent).alias("prefix")), "lines")
     first = settle(lines.groupBy("item").agg(F.min(F.struct("doc_id", "line_no")).alias("place")), "first")
-    rows = settle(meeting_rows(lines.select("item", "size", "prefix")).join(first, "item"), "placed")
+    meeting = meeting_rows(lines.select("item", "size", "prefix"))
+    rows = settle(meeting.join(first, "item"), "placed")
+    release(documents.sparkSession, meeting)
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = settle(pairs, "pairs")
         items = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct()
         places = settle(first.join(items, "item").select("place.*"), "places")
-        texts = documents.select("doc_id", "text").join(
-            small_side(settle(places.select("doc_id").distinct(), "wanted")), "doc_id", "left_semi")
-        wanted = numbered_lines(texts).join(small_side(places), ["doc_id", "line_no"], "left_semi")
-        sets = settle(with_ngrams(wanted, length).select("item", "elements").dropDuplicates(["item"]), "elements")
-        return settle(matching(pairs, sets, percent).select("item").distinct(), "matched")
+        texts = documents.select("doc_id", "text").join(places.select("doc_id").distinct(), "doc_id", "left_semi")
+        wanted = numbered_lines(texts).join(places, ["doc_id", "line_no"], "left_semi")
+        sets = settle(with_ngrams(wanted, length).select("item", "elements"), "elements")
+        matched = settle(matching(pairs, sets, percent).select("item").distinct(), "matched")
+        release(documents.sparkSession, pairs, places, sets)
+        return matched
 
     near = verified(pairs_with_first(rows, ["place"], percent))
     earlier = (rows.join(near, "item", "left_anti").alias("a").join(rows.alias("b"), "element")
                .where((F.col("b.place") < F.col("a.place")) & room(percent))
                .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())
     near = near.unionByName(verified(earlier)).withColumn("near", F.lit(True))
+    release(documents.sparkSession, rows)
     return (lines.select("doc_id", "line_no", "item").join(first.join(near, "item", "left"), "item")
             .where("near or place != struct(doc_id, line_no)")
             .groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos")))
@@ -115,8 +119,8 @@ def remove_repeated_lines(documents: DataFrame, length: int = 5, percent: int =
     anew where it does. Null texts stay null; a text may become empty. Rows that share a doc_id
     count as one document, and those without one are left as they are.
     """
-    gone = small_side(settle(
-        repeated_lines(documents.where("doc_id is not null and text is not null"), length, percent), "gone"))
+    texts = documents.where("doc_id is not null and text is not null")
+    gone = settle_alone(documents.sparkSession, lambda: repeated_lines(texts, length, percent), "gone")
     line_nos = gone["line_nos"]
     kept = F.array_join(F.filter(F.split(documents["text"], "\n", -1),
                                  lambda line, i: ~F.array_contains(line_nos, i)), "\n")

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from missive.llm.common import map_rows, settle, small_side
-from missive.llm.set_join import matching, meeting_rows, pairs_with_first, room
+from missive.llm.common import map_rows, release, settle
+from missive.llm.set_join import matching, meeting_rows, pairs_with_first, room, within_suffixes
 from missive.operators.graph import connected_components
 
-PARTS = 16
+#: Enough ranges to tell unrelated sets of tens of thousands of n-grams apart without fetching them.
+PARTS = 256
+MOST_COUNTED = 32_767
 FREQUENT = 65_536
 COUNTED_DOCUMENTS = 4096
 #: Odd 64-bit multipliers that keep the words of an n-gram in order.
@@ -88,14 +90,14 @@ def describe(documents: DataFrame, length: int, percent: int) -> DataFrame:
                 kept = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 out["size"].append(len(found))
                 out["item"].append(set_hash(found))
-                out["parts"].append(np.bincount(found % PARTS, minlength=PARTS).tolist())
+                out["parts"].append(np.minimum(np.bincount(found % PARTS, minlength=PARTS), MOST_COUNTED).tolist())
                 out["prefix"].append(found[np.lexsort((found, often))[:kept]].tolist())
             return {"doc_id": rows["doc_id"]} | out
 
         return work
 
     return settle(map_rows(documents.select("doc_id", "text"), make,
-                           "doc_id long, size long, item long, parts array<int>, prefix array<long>"), "ngrams")
+                           "doc_id long, size long, item long, parts array<short>, prefix array<long>"), "ngrams")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -112,9 +114,11 @@ def group_near_copies(documents: DataFrame, length: int = 5, percent: int = 80)
     reached by links, for every row. Texts without words are linked with nothing. Sets and n-grams
     are told apart by 64-bit hashes. Other columns are ignored.
     """
+    spark = documents.sparkSession
     described = describe(documents, length, percent)
-    first = settle(described.where("size > 0").groupBy("item").agg(F.min("doc_id").alias("first_id")), "sets")
-    rows = meeting_rows(described.where("size > 0").select("item", "size", "parts", "prefix"))
+    sets_of = described.where("size > 0")
+    first = settle(sets_of.groupBy("item").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("parts").alias("parts")), "sets")
+    rows = meeting_rows(sets_of.select("item", "size", "prefix"))
 
     def read_sets(batch: dict) -> dict:
         # Another text may have the same doc_id.
@@ -123,15 +127,18 @@ def group_near_copies(documents: DataFrame, length: int = 5, percent: int = 80)
         return {"item": [item for item, _ in sets], "elements": [elements for _, elements in sets]}
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = settle(pairs, "pairs")
+        # Written tables have exact sizes, by which Spark decides whether to send them to every task.
+        met = settle(pairs, "met")
+        pairs = settle(within_suffixes(met, first.select("item", "size", "parts"), percent), "pairs")
         items = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct()
         wanted = settle(first.join(items, "item").select("item", F.col("first_id").alias("doc_id")), "wanted")
-        texts = documents.select("doc_id", "text").join(small_side(wanted), "doc_id").select("item", "text")
-        sets = settle(map_rows(texts, lambda: read_sets, "item long, elements array<long>")
-                      .dropDuplicates(["item"]), "elements")
-        return settle(matching(pairs, sets, percent), "links")
+        texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("item", "text")
+        sets = settle(map_rows(texts, lambda: read_sets, "item long, elements array<long>"), "elements")
+        links = settle(matching(pairs, sets, percent), "links")
+        release(spark, met, pairs, wanted, sets)
+        return links
 
-    links = verified(pairs_with_first(rows, ["position", "size", "item"], percent, suffixes=True))
+    links = verified(pairs_with_first(rows, ["position", "size", "item"], percent))
     # Only rows outside the largest-labelled component of their element still have to be compared.
     labelled = settle(rows.join(components(links), "item", "left")
                       .withColumn("label", F.coalesce("label", "item")), "labelled")
@@ -142,9 +149,11 @@ def group_near_copies(documents: DataFrame, length: int = 5, percent: int = 80)
     rest = (open_rows.where("label != main").alias("a").join(open_rows.alias("b"), "element")
             .where((F.col("a.label") != F.col("b.label"))
                    & ((F.col("b.label") == F.col("b.main")) | (F.col("a.item") < F.col("b.item")))
-                   & room(percent, suffixes=True))
+                   & room(percent))
             .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())
-    every = settle(links.unionByName(verified(rest)), "all_links")
+    more = verified(rest)
+    release(spark, rows, labelled)
+    every = links.unionByName(more)
     groups = (first.join(components(every), "item", "left").withColumn("label", F.coalesce("label", "item")))
     least = groups.groupBy("label").agg(F.min("first_id").alias("component_id"))
     classes = groups.join(least, "label").select("item", "component_id")

@@ -13,46 +13,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from missive.llm.common import settle, small_side
+from missive.llm.common import settle
 
 
 def needed_overlap(overlap: Column, size: Column, other: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (size + other - overlap)
 
 
-def room(percent: int, suffixes: bool = False) -> Column:
-    """Whether rows ``a`` and ``b`` that meet in an element can reach the bound: length filter,
-    positional filter and, with column ``parts``, suffix filter. ``parts`` counts a set's elements
-    by range of values; the counts' distance is a lower bound for the sets' difference."""
+def room(percent: int) -> Column:
+    """Whether rows ``a`` and ``b`` that meet in an element can reach the bound: length filter and
+    positional filter."""
     size, other = F.col("a.size"), F.col("b.size")
     ahead = F.least(size - F.col("a.position"), other - F.col("b.position"))
-    fits = ((100 * F.least(size, other) >= percent * F.greatest(size, other))
+    return ((100 * F.least(size, other) >= percent * F.greatest(size, other))
             & needed_overlap(ahead, size, other, percent))
-    if suffixes:
-        apart = F.aggregate(F.zip_with("a.parts", "b.parts", lambda x, y: F.abs(x - y)),
-                            F.lit(0), lambda total, x: total + x)
-        fits &= needed_overlap((size + other - apart) / 2, size, other, percent)
-    return fits
+
+
+def within_suffixes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter: the pairs whose sets (item, size, parts) can reach the bound by their ``parts``, which
+    count a set's elements by range of values. The counts' distance is a lower bound for the sets'
+    difference."""
+    apart = F.aggregate(F.zip_with("parts", "other_parts", lambda x, y: F.abs(x.cast("int") - y)),
+                        F.lit(0), lambda total, x: total + x)
+    overlap = (F.col("size") + F.col("other_size") - apart) / 2
+    return (pairs.join(sets, "item").join(sets.toDF("other", "other_size", "other_parts"), "other")
+            .where(needed_overlap(overlap, F.col("size"), F.col("other_size"), percent)).select("item", "other"))
 
 
 def meeting_rows(prefixes: DataFrame) -> DataFrame:
-    """Rows (element, position, item, ...) of the prefix elements that at least two items have.
+    """Rows (element, position, item, size) of the prefix elements that at least two items have.
 
-    ``prefixes`` has columns item, size, prefix (array) and more; copies of an item count once.
+    ``prefixes`` has columns item, size and prefix (array); copies of an item count once. Only these four
+    numbers are shuffled.
     """
-    rows = prefixes.select("*", F.posexplode("prefix").alias("position", "element")).drop("prefix")
-    shared = settle(rows.groupBy("element").agg(F.min("item").alias("low"), F.max("item").alias("high"))
-                    .where("low < high").select("element"), "shared")
-    return settle(rows.join(small_side(shared), "element", "left_semi").dropDuplicates(["element", "item"]), "meeting")
+    rows = prefixes.select("item", "size", F.posexplode("prefix").alias("position", "element"))
+    shared = (rows.groupBy("element").agg(F.min("item").alias("low"), F.max("item").alias("high"))
+              .where("low < high").select("element"))
+    return settle(rows.join(shared, "element", "left_semi").dropDuplicates(["element", "item"]), "meeting")
 
 
-def pairs_with_first(rows: DataFrame, first_by: list[str], percent: int, suffixes: bool = False) -> DataFrame:
+def pairs_with_first(rows: DataFrame, first_by: list[str], percent: int) -> DataFrame:
     """Compare every row with the first row of its element: distinct (item, other)."""
     columns = [c for c in rows.columns if c != "element"]
     first = (rows.groupBy("element").agg(F.min(F.struct(*first_by, *[c for c in columns if c not in first_by]))
                                          .alias("first")).select("element", "first.*"))
     return (rows.alias("a").join(first.alias("b"), "element")
-            .where((F.col("a.item") != F.col("b.item")) & room(percent, suffixes))
+            .where((F.col("a.item") != F.col("b.item")) & room(percent))
             .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())
 
 
@@ -63,4 +69,4 @@ def matching(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (pairs.join(sets.select("item", "elements"), "item").join(other, "other")
             .where(needed_overlap(F.size(F.array_intersect("elements", "other_elements")),
                                   size, other_size, percent))
-            .select("item", "other"))
+            .select("item", "other").distinct())
