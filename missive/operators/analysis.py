@@ -47,7 +47,8 @@ COMPLAINT_CUES = [r"complain", r"unacceptable", r"disappoint", r"unhappy", r"dis
                   r"annoy", r"terribl", r"\bawful", r"\bpoor(?:ly)?\b", r"\brude", r"impolite", r"unfriendly",
                   r"refund", r"compensat", r"defective", r"faulty", r"broken?\b", r"damaged", r"\bwrong\b",
                   r"stopped working", r"(?:not|n't|never) (?:work|arriv|receiv|repl|answer|respon|deliver|resolv|fix)",
-                  r"no (?:repl|answer|respon|one|explanation)", r"nobody", r"refused", r"overcharged", r"\bfailed",
+                  r"no (?:repl|answer|respon|one|explanation)", r"nobody", r"refused", r"overcharged", r"\bfailed", r"\bcracks?\b|\bcracked",
+                  r"(?:billed|charged) (?:me |us )?(?:double|twice)",
                   r"still (?:no|waiting|have not|haven't)", r"too (?:late|long|slow)", r"waited", r"on hold",
                   r"\blate\b", r"\blost (?:my|our|the)\b", r"\bfails?\b", r"\b(?:froze|crash)", r"charged (?:me |us )?twice",
                   r"without (?:any )?(?:explanation|warning|notice)", r"only (?:received )?automatic", r"far below",
@@ -56,6 +57,11 @@ COMPLAINT_CUES = [r"complain", r"unacceptable", r"disappoint", r"unhappy", r"dis
                   r"defectuos", r"decepcionad", r"plainte", r"r[ée]clamation", r"d[ée]fectueu", r"d[ée][çc]u",
                   r"ne r[ée]pond jamais"]
 
+# Phrases that name a trouble only to say that there was none, or to give thanks for its solution.
+NO_COMPLAINT = (r"(?i)\b(?:never|not|nothing|no|without|nicht|nunca)\b(?:\s+\w+){0,2}\s+(?:disappoint|unhappy|dissatisf|frustrat|annoy"
+                r"|wrong|broken|damaged|defective|faulty|late|complain)\w*"
+                r"|\bthank(?:s| you)\b[^.!?\n]*")
+
 ADDRESS_LINE = (r"^\d+[A-Za-z]?\s+[^\d,]+\b(?:Street|St|Road|Rd|Avenue|Ave|Drive|Dr|Court|Lane|"
                 r"Row|Park|Plaza|Terrace|Way|Boulevard|Place|Square|Close|Crescent|Gardens|Hill|"
                 r"Walk|Quay|Mews)\.?$")
@@ -86,7 +92,8 @@ def with_scores(df: DataFrame) -> DataFrame:
     """``_scores``: cue hits per category over the body; ``_complaint``: the verdict."""
     df = df.withColumn("_scores", category_scores(F.col("_body")))
     best = F.array_max(F.col("_scores"))
-    return (df.withColumn("_complaint", _cue_count(F.col("_body"), COMPLAINT_CUES) >= 1)
+    troubles = F.regexp_replace("_body", NO_COMPLAINT, " ")
+    return (df.withColumn("_complaint", _cue_count(troubles, COMPLAINT_CUES) >= 1)
               .withColumn("_category", F.when(best["score"] > 0, best["label"])))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from missive.operators import analysis as ops
+from missive.operators.learned import categorize_letters
 from missive.plans.common import table
 from missive.sources.tables import spread
 
@@ -18,7 +19,8 @@ def classify_complaint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def categorize_complaint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.categorize_complaint(_letters(spark, tables_dir))
+    """Category of every letter, learned from the stored answers."""
+    return categorize_letters(_letters(spark, tables_dir), table(spark, tables_dir, "model_answers"))
 
 
 def extract_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
