@@ -215,13 +215,12 @@ def unwrap(status, body):
     return None, f"http_{status}"
 
 
-# Machine-shaped personal data, in Python's regular expression dialect.
+# Machine-shaped personal data, in Python's regular expression dialect; letters of any script count.
 PII = re.compile(
     r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
-    r"|(?<![A-Za-z0-9])(?:\d{16}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?![A-Za-z0-9])"
-    r"|(?<![A-Za-z0-9])\d{3}-\d{2}-\d{4}(?![A-Za-z0-9])"
-    r"|(?<![A-Za-z0-9])(?:\+1 )?(?:\(\d{3}\) |\d{3}[-.])?\d{3}[-.]\d{4}(?![A-Za-z0-9])",
-    re.ASCII)
+    r"|(?<![^\W_])(?:[0-9]{16}|[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4})(?![^\W_])"
+    r"|(?<![^\W_])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![^\W_])"
+    r"|(?<![^\W_])(?:\+1 )?(?:\([0-9]{3}\) |[0-9]{3}[-.])?[0-9]{3}[-.][0-9]{4}(?![^\W_])")
 
 
 def pii_kind(v):
