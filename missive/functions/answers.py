@@ -19,6 +19,12 @@ CLEANED_TASKS = ["classification", "sender", "category", "subject"]
 
 FLATTEN_DEPTH = 3
 
+# A number of a JSON text, after whatever lies between it and the number before it; strings are
+# passed over whole.
+JSON_NUMBER = r'\G((?:[^"\d-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+# First character of strings that stand for numbers (from a private range, so no letter has it).
+NUMBER_MARK = "\uf8f0"
+
 
 def strip_code_fences(response: Column) -> Column:
     """Delete every '```json', then every '```'; case-sensitive, nothing trimmed."""
@@ -49,16 +55,18 @@ def parse_answer(response: Column) -> Column:
     return F.when(is_single_json(text), F.try_parse_json(text))
 
 
-def with_parsed(df, response: str, out: str):
+def with_parsed(df, response: str, out: str, written_numbers: bool = False):
     """Add ``out``: the parsed answer of column ``response``.
 
     The cleaned text is its own projection first, so it is computed once although the
-    strict parse reads it several times.
+    strict parse reads it several times. Parsed numbers lose their spelling (``1.50``, ``1e5``);
+    with ``written_numbers`` they are kept as marked strings, which ``flatten_leaves`` reads.
     """
     text_col = f"{out}_text"
     df = df.withColumn(text_col, trim_space(strip_code_fences(F.col(response))))
     text = F.col(text_col)
-    return df.withColumn(out, F.when(is_single_json(text), F.try_parse_json(text))).drop(text_col)
+    kept = F.regexp_replace(text, JSON_NUMBER, f'$1"{NUMBER_MARK}$2"') if written_numbers else text
+    return df.withColumn(out, F.when(is_single_json(text), F.try_parse_json(kept))).drop(text_col)
 
 
 def variant_kind(v: Column) -> Column:
@@ -91,8 +99,10 @@ def _is_object(v: Column) -> Column:
 def _leaf(path: Column, member: Column) -> Column:
     kind = value_type(member["value"])
     text = F.when(kind.isin("string", "number", "boolean"), member["value"].cast("string"))
+    written = F.coalesce(text.startswith(NUMBER_MARK), F.lit(False))
     return F.struct(path.alias("path"), member["key"].alias("key"),
-                    kind.alias("value_type"), text.alias("value"))
+                    F.when(written, "number").otherwise(kind).alias("value_type"),
+                    F.when(written, F.substring(text, 2, 1 << 30)).otherwise(text).alias("value"))
 
 
 def flatten_leaves(v: Column) -> Column:

@@ -66,7 +66,7 @@ def answer_shape_profile(answers: DataFrame) -> DataFrame:
 
 def flatten_response(answers: DataFrame) -> DataFrame:
     """Key-value rows for every leaf of every current answer that is a JSON object."""
-    current = with_parsed(latest_response(answers), "response", "_v")
+    current = with_parsed(latest_response(answers), "response", "_v", written_numbers=True)
     return (current
             .select("document_id", "task", F.inline(flatten_leaves(F.col("_v"))))
             .select("document_id", "task", "path", "key", "value_type", "value"))

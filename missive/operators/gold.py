@@ -63,7 +63,7 @@ def label_of(leaves: Column, token: str) -> Column:
 def with_resolved(df, responses: dict[str, str]):
     """Add the parsed answer (``<name>_v``) and its leaves (``<name>_l``) per response column."""
     for name, column in responses.items():
-        df = with_parsed(df, column, f"{name}_v")
+        df = with_parsed(df, column, f"{name}_v", written_numbers=True)
         df = df.withColumn(f"{name}_l", flatten_leaves(F.col(f"{name}_v")))
     return df
 
