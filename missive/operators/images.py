@@ -1,13 +1,16 @@
 """Image operators: decoding checks of landed images and blurring of the sender's data.
 
-Pixels only enter Python inside Arrow-batched tasks. Blurring is grouped by document after
-the rectangles are joined to their image, so each Python call holds exactly one image.
+Pixels only enter Python inside Arrow-batched tasks. Blurring follows the join of each image with
+its short list of rectangles in the same task; images are neither grouped nor sorted for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,22 +59,23 @@ def rectangles_of(ocr: DataFrame, words: DataFrame) -> DataFrame:
                  .alias("rects")))
 
 
-def _blur_group(frame: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for row in frame.itertuples(index=False):
-        h, w, c = int(row.height), int(row.width), int(row.n_channels)
-        data = bytes(row.data)
-        rects = []
-        for r in (row.rects if row.rects is not None else []):
-            x0, y0 = max(int(r["x0"]), 0), max(int(r["y0"]), 0)
-            x1, y1 = min(int(r["x1"]), w), min(int(r["y1"]), h)
-            if x1 > x0 and y1 > y0:
-                rects.append((x0, y0, x1, y1))
-        if rects and c > 0 and len(data) == h * w * c:
-            pixels = np.frombuffer(data, dtype=np.uint8).reshape(h, w, c)
-            data = gaussian_blur_regions(pixels, rects).tobytes()
-        out.append((row.document_id, h, w, data))
-    return pd.DataFrame(out, columns=["document_id", "height", "width", "data"])
+def _blur_image(h: int, w: int, c: int, data: bytes, rects: list[dict]) -> bytes:
+    clamped = [(max(r["x0"], 0), max(r["y0"], 0), min(r["x1"], w), min(r["y1"], h)) for r in rects]
+    inside = [(x0, y0, x1, y1) for x0, y0, x1, y1 in clamped if x1 > x0 and y1 > y0]
+    if not inside or c <= 0 or len(data) != h * w * c:
+        return data
+    return gaussian_blur_regions(np.frombuffer(data, dtype=np.uint8).reshape(h, w, c), inside).tobytes()
+
+
+def _blur_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One image at a time, so that a task holds a single blurred image beside its input batch."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            data = _blur_image(row["height"], row["width"], row["n_channels"], row["data"], row["rects"] or [])
+            yield pa.RecordBatch.from_pydict(
+                {"document_id": [row["document_id"]], "height": pa.array([row["height"]], pa.int32()),
+                 "width": pa.array([row["width"]], pa.int32()), "data": pa.array([data], pa.binary())})
 
 
 def blur_sender_regions(page_images: DataFrame, ocr: DataFrame, replies: DataFrame) -> DataFrame:
@@ -88,4 +92,4 @@ def blur_words(page_images: DataFrame, ocr: DataFrame, words: DataFrame) -> Data
         "document_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"),
         F.col("image.nChannels").alias("n_channels"), F.col("image.data").alias("data"))
     joined = images.join(rectangles_of(ocr, words), "document_id", "left")
-    return joined.groupBy("document_id").applyInPandas(_blur_group, BLUR_SCHEMA)
+    return joined.mapInArrow(_blur_batches, BLUR_SCHEMA)
