@@ -8,7 +8,7 @@ import pytest
 
 from missive.plans.sql import statements
 
-JOB_MODULES = ["answers", "files", "completions", "ocr", "gold", "reports", "pii"]
+JOB_MODULES = ["answers", "files", "completions", "ocr", "gold", "reports", "pii", "retention"]
 TABLES = ["inbox_files", "doc_registry", "letter_texts", "model_answers", "api_replies",
           "ocr_results", "page_images", "task_prompts", "documents", "customer"]
 
