@@ -26,6 +26,12 @@ from missive.llm.common import map_rows
 
 SPACE = regex.compile(r"\p{White_Space}+")
 CACHED_WORDS = 400_000
+CACHED_LENGTH = 64
+#: Capitals that Unicode added lately, which ``str.lower`` leaves as they are, and their small letters.
+NEW_LETTERS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
+               0xA7DA: 0xA7DB, 0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
+               **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+NEW_CAPITAL = regex.compile("[" + "".join(map(chr, NEW_LETTERS)) + "]")
 CACHED_PAIRS = 1_000_000
 
 
@@ -145,11 +151,14 @@ class WordTokenizer:
             if len(self.words) >= CACHED_WORDS:
                 self.words.clear()
             known = tuple(chain.from_iterable(map(self.encode_piece, self.pieces.findall(word))))
-            self.words[word] = known
+            if len(word) <= CACHED_LENGTH:
+                self.words[word] = known
         return known
 
     def encode_plain(self, text: str) -> list[int]:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if not text.isascii():
+            text = NEW_CAPITAL.sub(lambda found: chr(NEW_LETTERS[ord(found[0])]), text)
         return list(chain.from_iterable(map(self.encode_word, SPACE.split(text))))
 
     def encode(self, text: str) -> list[int]:

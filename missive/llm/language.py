@@ -8,13 +8,11 @@ probabilities are averaged over the text's letters, so long and mixed texts need
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missive.llm.common import in_training_part, map_rows
+from missive.llm.common import hashed_sample, in_training_part, map_rows
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -23,7 +21,6 @@ EMBEDDING = 8
 UNKNOWN = "und"
 SAMPLE_WINDOWS = 16_000
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Lower-case ASCII letters and the bytes of other characters stay; the rest becomes a space.
 PLAIN = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -129,7 +126,7 @@ def cut(data: bytes) -> np.ndarray:
 
 def training_windows(documents: DataFrame, limit: int = SAMPLE_WINDOWS) -> tuple[np.ndarray, list[str]]:
     """Up to ``limit`` windows of labelled texts, at most three from each text, at places and
-    from texts picked by hash. This bounded sample is all that reaches the Spark driver."""
+    from texts picked by hash. Little more than this bounded sample reaches the Spark driver."""
     start = lambda k: F.pmod(F.xxhash64("doc_id", F.lit(k)), F.greatest(F.length("text") - WINDOW, F.lit(1)))
     pieces = (documents.where(in_training_part(F.col("doc_id")) & F.col("lang").isNotNull()
                               & F.col("text").rlike(r"\p{L}"))
@@ -137,7 +134,7 @@ def training_windows(documents: DataFrame, limit: int = SAMPLE_WINDOWS) -> tuple
                   F.struct(F.substr("text", start(k).cast("int") + 1, F.lit(WINDOW)).alias("piece"),
                            F.xxhash64("doc_id", "text", F.lit(-k)).alias("place")) for k in (1, 2, 3)])).alias("w"))
               .select("lang", "w.piece", "w.place"))
-    rows = pieces.orderBy("place", "lang", "piece").limit(limit).toPandas()
+    rows = hashed_sample(pieces, "place", limit).toPandas().sort_values(["place", "lang", "piece"])
     if rows.empty:
         return np.empty((0, WINDOW), np.uint8), []
     return np.concatenate([cut(plain_bytes(piece)[:WINDOW]) for piece in rows["piece"]]), list(rows["lang"])
@@ -163,7 +160,7 @@ def predict_language(documents: DataFrame) -> DataFrame:
         def work(rows: dict) -> dict:
             found = [(UNKNOWN, 0.0)] * len(rows["text"])
             readable = [row for row, text in enumerate(rows["text"])
-                        if names and text and LETTER.search(text)]
+                        if names and any(map(str.isalpha, text or ""))]
             if readable:
                 texts = [cut(plain_bytes(rows["text"][row])) for row in readable]
                 windows = np.concatenate(texts)

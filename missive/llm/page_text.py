@@ -1,15 +1,21 @@
 """Main text of web pages, without what the pages of a host repeat.
 
-Where a page marks its article, that is the main text. Elsewhere it is all text that does not lie
-below an element named as a menu, notice, advert and the like, except for the host's template: the
-blocks of text that most of its pages have. An element that holds the main text itself may have any
-name. Lists of links are text like any other.
+The template of a host is deduced from its pages: blocks of text with the same occurrence vector, that is
+on exactly the same pages, form an equivalence class. Classes on most pages of the host make up its template.
+On a page, a class is valid if its blocks stand in their usual order and it does not cross a larger one, so that
+classes are nested; what valid classes leave open are the slots, whose text is extracted.
+
+Text below elements named as menus, notices, adverts and the like never counts, and where a page marks its
+article, only that does. An element that holds the main text itself may have any name. Within a marked article,
+only elements with a name of their own can belong to the template: plain paragraphs that many articles share,
+such as a licence, are part of them. Lists of links are text like any other.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -23,12 +29,14 @@ from missive.llm.common import map_rows, settle
 SALTS = 32
 LEAST_PAGES = 5
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
-ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"'=]++|=\s*+(?:\"[^\"]*\"|'[^']*')|[\"'=])*+)(>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
 #: Names that tell what a page has or lacks around the text, as in "with-sidebar".
 LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)[-_]\S+")
 #: Elements whose content is never text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select", "button", "object", "math"}
+#: Those that end where they begin if written like <svg/>, and those that a page may leave open.
+EMPTY, OPEN = {"svg", "math"}, {"svg", "math", "noscript", "template", "select", "button", "object"}
 #: Elements around the main text.
 BESIDE = {"nav", "footer", "aside", "dialog", "menu", "head"}
 #: Elements within a line of text.
@@ -41,19 +49,30 @@ BOILERPLATE = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "reply", "respond", "share", "sharing",
-    "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+    "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "commentlist",
+    "commentform", "responses", "replies"}
+#: Those of them that also end names of other things, as in "market-share", and what may stand before them.
+LAST_WORDS, OWNERS = {"share", "responses", "replies", "reply", "related"}, {"article", "entry", "page", "post", "reader", "site", "user"}
+
+
+def names_boilerplate(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role names something other than the article, which may have a header."""
+    words = [word for word in re.split(r"[^a-z]+", name) if word and not (in_article and word == "header")]
+    return any(word in BOILERPLATE and (word not in LAST_WORDS or {*words[:i]} <= OWNERS | BOILERPLATE)
+               for i, word in enumerate(words))
 
 
 class Element:
     """``apart``: hidden, or below an element that never holds the main text. ``mark``: the nearest
-    element, this one or one above, whose name says that it stands beside the text."""
+    element, this one or one above, whose name says that it stands beside the text. ``part``: in an
+    element with a name of its own within the article."""
 
-    __slots__ = ("name", "above", "main", "apart", "mark")
+    __slots__ = ("name", "above", "main", "apart", "mark", "part")
 
     def __init__(self, name: str, attributes: str, above: "Element | None"):
         given = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)} if attributes else {}
         names = " ".join(given.get(key, "") for key in ("class", "id", "role")).lower()
-        words = set(re.split(r"[^a-z]+", LAYOUT.sub("", names))) - {""}
+        names = LAYOUT.sub("", names).split()
         self.name, self.above = name, above
         self.main = name in ("article", "main") or bool(above and above.main)
         whole = name in ("html", "body")
@@ -62,7 +81,8 @@ class Element:
         self.apart = bool(above and above.apart) or name in BESIDE or (name == "header" and not self.main) or (
             hidden and not whole)
         # An article has a header of its own, with its title.
-        named = name == "form" or bool(words & BOILERPLATE - ({"header"} if self.main else set()))
+        named = name == "form" or any(names_boilerplate(given_name, self.main) for given_name in names)
+        self.part = bool(above and above.main and (above.part or (names and name not in INLINE)))
         self.mark = self if named and not whole and name != "main" else above.mark if above else None
 
 
@@ -90,8 +110,9 @@ def read_page(page: str) -> Iterator[tuple[Element, str | None]]:
                     yield closed, None
             continue
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if not (name in EMPTY and tag[3].endswith("/")):
+                end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
+                at = end.end() if end else at if name in OPEN else len(page)
             continue
         if name not in INLINE and name not in VOID:
             while stack and (stack[-1].name in INLINE or stack[-1].name == "p" or name == stack[-1].name == "li"):
@@ -133,9 +154,12 @@ def wrappers(pieces: list[tuple[Element, str | None]]) -> set[Element | None]:
     return found
 
 
-def text_blocks(page: str) -> tuple[list[str], bool]:
-    """The blocks of text in page order, with white space made single spaces, and whether they are
-    a marked article. Elements within a line do not end a block."""
+def text_blocks(page: str) -> tuple[list[str], list[int | None], bool]:
+    """The blocks of text in page order, with white space made single spaces; a token for each that can
+    belong to a template; and whether they are a marked article. Elements within a line do not end a block.
+
+    Tokens are hashes of a block's text and of how many times it came before on the page.
+    """
     marked, other = [[]], [[]]
     pieces = list(read_page(page))
     around = wrappers(pieces)
@@ -144,46 +168,82 @@ def text_blocks(page: str) -> tuple[list[str], bool]:
             marked.append([])
             other.append([])
         elif not element.apart and element.mark in around:
-            (marked if element.main else other)[-1].append(html.unescape(text))
-    article, rest = ([text for block in blocks if (text := " ".join("".join(block).split()))]
-                     for blocks in (marked, other))
-    return article or rest, bool(article)
+            (marked if element.main else other)[-1].append((html.unescape(text), element.part))
+    article, rest = ([(text, any(part for _, part in block)) for block in blocks
+                      if (text := " ".join("".join(piece for piece, _ in block).split()))] for blocks in (marked, other))
+    earlier: Counter[str] = Counter()
+    tokens = []
+    for text, part in article or rest:
+        tokens.append(token_hash(text, earlier[text]) if part or not article else None)
+        earlier[text] += 1
+    return [text for text, _ in article or rest], tokens, bool(article)
 
 
-def block_hash(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+def token_hash(text: str, earlier: int) -> int:
+    return int.from_bytes(blake2b(f"{earlier} {text}".encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
 
 
 def find_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): hashes of the blocks that more than half of a host's pages have.
+    """(host, template): the equivalence classes on more than half of a host's pages, the most frequent
+    first. A class is an array of tokens in their usual order.
 
-    Pages that mark their article are not counted, as they need no template.
+    An occurrence vector is kept as two sums of hashes of the pages that it names. Pages count as
+    tokens too (null), as the vector of a block on all pages is that of the pages themselves.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[tuple[str, int | None]] = Counter()
-            for host, page in zip(*batch.to_pydict().values()):
-                blocks, is_article = text_blocks(page)
-                if not is_article:
-                    found.update((host, block) for block in {None, *map(block_hash, blocks)})
+            found: dict[tuple[str, int | None], list[int]] = {}
+            for host, page, first, second in zip(*batch.to_pydict().values()):
+                _, tokens, _ = text_blocks(page)
+                for place, token in [(-1, None), *((i, token) for i, token in enumerate(tokens) if token is not None)]:
+                    sums = found.setdefault((host, token), [0, 0, 0, 0])
+                    sums[:] = sums[0] + 1, sums[1] + first, sums[2] + second, sums[3] + place
             yield pa.RecordBatch.from_arrays(
-                [pa.array([host for host, _ in found], pa.string()), pa.array([block for _, block in found], pa.int64()),
-                 pa.array(found.values(), pa.int64())], names=["host", "block", "pages"])
-
-    counts = settle(pages.select("host", "html").mapInArrow(count, "host string, block long, pages long")
-                    .groupBy("host", "block").agg(F.sum("pages").alias("pages"))
-                    .where(2 * F.col("pages") > LEAST_PAGES), "blocks")
-    hosts = (counts.where(F.col("block").isNull() & (F.col("pages") >= LEAST_PAGES))
+                [pa.array([host for host, _ in found], pa.string()), pa.array([token for _, token in found], pa.int64()),
+                 *(pa.array([sums[i] for sums in found.values()], pa.int64()) for i in range(4))],
+                names=["host", "token", "pages", "first", "second", "places"])
+
+    in_vector = [F.xxhash64("page_id", F.lit(n)).bitwiseAND(F.lit((1 << 31) - 1)).alias(f"vector_{n}") for n in (1, 2)]
+    sums = [F.sum(name).alias(name) for name in ("pages", "first", "second", "places")]
+    counts = settle(pages.select("host", "html", *in_vector)
+                    .mapInArrow(count, "host string, token long, pages long, first long, second long, places long")
+                    .groupBy("host", "token").agg(*sums).where(2 * F.col("pages") > LEAST_PAGES), "tokens")
+    hosts = (counts.where(F.col("token").isNull() & (F.col("pages") >= LEAST_PAGES))
              .select("host", F.col("pages").alias("host_pages")))
-    return (counts.where("block is not null").join(hosts, "host").where(2 * F.col("pages") > F.col("host_pages"))
-            .groupBy("host").agg(F.collect_list("block").alias("template")))
-
-
-def main_text(page: str, template: set[int]) -> str:
-    """The page's blocks without those of the template. A page that has no others keeps them."""
-    blocks, is_article = text_blocks(page)
-    own = blocks if is_article or not template else [text for text in blocks if block_hash(text) not in template]
-    return " ".join(own or blocks)
+    classes = (counts.where("token is not null").join(hosts, "host").where(2 * F.col("pages") > F.col("host_pages"))
+               .groupBy("host", "pages", "first", "second")
+               .agg(F.sort_array(F.collect_list(F.struct("places", "token")))["token"].alias("tokens")))
+    return (classes.groupBy("host")
+            .agg(F.sort_array(F.collect_list(F.struct("pages", F.size("tokens"), "tokens")), asc=False)["tokens"]
+                 .alias("template")))
+
+
+def in_one_slot(places: list[int], around: list[int]) -> bool:
+    """Whether no place of ``around`` stands between the others."""
+    return bisect(around, places[0]) == bisect(around, places[-1])
+
+
+def template_places(tokens: list[int | None], template: list[list[int]]) -> set[int]:
+    """The places of the blocks that belong to valid classes."""
+    place_of = {token: place for place, token in enumerate(tokens) if token is not None}
+    valid: list[list[int]] = []
+    for members in template:
+        places = [place_of[token] for token in members if token in place_of]
+        if (len(places) == len(members) and places == sorted(places)
+                and all(in_one_slot(places, other) or in_one_slot(other, places) for other in valid)):
+            valid.append(places)
+    return {place for places in valid for place in places}
+
+
+def main_text(page: str, template: list[list[int]]) -> str:
+    """The text in the slots of the template. Pages that have no text there are all template, so it is
+    theirs; so is what makes up most of a marked article, as near copies of it may fill a host."""
+    blocks, tokens, is_article = text_blocks(page)
+    cut = template_places(tokens, template)
+    own = [text for place, text in enumerate(blocks) if place not in cut]
+    if not own or (is_article and 2 * sum(map(len, own)) < sum(map(len, blocks))):
+        own = blocks
+    return " ".join(own)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -201,7 +261,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def make():
         def work(rows: dict) -> dict:
-            texts = [main_text(page or "", set(template or ())) for page, template in zip(rows["html"], rows["template"])]
+            texts = [main_text(page or "", template or []) for page, template in zip(rows["html"], rows["template"])]
             return {"page_id": rows["page_id"], "url": rows["url"], "text": texts, "n_chars": list(map(len, texts))}
 
         return work

@@ -256,15 +256,16 @@ def scanner_of(rules: tuple[Rule, ...]) -> Scanner:
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(doc_id, secrets array<struct<kind, start, end>>) for every document; null texts have
-    none. At most eight rules are scanned together."""
-    if len(rules) > 8:
-        raise ValueError("at most eight rules")
-
+    none. Each pass over a text looks for up to eight rules."""
     def make():
-        scanner = scanner_of(rules)
-        return lambda rows: {"doc_id": rows["doc_id"], "secrets": [
-            [{"kind": rules[number].kind, "start": start, "end": end}
-             for start, number, end in scanner.spans(text or "")] for text in rows["text"]]}
+        scanners = {i: scanner_of(rules[i:i + 8]) for i in range(0, len(rules), 8)}
+
+        def secrets(text: str) -> list[dict]:
+            spans = sorted((start, first + number, end) for first, scanner in scanners.items()
+                           for start, number, end in scanner.spans(text))
+            return [{"kind": rules[number].kind, "start": start, "end": end} for start, number, end in spans]
+
+        return lambda batch: {"doc_id": batch["doc_id"], "secrets": [secrets(text or "") for text in batch["text"]]}
 
     return map_rows(documents.select("doc_id", "text"), make,
                     "doc_id long, secrets array<struct<kind: string, start: long, end: long>>")

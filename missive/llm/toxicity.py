@@ -23,11 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missive.llm.common import in_training_part, map_rows, settle
+from missive.llm.common import hashed_sample, in_training_part, map_rows, settle
 
 LABELLED_ROWS = 20_000
 CLASSIFIER_ROWS = 40_000
-MOST_TERMS = 5_000
 LEAST_EVIDENCE = 11.0
 BEGINNINGS = range(3, 7)
 WORD_LEXICONS = 4
@@ -53,9 +52,9 @@ def voter_of(term: str) -> int:
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(toxic, text) of a bounded sample of labelled training documents, one for each group of
     near copies, which would otherwise make their own words look telling."""
-    sample = (labels.where(F.col("toxic").isNotNull() & in_training_part(F.col("doc_id")))
-              .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELLED_ROWS))
+    sample = hashed_sample(labels.where(F.col("toxic").isNotNull() & in_training_part(F.col("doc_id")))
+                           .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")),
+                           "doc_id", LABELLED_ROWS)
     texts = (documents.where(F.col("text").isNotNull()).select("doc_id", "text")
              .join(F.broadcast(sample), "doc_id"))
     return (map_rows(texts, lambda: lambda rows: rows | {"copies": list(map(rarest_pair, rows["text"]))},
@@ -72,7 +71,8 @@ def rarest_pair(text: str) -> int:
 
 
 def find_terms(sample: DataFrame) -> list[str]:
-    """Terms whose documents are toxic more often than chance allows, strongest first."""
+    """Terms whose documents are toxic more often than chance allows, strongest first. Only terms of the
+    bounded sample with enough evidence reach the Spark driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic: Counter = Counter()
         every: Counter = Counter()
@@ -100,7 +100,7 @@ def find_terms(sample: DataFrame) -> list[str]:
     return [row.term for row in
             counts.where((F.col("toxic") > 0) & (share > (1 + usual) / 2)).withColumn("evidence", evidence)
             .where(F.col("evidence") >= LEAST_EVIDENCE)
-            .orderBy(F.desc("evidence"), "term").limit(MOST_TERMS).select("term").collect()]
+            .orderBy(F.desc("evidence"), "term").select("term").collect()]
 
 
 def mark_terms(documents: DataFrame, terms: list[str]) -> DataFrame:
@@ -184,7 +184,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text: doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 on).
 
     Labels of documents outside the training part are never read. Null and empty texts get the
-    score of a text without any term; so do all texts when no label can be learned from.
+    score of a text without any term; so do all texts when no label can be learned from. Rows that share
+    a doc_id are scored each by its own text; where its labels differ, it counts as toxic.
     """
     terms = find_terms(settle(labelled_texts(documents, labels)))
     marked = settle(mark_terms(documents, terms))
@@ -194,8 +195,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     if terms and len(patterns):
         chances = label_model(patterns["votes"].to_numpy(), patterns["count"].to_numpy(float))
         chance_of = dict(zip(patterns["votes"], chances))
-        sample = (learned.select("doc_id", "terms", "votes").orderBy(F.xxhash64("doc_id"), "doc_id", "votes")
-                  .limit(CLASSIFIER_ROWS).toPandas())
+        sample = (hashed_sample(learned.select("doc_id", "terms", "votes"), "doc_id", CLASSIFIER_ROWS)
+                  .toPandas().sort_values(["doc_id", "votes"]))
         weights, bias = fit_classifier([list(t) for t in sample["terms"]],
                                        sample["votes"].map(chance_of).to_numpy(float), len(terms))
     weight_of = F.lit(weights.tolist()).cast("array<double>")

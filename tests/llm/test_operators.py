@@ -60,7 +60,8 @@ def test_tokens_equal_the_library(documents, rows):
 
 def test_special_tokens_and_odd_letters():
     library, own = Tokenizer.from_file(vocabulary_path()), bpe.WordTokenizer(vocabulary_path())
-    for text in ("a<|endoftext|>b", "ΟΔΟΣ it's THEY'LL 12½", "x" * 3000, "ab" * 999, "日本 👩‍👩‍👧\x85z\x1cq"):
+    for text in ("a<|endoftext|>b", "ΟΔΟΣ it's THEY'LL 12½", "x" * 3000, "ab" * 999, "日本 👩‍👩‍👧\x85z\x1cq",
+                 " ".join(map(chr, bpe.NEW_LETTERS))):
         assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
 
 
@@ -186,7 +187,7 @@ def test_sign_codes_hold_every_entry(spark):
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcde", "bb": "vwxyz"}
     rows = [(i, " ".join(words(30, i, alphabets[name])), name) for i in range(300) for name in [("aa", "bb")[i % 2]]]
-    rows += [(1000, None, "aa"), (1001, "12 !", None), (1002, "", None)]
+    rows += [(1000, None, "aa"), (1001, "12 ½ Ⅷ !", None), (1002, "", None)]
     found = {r.doc_id: r for r in language.predict_language(
         spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     held_out = [r for r in rows[:300] if found[r[0]].held_out]
@@ -234,9 +235,13 @@ def test_page_text(spark):
     '<p>Top</p><div class="sidebar-left"><article>Long text</article></div>',
     '<div class="overflow-hidden" style="overflow:hidden" data-id="ad">Long text</div>',
     '<div>Long text</div><div class="comments"><article>first!</article></div><aside><article>More</article></aside>',
-    '<article><div class="entry-header"><h1>Long</h1></div>text<p hidden>no</p><p style="display: none">no</p></article>'])
+    '<article><div class="entry-header"><h1>Long</h1></div>text<p hidden>no</p><p style="display: none">no</p></article>',
+    '<article>Long<svg width="1"/> text</article>', '<article>Long<svg> text</article>',
+    "<article><p data-x=it's>Long<a title = 'x > y'> text</a></article>",
+    '<article><p class="market-share">Long text</p><div class="post-share">Share</div></article>',
+    '<article>Long text<ol class="commentlist"><li>first!</ol><div id="user-responses">second!</div></article>'])
 def test_names_do_not_hide_the_main_text(page):
-    text = page_text.main_text(page, set())
+    text = page_text.main_text(page, [])
     assert text.removeprefix("Top ") == "Long text"
 
 
@@ -250,6 +255,33 @@ def test_template_of_a_host(spark):
     assert found == {i: f"Story {i} and {i} and" if i < 8 else "One text" for i in range(16)}
 
 
+def test_template_within_articles(spark):
+    """Named parts that articles share go; shared paragraphs and near copies of an article stay."""
+    page = '<article><p>Story {n} with a text of its own</p><p>Licence</p><div class="x1">Get our letter</div></article>'
+    copy = '<article><div class="body"><p>One long text</p><p>in two parts</p><p>{n}</p></div></article>'
+    rows = [(i, f"http://a.example/{i}", page.format(n=i)) for i in range(8)]
+    rows += [(i, f"http://b.example/{i}", copy.format(n=i)) for i in range(8, 16)]
+    found = {r.page_id: r.text for r in page_text.extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i} with a text of its own Licence" if i < 8 else f"One long text in two parts {i}"
+                     for i in range(16)}
+
+
+def test_classes_are_ordered_and_nested():
+    assert page_text.template_places([1, 5, 2, 6, None, 3], [[1, 2, 3], [5], [6]]) == {0, 1, 2, 3, 5}
+    assert page_text.template_places([1, 5, 2, 6], [[1, 2], [5, 6]]) == {0, 2}
+    assert page_text.template_places([5, 1, 2, 6], [[1, 2], [5, 6]]) == {0, 1, 2, 3}
+    assert page_text.template_places([2, 1, 7], [[1, 2], [7, 8]]) == set()
+
+
+def test_more_rules_than_one_pass_takes(spark, documents):
+    """Nine made-up rules find what each finds alone."""
+    rules = secret_scan.RULES + secret_scan.RULES[:9 - len(secret_scan.RULES) % 9]
+    found = {r.doc_id: r.secrets for r in secret_scan.find_secrets(documents, rules).collect()}
+    once = {r.doc_id: r.secrets for r in secret_scan.find_secrets(documents).collect()}
+    assert len(rules) > 8 and all({tuple(s) for s in found[i]} == {tuple(s) for s in once[i]} for i in once)
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
