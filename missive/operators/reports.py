@@ -129,3 +129,46 @@ def document_turnaround(registry: DataFrame, answers: DataFrame) -> DataFrame:
                     micros.alias("_micros"))
             .select("document_id", "registered_at", "last_answer_at",
                     F.expr("_micros div 1000000").cast("bigint").alias("seconds")))
+
+
+def complaint_cases(documents: DataFrame, registry: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Complaints of one sender that follow one another within ``gap_days``, joined into cases.
+
+    ``documents`` are complaints with document_id, category and email. Complaints without an email
+    address or an arrival time are a case each. Sessions are merged within each task before the shuffle,
+    if ``spark.sql.sessionWindow.merge.sessions.in.local.partition`` is set, so a sender with very many
+    complaints is no burden to a single task.
+    """
+    known = documents.join(arrivals(registry), "document_id", "left").select(
+        "document_id", "category", "arrived_at", email_key(F.col("email")).alias("email_key"))
+    alone = F.when(F.col("email_key").isNull() | F.col("arrived_at").isNull(), F.col("document_id"))
+    placed = known.withColumn("alone", alone).withColumn(
+        "at", F.coalesce("arrived_at", F.lit("1970-01-01").cast("timestamp")))
+    return (placed.groupBy(F.session_window("at", f"{24 * gap_days} hours"), "email_key", "alone")
+            .agg(F.min(F.struct("arrived_at", "document_id"))["document_id"].alias("case_id"),
+                 F.count(F.lit(1)).alias("complaints"), F.min("arrived_at").alias("first_at"),
+                 F.max("arrived_at").alias("last_at"), F.sort_array(F.collect_set("category")).alias("categories"))
+            .select("case_id", "email_key", "complaints", "first_at", "last_at", "categories"))
+
+
+def spaced_words(text):
+    """A text's words (runs of letters and digits) in lower case, each between single spaces."""
+    return F.concat(F.lit(" "), F.btrim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))), F.lit(" "))
+
+
+def unsupported_sender_values(sender_analysis: DataFrame, letters: DataFrame) -> DataFrame:
+    """Published sender values (document_id, field, value) whose words the letter doesn't have in a row.
+
+    Case, punctuation and line breaks don't matter. Values without a word are skipped, as are documents
+    without a text. A document's fields are compared in its own row, so letters are joined once.
+    """
+    fields = [c for c in sender_analysis.columns if c != "document_id"]
+    texts = letters.where(F.col("text").isNotNull()).select("document_id", spaced_words(F.col("text")).alias("words"))
+    values = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in fields])
+
+    def unsupported(entry):
+        words = spaced_words(entry["value"])
+        return entry["value"].isNotNull() & (F.btrim(words) != "") & ~F.contains(F.col("words"), words)
+
+    return (sender_analysis.join(texts, "document_id")
+            .select("document_id", F.inline(F.filter(values, unsupported))))

@@ -63,3 +63,14 @@ def document_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        table(spark, tables_dir, "model_answers"))
 
 
+def complaint_cases(spark: SparkSession, tables_dir: str, gap_days: int = 30) -> DataFrame:
+    """A sender's complaints that closely follow one another count as one case."""
+    view = _view(spark, tables_dir).select("document_id", "in_analysis", "is_complaint", "category", "email")
+    complaints = keep_rows(view, F.col("in_analysis") & F.col("is_complaint"))
+    return reports.complaint_cases(complaints, table(spark, tables_dir, "doc_registry"), gap_days)
+
+
+def verify_sender_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published sender details that their own letter doesn't contain."""
+    senders = gold.build_sender_analysis(table(spark, tables_dir, "model_answers"))
+    return reports.unsupported_sender_values(senders, table(spark, tables_dir, "letter_texts"))
