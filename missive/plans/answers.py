@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from missive.operators import answers as ops
+from missive.operators import tracing
 from missive.plans.common import publish, table
 from missive.session import work_dir
 from missive.sources.tables import rewrite_in_place
@@ -51,3 +52,9 @@ def route_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
                                table(spark, tables_dir, "model_answers"))
     return publish(status, spark, "document_status", ["status"]).select(
         "document_id", "answered", "status")
+
+
+def trace_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every document got, and which ids don't line up across the tables."""
+    names = ["doc_registry", "letter_texts", "page_images", "ocr_results", "api_replies", "model_answers"]
+    return tracing.trace_documents(*[table(spark, tables_dir, name) for name in names])
