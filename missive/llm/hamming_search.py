@@ -23,7 +23,7 @@ from missive.llm.common import settle
 SEGMENTS, SEGMENT_BITS = 4, 16
 CODE_BLOCK = 50_000
 QUERY_BLOCK = 10_000
-PROBES_AT_ONCE = 2_000_000
+HITS_AT_ONCE = 2_000_000
 
 
 def sign_code(vector: Column) -> Column:
@@ -47,45 +47,53 @@ def segments(codes: np.ndarray) -> np.ndarray:
 
 
 def search_block(queries: np.ndarray, codes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, code row, distance) of every query's k nearest codes, with all ties of the k-th."""
+    """(query row, code row, distance) of every query's k nearest codes, with all ties of the k-th.
+
+    A few queries are searched at a time, as many as can meet ``HITS_AT_ONCE`` codes, so that memory
+    doesn't grow with the queries.
+    """
     parts = segments(codes)
     order = np.argsort(parts, axis=0, kind="stable")
     begins = [np.searchsorted(parts[order[:, s], s], np.arange((1 << SEGMENT_BITS) + 1)) for s in range(SEGMENTS)]
-    own = segments(queries)
     k = min(k, len(codes))
+    step = max(1, HITS_AT_ONCE // max(len(codes), len(flips(SEGMENT_BITS // 2))))
+    done = [np.empty((3, 0), np.int64)]
+    for start in range(0, len(queries), step):
+        row, hit, distance = search_few(queries[start:start + step], codes, order, begins, k)
+        done.append(np.stack([row + start, hit, distance]))
+    return tuple(np.concatenate(done, axis=1))
+
+
+def search_few(queries: np.ndarray, codes: np.ndarray, order: np.ndarray, begins: list[np.ndarray],
+               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``search_block`` for queries whose hits fit in memory together. A hit is kept as one number that
+    sorts by query, distance and code."""
+    own = segments(queries)
     waiting = np.arange(len(queries))
-    found = np.empty((0, 3), np.int64)
-    done = []
+    limit = np.full(len(queries), 64)
+    found = np.empty(0, np.int64)
     for radius in range(SEGMENT_BITS + 1):
-        masks = flips(radius)
         new = [found]
-        step = max(1, PROBES_AT_ONCE // len(masks))
-        for at in range(0, len(waiting), step):
-            rows = waiting[at:at + step]
-            for s in range(SEGMENTS):
-                keys = own[rows, s][:, None] ^ masks
-                first, count = begins[s][keys].ravel(), (begins[s][keys + 1] - begins[s][keys]).ravel()
-                asked = np.repeat(np.repeat(rows, len(masks)), count)
-                within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                hits = order[np.repeat(first, count) + within, s]
-                distance = np.bitwise_count((queries[asked] ^ codes[hits]).view(np.uint64)).astype(np.int64)
-                new.append(np.column_stack([asked, distance, hits]))
-        found = np.unique(np.concatenate(new), axis=0)
-        start = np.searchsorted(found[:, 0], waiting)
-        enough = np.searchsorted(found[:, 0], waiting, side="right") - start >= k
-        kth = np.full(len(waiting), 1 << 30)
-        kth[enough] = found[start[enough] + k - 1, 1]
-        limit = np.full(len(queries), 1 << 30)
-        limit[waiting] = kth
-        found = found[found[:, 1] <= limit[found[:, 0]]]
-        covered = kth <= SEGMENTS * (radius + 1) - 1
-        settled = np.isin(found[:, 0], waiting[covered])
-        done.append(found[settled])
-        found, waiting = found[~settled], waiting[~covered]
+        for s in range(SEGMENTS):
+            keys = own[waiting, s][:, None] ^ flips(radius)
+            first = begins[s][keys].ravel()
+            count = begins[s][keys + 1].ravel() - first
+            asked = np.repeat(np.repeat(waiting, len(flips(radius))), count)
+            within = np.arange(len(asked)) - np.repeat(np.cumsum(count) - count, count)
+            hits = order[np.repeat(first, count) + within, s]
+            distance = np.bitwise_count((queries[asked] ^ codes[hits]).view(np.uint64)).astype(np.int64)
+            near = distance <= limit[asked]
+            new.append(asked[near] << 40 | distance[near] << 32 | hits[near])
+        found = np.unique(np.concatenate(new))
+        start, end = np.searchsorted(found, waiting << 40), np.searchsorted(found, (waiting + 1) << 40)
+        enough = end - start >= k
+        limit[waiting[enough]] = found[start[enough] + k - 1] >> 32 & 0xFF
+        found = found[(found >> 32 & 0xFF) <= limit[found >> 40]]
+        covered = enough & (limit[waiting] <= SEGMENTS * (radius + 1) - 1)
+        waiting = waiting[~covered]
         if not len(waiting):
             break
-    rows = np.concatenate(done)
-    return rows[:, 0], rows[:, 2], rows[:, 1]
+    return found >> 40, found & 0xFFFFFFFF, found >> 32 & 0xFF
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ All texts, credentials and labels are made up for these tests.
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -164,6 +165,19 @@ def test_mixed_documents_are_interleaved(spark):
         assert all(abs(part[name] - 100 * whole[name] / len(found)) <= 8 for name in "abc")
 
 
+def test_code_search_memory_does_not_grow_with_the_queries():
+    codes = np.random.default_rng(3).integers(0, 1 << 63, 20_000)
+
+    def peak(queries: int) -> int:
+        tracemalloc.start()
+        hamming_search.search_block(codes[:queries], codes, 10)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(1600) < 1.5 * peak(200)
+
+
 def test_nearest_codes_equal_brute_force(spark):
     codes = np.random.default_rng(3).integers(-2**63, 2**63 - 1, 300)
     codes[200:260] = codes[0]
