@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missive.sources.tables import read_table
+from missive.sources.tables import read_rows, read_table
 from missive.session import work_dir
 
 
@@ -21,7 +21,7 @@ def publish(df: DataFrame, spark: SparkSession, name: str, partition_by: list[st
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return read_rows(spark, path)
 
 
 def now_utc() -> dt.datetime:

@@ -8,14 +8,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from missive.session import ensure_utc
 
 
+# How much of a table with pixels or file bytes a task decodes, and sends to Python, at a time.
+SMALL_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "16", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def holds_bytes(kind: T.DataType) -> bool:
+    """Whether rows of this type carry binary values, at any depth of structs."""
+    if isinstance(kind, T.StructType):
+        return any(holds_bytes(field.dataType) for field in kind)
+    return isinstance(kind, T.BinaryType)
+
+
+def session_for_bytes(spark: SparkSession) -> SparkSession:
+    """A session with the same settings but small batches. The usual 4,096 rows of decoded images take
+    hundreds of megabytes in every task."""
+    session = spark.newSession()
+    kept = {key: value for key, value in spark.conf.getAll.items()
+            if spark.conf.isModifiable(key) or not key.startswith("spark.")}
+    for key, value in (kept | SMALL_BATCHES).items():
+        session.conf.set(key, value)
+    return session
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet folder, in small batches if it holds pixels or file bytes."""
+    rows = spark.read.parquet(path)
+    return session_for_bytes(spark).read.schema(rows.schema).parquet(path) if holds_bytes(rows.schema) else rows
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; column pruning and filters reach the scan."""
     ensure_utc(spark)
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return read_rows(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

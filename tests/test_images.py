@@ -1,10 +1,12 @@
 """Blurred page images equal their rectangles blurred one after the other, in reading order."""
 
 import numpy as np
+import pyarrow as pa
 
 from missive.functions.images import blur_crop, gaussian_kernel
 from missive.operators.images import blur_sender_regions
 from missive.operators.ocr import match_pii_words, word_rectangles
+from missive.plans.common import publish
 from missive.sources.tables import read_table
 
 
@@ -27,3 +29,17 @@ def test_blurred_images(spark, data_root):
     blurred = blur_sender_regions(pages, ocr, replies)
     assert {r.document_id: (r.height, r.width, bytes(r.data)) for r in blurred.collect()} == expected
     assert any(document_id in expected for document_id in wanted)
+
+
+def test_image_tables_are_read_in_small_batches(spark, data_root):
+    """Pixels reach Python a few megabytes at a time, and other settings are those of the caller."""
+    pages = read_table(spark, f"{data_root}/sf0.01", "page_images")
+    sizes = pages.coalesce(1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches),
+                                         "n long").collect()
+    assert max(r.n for r in sizes) < 10 << 20 < sum(r.n for r in sizes)
+    settings = pages.sparkSession.conf
+    assert int(settings.get("spark.sql.parquet.columnarReaderBatchSize")) <= 64
+    assert settings.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"
+    stored = publish(pages.select("image").limit(1), spark, "few_pages").sparkSession.conf
+    assert int(stored.get("spark.sql.parquet.columnarReaderBatchSize")) <= 64
