@@ -196,9 +196,6 @@ def recognize_text(page_images: DataFrame, recognizer_factory, partitions: int |
 
     A recogniser failure on one image yields null pages and the error, not a failed job.
     """
-    spark = page_images.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-
     def run(batches):
         recognizer = recognizer_factory()
         for frame in batches:
@@ -210,4 +207,5 @@ def recognize_text(page_images: DataFrame, recognizer_factory, partitions: int |
                     out.append((rec["document_id"], None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["document_id", "pages", "error"])
 
-    return page_images.select("document_id", "image").repartition(n).mapInPandas(run, OCR_SCHEMA)
+    images = spread_documents(page_images.select("document_id", "image"), "document_id", partitions)
+    return images.mapInPandas(run, OCR_SCHEMA)

@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from missive.functions.images import blur_crop, gaussian_kernel
 from missive.operators.images import blur_sender_regions
+from missive.operators.inference import recognize_text
 from missive.operators.ocr import match_pii_words, word_rectangles
 from missive.plans.common import publish
 from missive.sources.tables import read_table
@@ -43,3 +44,10 @@ def test_image_tables_are_read_in_small_batches(spark, data_root):
     assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"
     stored = publish(pages.select("image").limit(1), spark, "few_pages").sparkSession.conf
     assert int(stored.get("spark.sql.parquet.columnarReaderBatchSize")) <= 64
+
+
+def test_recognition_deals_images_by_id_without_sorting(spark, data_root):
+    pages = read_table(spark, f"{data_root}/odd", "page_images")
+    found = recognize_text(pages, lambda: lambda image: [], partitions=3)
+    assert "hashpartitioning(document_id" in found._jdf.queryExecution().toString()
+    assert sorted(r.document_id for r in found.collect()) == sorted(r.document_id for r in pages.collect())
