@@ -27,7 +27,7 @@ CATEGORIES = ["Product or service", "Wait time", "Delivery", "Personnel", "Onlin
 CATEGORY_CUES = {
     "Product or service": [r"defective", r"refund", r"stopped working", r"faulty", r"broken",
                            r"far below", r"poor quality", r"damaged", r"does not work"],
-    "Wait time": [r"waited", r"queue", r"on hold", r"\w+ minutes", r"waiting",
+    "Wait time": [r"waited", r"queue", r"on hold", r"\w++ minutes", r"waiting",
                   r"hours? in the", r"delay(?:ed)? appointment"],
     "Delivery": [r"deliver", r"courier", r"parcel", r"package", r"wrong address", r"tracking",
                  r"shipment", r"arrived .{0,20}late"],
@@ -71,9 +71,15 @@ SENDER_OUTPUT = ["address", "email", "name", "phone", "state", "town", "country"
                  "date_of_birth", "drivers_license", "card", "ssn"]
 
 
+def _any_of(cues: list[str]) -> str:
+    """A pattern for any of the cues. When all begin with a letter, other places are passed over at once."""
+    first = "".join(sorted({cue[0] for cue in cues}))
+    ahead = f"(?=[{first}])" if first.isalpha() else ""
+    return f"(?i){ahead}(?:" + "|".join(f"(?:{c})" for c in cues) + ")"
+
+
 def _cue_count(text: Column, cues: list[str]) -> Column:
-    pattern = "(?i)" + "|".join(f"(?:{c})" for c in cues)
-    return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0))
+    return F.coalesce(F.regexp_count(text, F.lit(_any_of(cues))), F.lit(0))
 
 
 def category_scores(text: Column) -> Column:
@@ -93,7 +99,7 @@ def with_scores(df: DataFrame) -> DataFrame:
     df = df.withColumn("_scores", category_scores(F.col("_body")))
     best = F.array_max(F.col("_scores"))
     troubles = F.regexp_replace("_body", NO_COMPLAINT, " ")
-    return (df.withColumn("_complaint", _cue_count(troubles, COMPLAINT_CUES) >= 1)
+    return (df.withColumn("_complaint", F.coalesce(troubles.rlike(_any_of(COMPLAINT_CUES)), F.lit(False)))
               .withColumn("_category", F.when(best["score"] > 0, best["label"])))
 
 

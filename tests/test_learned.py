@@ -27,6 +27,12 @@ def test_without_answers_the_rules_decide(spark):
     assert dict(categorize_letters(letters, answers).collect()) == {"a": "Delivery", "b": None}
 
 
+def test_verdicts_stop_at_the_first_cue(spark):
+    letters = spark.createDataFrame([("a", "Dear Sir,\nThe screen is broken.")], "document_id string, text string")
+    plan = analysis.classify_complaint(letters)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and "regexp_extract_all" not in plan and "regexp_count" not in plan
+
+
 def test_troubles_that_did_not_happen_are_no_complaints(spark):
     expected = {"I have never been disappointed.": False, "Thank you for the quick refund.": False,
                 "Nothing was wrong.": False, "The parcel arrived with a huge crack.": True, "You billed me double.": True,
