@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer
-from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,26 +37,24 @@ def with_terms(letters: DataFrame) -> DataFrame:
     return pairs.select("document_id", "readable", F.concat("rules", "words", "pairs").alias("terms"))
 
 
-def learn_answers(letters: DataFrame, answers: DataFrame) -> PipelineModel | None:
-    """Learn ``answer`` (document_id, answer as text) from the letters that have one.
+def with_answers(letters: DataFrame, answers: DataFrame) -> DataFrame:
+    """(document_id, readable, features, answer) of every letter, stored: learning passes over them many
+    times and all letters are answered from them. ``answers`` has one row per document."""
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    return hashing.transform(with_terms(letters)).drop("terms").join(answers, "document_id", "left").checkpoint()
+
+
+def learn_answers(rows: DataFrame) -> PipelineModel | None:
+    """Learn ``answer`` from the features of the letters that have one.
 
     Returns None when there are fewer than two different answers. The training data stays distributed.
     """
-    known = with_terms(letters).where("readable").join(answers.where("answer is not null"), "document_id").checkpoint()
+    known = rows.where("readable and answer is not null")
     if known.select("answer").distinct().count() < 2:
         return None
     labels = StringIndexer(inputCol="answer", outputCol="label", stringOrderType="alphabetAsc").fit(known)
-    return Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True), labels,
-        LogisticRegression(maxIter=ROUNDS, regParam=0.05),
-        IndexToString(inputCol="prediction", outputCol="learned", labels=labels.labels)]).fit(known)
-
-
-def apply_answers(letters: DataFrame, model: PipelineModel) -> DataFrame:
-    """(document_id, learned) for every letter; null without a text."""
-    hashing, _, classifier, naming = model.stages
-    return naming.transform(classifier.transform(hashing.transform(with_terms(letters)))).select(
-        "document_id", F.when(F.col("readable"), F.col("learned")).alias("learned"))
+    classifier = LogisticRegression(maxIter=ROUNDS, regParam=0.05).fit(labels.transform(known))
+    return PipelineModel([classifier, IndexToString(inputCol="prediction", outputCol="learned", labels=labels.labels)])
 
 
 def categorize_letters(letters: DataFrame, model_answers: DataFrame) -> DataFrame:
@@ -66,7 +63,8 @@ def categorize_letters(letters: DataFrame, model_answers: DataFrame) -> DataFram
     labels = F.array(*[F.lit(name) for name in CATEGORIES])
     named = F.filter(labels, lambda name: F.lower(name) == F.lower(trim_space(F.col("category"))))
     known = resolve_category(model_answers).select("document_id", F.get(named, F.lit(0)).alias("answer"))
-    model = learn_answers(letters, known)
+    rows = with_answers(letters, known)
+    model = learn_answers(rows)
     if model is None:
         return categorize_complaint(letters)
-    return apply_answers(letters, model).withColumnRenamed("learned", "category")
+    return model.transform(rows).select("document_id", F.when(F.col("readable"), F.col("learned")).alias("category"))

@@ -27,6 +27,25 @@ def test_without_answers_the_rules_decide(spark):
     assert dict(categorize_letters(letters, answers).collect()) == {"a": "Delivery", "b": None}
 
 
+def test_learning_and_answering_read_the_letters_once(spark):
+    texts = ["The courier lost my parcel.", "The waiter was rude."]
+    letters = spark.createDataFrame([(str(i), f"Dear Sir,\n{texts[i % 2]}\nRegards,\nA B") for i in range(8)],
+                                    "document_id string, text string")
+    answers = letters.where("document_id < '6'").selectExpr(
+        "document_id", "'category' as task", "timestamp '2024-01-01' as updated_at",
+        """if(text like '%courier%', '{"category": "Delivery"}', '{"category": "Personnel"}') as response""")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = categorize_letters(letters.mapInPandas(counted, letters.schema), answers).collect()
+    assert dict(found) == {str(i): ["Delivery", "Personnel"][i % 2] for i in range(8)}
+    assert read.value == 8
+
+
 def test_verdicts_stop_at_the_first_cue(spark):
     letters = spark.createDataFrame([("a", "Dear Sir,\nThe screen is broken.")], "document_id string, text string")
     plan = analysis.classify_complaint(letters)._jdf.queryExecution().optimizedPlan().toString()
