@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from missive.llm.common import release, settle, settle_alone
-from missive.llm.set_join import matching, meeting_rows, pairs_with_first, room
+from missive.llm.set_join import matching, meeting_items, pairs_with_first, room
 
 COUNTERS = 65_536
 VALUE_BITS = 52
@@ -68,7 +68,7 @@ def rare_prefix(levels: Column, percent: int) -> Column:
     """The elements that a line must share with any match, rare ones first: the level stands in
     the high bits, the hash below."""
     ordered = F.sort_array(F.transform("elements", lambda element: F.shiftleft(
-        F.get(levels, F.pmod(element, F.lit(COUNTERS)).cast("int")), VALUE_BITS).bitwiseOR(
+        F.coalesce(F.get(levels, F.pmod(element, F.lit(COUNTERS)).cast("int")), F.lit(0)), VALUE_BITS).bitwiseOR(
         element.bitwiseAND(F.lit((1 << VALUE_BITS) - 1)))))
     return F.slice(ordered, F.lit(1), F.size("elements") - F.ceil(F.size("elements") * percent / 100).cast("int") + 1)
 
@@ -81,24 +81,31 @@ def repeated_lines(documents: DataFrame, length: int = 5, percent: int = 80) ->
     ``length`` go if an earlier one has the same words; lines without words stay. Hashes of 64 bits
     tell lines apart.
     """
+    spark = documents.sparkSession
     levels = rarity_levels(numbered_lines(documents), length)
-    lines = settle(with_ngrams(numbered_lines(documents), length).select(
+    described = settle(with_ngrams(numbered_lines(documents), length).select(
         "doc_id", "line_no", "item", F.size("elements").alias("size"),
-        rare_prefix(levels, percent).alias("prefix")), "lines")
-    first = settle(lines.groupBy("item").agg(F.min(F.struct("doc_id", "line_no")).alias("place")), "first")
-    meeting = meeting_rows(lines.select("item", "size", "prefix"))
-    rows = settle(meeting.join(first, "item"), "placed")
-    release(documents.sparkSession, meeting)
+        rare_prefix(levels, percent).alias("prefix")), "described")
+    # Equal lines have equal prefixes, so only the first of them meets others.
+    distinct = settle(described.groupBy("item").agg(F.min(F.struct("doc_id", "line_no", "size", "prefix")).alias("first"))
+                      .select("item", F.struct("first.doc_id", "first.line_no").alias("place"),
+                              "first.size", "first.prefix"), "distinct")
+    lines = settle(described.select("doc_id", "line_no", "item"), "lines")
+    release(spark, described)
+    rows = meeting_items(distinct)
+    first = settle(distinct.select("item", "place"), "first")
+    release(spark, distinct)
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = settle(pairs, "pairs")
         items = pairs.select(F.explode(F.array("item", "other")).alias("item")).distinct()
-        places = settle(first.join(items, "item").select("place.*"), "places")
-        texts = documents.select("doc_id", "text").join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-        wanted = numbered_lines(texts).join(places, ["doc_id", "line_no"], "left_semi")
+        places = first.join(items, "item").groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("line_nos"))
+        texts = documents.select("doc_id", "text").join(places.hint("shuffle_hash"), "doc_id")
+        lines_of = texts.select("doc_id", "line_nos", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+        wanted = lines_of.where(F.array_contains("line_nos", F.col("line_no")))
         sets = settle(with_ngrams(wanted, length).select("item", "elements"), "elements")
         matched = settle(matching(pairs, sets, percent).select("item").distinct(), "matched")
-        release(documents.sparkSession, pairs, places, sets)
+        release(spark, pairs, sets)
         return matched
 
     near = verified(pairs_with_first(rows, ["place"], percent))
@@ -106,8 +113,8 @@ def repeated_lines(documents: DataFrame, length: int = 5, percent: int = 80) ->
                .where((F.col("b.place") < F.col("a.place")) & room(percent))
                .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())
     near = near.unionByName(verified(earlier)).withColumn("near", F.lit(True))
-    release(documents.sparkSession, rows)
-    return (lines.select("doc_id", "line_no", "item").join(first.join(near, "item", "left"), "item")
+    release(spark, rows)
+    return (lines.join(first.join(near, "item", "left"), "item")
             .where("near or place != struct(doc_id, line_no)")
             .groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos")))
 
@@ -127,6 +134,7 @@ def remove_repeated_lines(documents: DataFrame, length: int = 5, percent: int =
     changed = {"text": kept}
     if "n_chars" in documents.columns:
         changed["n_chars"] = F.length(kept).cast(documents.schema["n_chars"].dataType)
-    return documents.join(gone, documents["doc_id"] == gone["doc_id"], "left").select(*[
+    # Hashing the few numbers of the lines saves sorting the texts.
+    return documents.join(gone.hint("shuffle_hash"), documents["doc_id"] == gone["doc_id"], "left").select(*[
         F.when(line_nos.isNull(), documents[c]).otherwise(changed[c]).alias(c) if c in changed else documents[c]
         for c in documents.columns])

@@ -10,7 +10,7 @@ compared with one of them, and only what that leaves open is compared further.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from missive.llm.common import settle
@@ -52,6 +52,17 @@ def meeting_rows(prefixes: DataFrame) -> DataFrame:
     return settle(rows.join(shared, "element", "left_semi").dropDuplicates(["element", "item"]), "meeting")
 
 
+def meeting_items(items: DataFrame) -> DataFrame:
+    """Rows (element, position, item, size, place) of the prefix elements that at least two items have.
+
+    ``items`` has one row per item, with columns item, size, place and prefix (array). So one shuffle finds
+    the shared elements and brings their rows together.
+    """
+    every = Window.partitionBy("element")
+    return settle(items.select("item", "size", "place", F.posexplode("prefix").alias("position", "element"))
+                  .withColumn("sharing", F.count(F.lit(1)).over(every)).where("sharing > 1").drop("sharing"), "meeting")
+
+
 def pairs_with_first(rows: DataFrame, first_by: list[str], percent: int) -> DataFrame:
     """Compare every row with the first row of its element: distinct (item, other)."""
     columns = [c for c in rows.columns if c != "element"]
