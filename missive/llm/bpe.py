@@ -2,9 +2,9 @@
 
 The encoder finds the longest token at every position of a word with an Aho-Corasick
 automaton and walks forward, stepping back only where two neighbouring tokens could not
-both survive the merges. Whether they can is a property of the pair alone, kept in a
-compatibility table, so the result equals that of applying all merges in order of rank
-while the work stays linear in the word's length.
+both survive the merges. Whether they can is a property of the pair alone, read off the merges
+that made the two and kept in a compatibility table, so the result equals that of applying
+all merges in order of rank while the work stays linear in the word's length.
 
 The vocabulary file is read in every task from a path that all executors can open.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -25,14 +26,37 @@ from pyspark.sql import functions as F
 from missive.llm.common import map_rows
 
 SPACE = regex.compile(r"\p{White_Space}+")
-CACHED_WORDS = 400_000
+#: Controls at which ``str.split`` splits though they are no white space.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
 #: Capitals that Unicode added lately, which ``str.lower`` leaves as they are, and their small letters.
 NEW_LETTERS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5,
                0xA7DA: 0xA7DB, 0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
                **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
 NEW_CAPITAL = regex.compile("[" + "".join(map(chr, NEW_LETTERS)) + "]")
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 500_000
+UNMADE = (-1, None, None)
+
+
+class Cache(dict):
+    """Results of a function of short keys, made when first asked for. When ``most`` are there, those
+    not asked for since the last time are forgotten."""
+
+    def __init__(self, make: Callable, most: int):
+        super().__init__()
+        self.make, self.most, self.earlier = make, most, {}
+
+    def __missing__(self, key):
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= CACHED_LENGTH:
+            if len(self) >= self.most:
+                self.earlier = dict(self)
+                self.clear()
+            self[key] = value
+        return value
 
 
 def byte_letters() -> list[str]:
@@ -69,6 +93,10 @@ class WordTokenizer:
         self.ids = {text: i for i, text in self.symbols.items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.rank = {(names[a], names[b]): (rank, names[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.made = {whole: (rank, *pair) for pair, (rank, whole) in self.rank.items()}
+        #: Whether every token is made by one merge only, which comes after those of its parts.
+        self.ordered = len(self.made) == len(self.rank) and all(
+            self.made.get(part, UNMADE)[0] < rank for pair, (rank, _) in self.rank.items() for part in pair)
 
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
@@ -83,16 +111,13 @@ class WordTokenizer:
         self.shorter = {i: next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1)
                                  if text[:n] in self.ids), None) for text, i in self.ids.items()}
 
-        ordered = sorted(names.items(), key=lambda item: item[1])
-        self.offsets = [0] * (ordered[-1][1] + 2)
-        for token, i in ordered:
-            self.offsets[i + 1] = len(token)
-        for i in range(1, len(self.offsets)):
-            self.offsets[i] += self.offsets[i - 1]
-        self.letters = "".join(token for token, _ in ordered)
+        self.names = [""] * (max(names.values()) + 1)
+        for token, i in names.items():
+            self.names[i] = token
+        self.numbers = list(map(str, range(len(self.names))))
 
-        self.compatible: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.compatible = Cache(self.fits, CACHED_PAIRS)
+        self.words = Cache(self.encode_word, CACHED_WORDS)
 
     def merged(self, text: str) -> list[int]:
         """The definition: merge the neighbours of lowest rank until none is left."""
@@ -105,32 +130,45 @@ class WordTokenizer:
             _, whole, at = found
             tokens[at:at + 2] = [whole]
 
-    def fits(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay as they are when their joined text is merged."""
-        known = self.compatible.get((left, right))
-        if known is None:
-            if len(self.compatible) >= CACHED_PAIRS:
-                self.compatible.clear()
-            known = self.merged(self.symbols[left] + self.symbols[right]) == [left, right]
-            self.compatible[left, right] = known
-        return known
-
-    def encode_piece(self, piece: str) -> list[int]:
+    def fits(self, pair: tuple[int, int]) -> bool:
+        """Whether the two tokens stay as they are when their joined text is merged.
+
+        Undoes the merges next to the border, last one first. The tokens stay unless two that
+        met there would have merged before one of them went into a longer token.
+        """
+        left, right = pair
+        if not self.ordered:
+            return self.merged(self.symbols[left] + self.symbols[right]) == [left, right]
+        rank, made = self.rank, self.made
+        before = len(rank)
+        while True:
+            if (left, right) in rank and rank[left, right][0] < before:
+                return False
+            left_rank, _, left_end = made.get(left, UNMADE)
+            right_rank, right_start, _ = made.get(right, UNMADE)
+            if left_rank > right_rank:
+                before, left = left_rank, left_end
+            elif right_start is not None:
+                before, right = right_rank + 1, right_start
+            else:
+                return True
+
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode("utf-8")
         text = data[:-1].decode("latin-1") + chr(data[-1] + 256)
-        longest, size, shorter, known = self.matcher.iter_long, self.size, self.shorter, self.compatible
+        longest, size, shorter, fits = self.matcher.iter_long, self.size, self.shorter, self.compatible
         tokens = [token for _, token in longest(text)]
-        if all(map(known.get, zip(tokens, tokens[1:]))):
-            return tokens  # no step back is needed
-        tokens = []
+        stay = next((n for n, pair in enumerate(zip(tokens, tokens[1:]), 1) if not fits[pair]), None)
+        if stay is None:
+            return tuple(tokens)  # no step back is needed
+        token = tokens[stay]
+        del tokens[stay:]
         closed = set()
-        at, whole, left = 0, len(text), None
-        token = next(longest(text))[1]
+        at, whole, left = sum(map(size.__getitem__, tokens)), len(text), tokens[-1]
         while at < whole:
             while token is not None:
                 end = at + size[token]
-                if end not in closed and (left is None or known.get((left, token))
-                                          or self.fits(left, token)):
+                if end not in closed and (left is None or fits[left, token]):
                     break
                 token = shorter[token]
             if token is None:
@@ -143,23 +181,20 @@ class WordTokenizer:
                 left, at = token, end
                 if at < whole:
                     token = next(longest(text, at))[1]
-        return tokens
+        return tuple(tokens)
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        known = self.words.get(word)
-        if known is None:
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            known = tuple(chain.from_iterable(map(self.encode_piece, self.pieces.findall(word))))
-            if len(word) <= CACHED_LENGTH:
-                self.words[word] = known
-        return known
+        pieces = self.pieces.findall(word)
+        if len(pieces) == 1:
+            return self.encode_piece(pieces[0])
+        return tuple(chain.from_iterable(map(self.words.__getitem__, pieces)))  # a piece is a word of its own
 
     def encode_plain(self, text: str) -> list[int]:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if not text.isascii():
             text = NEW_CAPITAL.sub(lambda found: chr(NEW_LETTERS[ord(found[0])]), text)
-        return list(chain.from_iterable(map(self.encode_word, SPACE.split(text))))
+        words = SPACE.split(text) if any(mark in text for mark in SEPARATORS) else text.split()
+        return list(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def encode(self, text: str) -> list[int]:
         """Token ids; the strings of special tokens count as those tokens."""
@@ -173,8 +208,11 @@ class WordTokenizer:
 
     def decode(self, ids: list[int]) -> str:
         """The tokens as written in the vocabulary, joined by one space."""
-        letters, at = self.letters, self.offsets
-        return " ".join([letters[at[i]:at[i + 1]] for i in ids])
+        return " ".join(map(self.names.__getitem__, ids))
+
+    def written(self, ids: list[int]) -> str:
+        """The ids as decimal numbers, joined by one space."""
+        return " ".join(map(self.numbers.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
@@ -206,7 +244,7 @@ def encoding_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
             for text in rows["text"]:
                 ids = tokenizer.encode(text or "")
                 out["n_tokens"].append(len(ids))
-                for name, value in (("ids_sha256", " ".join(map(str, ids))),
+                for name, value in (("ids_sha256", tokenizer.written(ids)),
                                     ("decoded_sha256", tokenizer.decode(ids))):
                     out[name].append(hashlib.sha256(value.encode("utf-8")).hexdigest())
             return out

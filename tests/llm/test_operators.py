@@ -66,6 +66,24 @@ def test_special_tokens_and_odd_letters():
         assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_neighbouring_tokens_are_judged_without_merging_their_text(monkeypatch):
+    own, draw = bpe.WordTokenizer(vocabulary_path()), random.Random(8)
+    inner = [i for i, text in own.symbols.items() if ord(text[-1]) < 256]
+    pairs = [(draw.choice(inner), draw.choice(list(own.symbols))) for _ in range(2000)]
+    expected = [own.merged(own.symbols[a] + own.symbols[b]) == [a, b] for a, b in pairs]
+    monkeypatch.setattr(own, "merged", None)
+    assert list(map(own.fits, pairs)) == expected and len(set(expected)) == 2
+    text = " ".join(words(3000, 9, "aeinrst"))
+    assert own.encode(text) == Tokenizer.from_file(vocabulary_path()).encode(text, add_special_tokens=False).ids
+
+
+def test_full_caches_keep_what_was_asked_for_lately():
+    made = []
+    cache = bpe.Cache(lambda key: made.append(key) or key.upper(), 2)
+    assert [cache[key] for key in "abcacdb"] == list("ABCACDB") and made == list("abcdb")
+    assert cache["x" * 99] == cache["x" * 99] == "X" * 99 and made[5:] == ["x" * 99] * 2
+
+
 def test_secrets_equal_plain_patterns():
     patterns = (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                            re.I | re.A), re.compile("(AKIA[A-Z0-9]+)"), re.compile("([0-9a-f]+)"))
