@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from missive.llm.common import release, settle, settle_alone
-from missive.llm.set_join import matching, meeting_items, pairs_with_first, room
+from missive.llm.set_join import matching, meeting_items, pairs_with_first, room, with_first
 
 COUNTERS = 65_536
 VALUE_BITS = 52
@@ -108,7 +108,7 @@ def repeated_lines(documents: DataFrame, length: int = 5, percent: int = 80) ->
         release(spark, pairs, sets)
         return matched
 
-    near = verified(pairs_with_first(rows, ["place"], percent))
+    near = verified(pairs_with_first(with_first(rows, ["place"]), percent))
     earlier = (rows.join(near, "item", "left_anti").alias("a").join(rows.alias("b"), "element")
                .where((F.col("b.place") < F.col("a.place")) & room(percent))
                .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -116,9 +116,10 @@ def group_near_copies(documents: DataFrame, length: int = 5, percent: int = 80)
     """
     spark = documents.sparkSession
     described = describe(documents, length, percent)
-    sets_of = described.where("size > 0")
-    first = settle(sets_of.groupBy("item").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("parts").alias("parts")), "sets")
-    rows = meeting_rows(sets_of.select("item", "size", "prefix"))
+    # Documents with equal sets have equal prefixes, so only one of them meets others.
+    first = settle(described.where("size > 0").groupBy("item").agg(
+        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("size", "parts", "prefix")]), "sets")
+    rows = meeting_rows(first.select("item", "size", "prefix"))
 
     def read_sets(batch: dict) -> dict:
         # Another text may have the same doc_id.
@@ -138,15 +139,18 @@ def group_near_copies(documents: DataFrame, length: int = 5, percent: int = 80)
         release(spark, met, pairs, wanted, sets)
         return links
 
-    links = verified(pairs_with_first(rows, ["position", "size", "item"], percent))
-    # Only rows outside the largest-labelled component of their element still have to be compared.
-    labelled = settle(rows.join(components(links), "item", "left")
-                      .withColumn("label", F.coalesce("label", "item")), "labelled")
-    main = (labelled.groupBy("element").agg(F.min(F.struct("position", "size", "item", "label")).alias("first"),
-                                            F.min("label").alias("low"), F.max("label").alias("high"))
-            .where("low < high").select("element", F.col("first.label").alias("main")))
-    open_rows = labelled.join(main, "element")
-    rest = (open_rows.where("label != main").alias("a").join(open_rows.alias("b"), "element")
+    links = verified(pairs_with_first(rows, percent))
+    # Two rows that share an element have been compared. Of more, only those outside the component of the
+    # first still have to be, with all but the first.
+    label = F.coalesce("label", "item")
+    labelled = settle(rows.where("sharing > 2").join(components(links), "item", "left").select(
+        "element", "position", "item", "size", label.alias("label"),
+        F.when(F.col("item") == F.col("first.item"), label).alias("first_label")), "labelled")
+    group = Window.partitionBy("element")
+    open_rows = labelled.withColumns({"main": F.max("first_label").over(group), "low": F.min("label").over(group),
+                                      "high": F.max("label").over(group)}).where("low < high")
+    rest = (open_rows.where("label != main").alias("a")
+            .join(open_rows.where("first_label is null").alias("b"), "element")
             .where((F.col("a.label") != F.col("b.label"))
                    & ((F.col("b.label") == F.col("b.main")) | (F.col("a.item") < F.col("b.item")))
                    & room(percent))

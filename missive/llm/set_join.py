@@ -40,16 +40,17 @@ def within_suffixes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .where(needed_overlap(overlap, F.col("size"), F.col("other_size"), percent)).select("item", "other"))
 
 
-def meeting_rows(prefixes: DataFrame) -> DataFrame:
-    """Rows (element, position, item, size) of the prefix elements that at least two items have.
+def meeting_rows(items: DataFrame) -> DataFrame:
+    """Rows (element, position, item, size, sharing, first) of the prefix elements that at least two items have.
+    ``sharing`` counts the element's rows; ``first`` is the first of them by position, size and item.
 
-    ``prefixes`` has columns item, size and prefix (array); copies of an item count once. Only these four
-    numbers are shuffled.
+    ``items`` has one row per item, with columns item, size and prefix (array). So one shuffle finds the
+    shared elements, brings their rows together and tells the first.
     """
-    rows = prefixes.select("item", "size", F.posexplode("prefix").alias("position", "element"))
-    shared = (rows.groupBy("element").agg(F.min("item").alias("low"), F.max("item").alias("high"))
-              .where("low < high").select("element"))
-    return settle(rows.join(shared, "element", "left_semi").dropDuplicates(["element", "item"]), "meeting")
+    every = Window.partitionBy("element")
+    rows = items.select("item", "size", F.posexplode("prefix").alias("position", "element"))
+    shared = rows.withColumn("sharing", F.count(F.lit(1)).over(every)).where("sharing > 1")
+    return settle(shared.withColumn("first", F.min(F.struct("position", "size", "item")).over(every)), "meeting")
 
 
 def meeting_items(items: DataFrame) -> DataFrame:
@@ -63,12 +64,15 @@ def meeting_items(items: DataFrame) -> DataFrame:
                   .withColumn("sharing", F.count(F.lit(1)).over(every)).where("sharing > 1").drop("sharing"), "meeting")
 
 
-def pairs_with_first(rows: DataFrame, first_by: list[str], percent: int) -> DataFrame:
-    """Compare every row with the first row of its element: distinct (item, other)."""
-    columns = [c for c in rows.columns if c != "element"]
-    first = (rows.groupBy("element").agg(F.min(F.struct(*first_by, *[c for c in columns if c not in first_by]))
-                                         .alias("first")).select("element", "first.*"))
-    return (rows.alias("a").join(first.alias("b"), "element")
+def with_first(rows: DataFrame, first_by: list[str]) -> DataFrame:
+    """Add ``first``, the first row of the same element."""
+    others = [c for c in rows.columns if c not in ("element", *first_by)]
+    return rows.join(rows.groupBy("element").agg(F.min(F.struct(*first_by, *others)).alias("first")), "element")
+
+
+def pairs_with_first(rows: DataFrame, percent: int) -> DataFrame:
+    """Compare every row with the ``first`` of its element: distinct (item, other)."""
+    return (rows.select(F.struct("item", "size", "position").alias("a"), F.col("first").alias("b"))
             .where((F.col("a.item") != F.col("b.item")) & room(percent))
             .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())
 

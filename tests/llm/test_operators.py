@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from missive.llm import bpe, fingerprints, hamming_search, language, line_dedup, mixing, ngram_join
-from missive.llm import page_text, secret_scan, toxicity
+from missive.llm import page_text, secret_scan, set_join, toxicity
 from missive.llm.queries import vocabulary_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, part string, line_nos int"
@@ -137,6 +137,40 @@ def test_near_copies_where_texts_share_an_id(spark):
     assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i % 100) for i, _ in rows}
 
 
+def test_near_copies_compare_unlike_texts_once(spark, monkeypatch):
+    base, compared = words(100, 7), []
+    texts = [" ".join(base), " ".join(base[:88] + words(12, 8)), " ".join(base), None, ""]
+
+    def filtered(pairs, *others):
+        compared.extend(tuple(sorted(pair)) for pair in pairs.collect())
+        return set_join.within_suffixes(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "within_suffixes", filtered)
+    found = ngram_join.group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1, 2: 0, 3: 3, 4: 4}
+    assert len(compared) == 1
+
+
+def test_near_copies_in_groups_that_share_passages(spark):
+    draw, passage, texts = random.Random(9), words(30, 10), [None, "", "one"]
+    for i in range(12):
+        base = (passage if i % 3 else []) + words(70, 300 + i)
+        for _ in range(4):
+            at = draw.randrange(len(base))
+            base = base[:at] + ["changed"] * draw.randrange(3) + base[at + 1:]
+            texts += [" ".join(base)] * draw.randint(1, 2)
+    rows = list(enumerate(texts)) + [(5, texts[5]), (None, texts[6])]
+    sets = [shingles(text, 3) for text in texts]
+    group = list(range(len(texts)))
+    for _ in range(5):
+        for a, b in combinations(range(len(texts)), 2):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                group[a] = group[b] = min(group[a], group[b])
+    found = ngram_join.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group)) | {None: group[6]}
+
+
 def test_repeated_lines_equal_brute_force(spark, documents, rows):
     long = words(12, 6)
     texts = ["All rights reserved.\n\nOne\n" + " ".join(long), "All  rights\treserved.\r\n \t\n\ntail \nnew",
