@@ -135,14 +135,22 @@ def route_outcome(registry: DataFrame, answers: DataFrame) -> DataFrame:
             .select("document_id", answered.alias("answered"), status.alias("status")))
 
 
+def short_identity(text: Column) -> Column:
+    """A string that is equal exactly for equal texts: the text itself or, from 44 bytes on, its SHA-256 in Base64."""
+    return F.when(F.octet_length(text) < 44, text).otherwise(F.base64(F.unhex(F.sha2(text, 256))))
+
+
 def rerun_loops(answers: DataFrame, min_answers: int = 5) -> DataFrame:
-    """(document, task) pairs answered at least ``min_answers`` times."""
+    """(document, task) pairs answered at least ``min_answers`` times.
+
+    Counting distinct answers shuffles every one of them, so their identities stand for the texts.
+    """
     return (answers
             .groupBy("document_id", "task")
             .agg(F.count(F.lit(1)).alias("answers"),
                  F.min("updated_at").alias("first_at"),
                  F.max("updated_at").alias("last_at"),
-                 F.count_distinct("response").alias("distinct_responses"))
+                 F.count_distinct(short_identity(F.col("response"))).alias("distinct_responses"))
             .filter(F.col("answers") >= min_answers))
 
 

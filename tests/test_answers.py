@@ -109,3 +109,14 @@ def test_gold_tables_in_one_pass_equal_the_single_jobs(spark, tables_dir):
                          ("sender_analysis", G.build_sender_analysis(answers)),
                          ("sender_rejects", G.split_array_valued(answers))]:
         assert sorted(collect(tables[name]), key=repr) == sorted(collect(single), key=repr)
+
+
+def test_rerun_loops_count_distinct_answers_by_short_identities(spark):
+    long = "x" * 5000
+    texts = [None, None, "", "a", "a", "y" * 43, "y" * 44, long, long, long + " "]
+    rows = [("d", "pii", text) for text in texts] + [(None, None, None)] * 5 + [("few", "pii", long)] * 4
+    answers = spark.createDataFrame(rows, "document_id string, task string, response string").withColumn(
+        "updated_at", F.lit(None).cast("timestamp"))
+    assert {tuple(r) for r in A.rerun_loops(answers).collect()} == {
+        ("d", "pii", 10, None, None, 6), (None, None, 5, None, None, 0)}
+    assert answers.select(F.max(F.octet_length(A.short_identity(F.col("response"))))).first()[0] == 44
