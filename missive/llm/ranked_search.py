Count terms of documents before looking up their numbers

Symptom: ranked_documents spent 438 CPU seconds per GB, 357 of them in Python.
Evidence: One stage, which counts the asked terms in every document, took 36 of 45 task seconds; filtering looked-up numbers word by word cost most of it, and splitting texts hardly anything.
Fix: The words that are asked for are counted as they stand, and each distinct one is given its number afterwards.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 272 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1961 -> 921 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 313 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -43,10 +43,14 @@ def term_counts(documents: DataFrame, wanted: list[bytes]) -> DataFrame:
         numbers = {term: i for i, term in enumerate(wanted)}
 
         def work(rows: dict) -> dict:
-            found = [terms(text) for text in rows["text"]]
-            held = [sorted(Counter(filter(None.__ne__, map(numbers.get, words))).items()) for words in found]
-            return {"doc_id": rows["doc_id"], "length": [len(words) for words in found],
-                    "terms": [[i for i, _ in pairs] for pairs in held],
+            length, held = [], []
+            for text in rows["text"]:
+                words = terms(text)
+                length.append(len(words))
+                # Terms are counted before they become numbers, which is much faster.
+                times = Counter(filter(numbers.__contains__, words))
+                held.append(sorted((numbers[term], n) for term, n in times.items()))
+            return {"doc_id": rows["doc_id"], "length": length, "terms": [[i for i, _ in pairs] for pairs in held],
                     "times": [[n for _, n in pairs] for pairs in held]}
 
         return work

@@ -57,6 +57,13 @@ def test_ranks_equal_brute_force(spark, monkeypatch):
         assert sorted(map(tuple, found.collect())) == expected_ranks(documents, items, 5)
 
 
+def test_term_counts_of_odd_documents(spark):
+    rows = [(1, "b a B x é-b"), (1, "a"), (2, None), (3, " . "), (None, "x y"), (4, "É é é")]
+    found = ranked_search.term_counts(spark.createDataFrame(rows, "doc_id long, text string"), [b"b", "é".encode(), b"a"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, 6, [0, 1, 2], [3, 1, 1]), (1, 1, [2], [1]), (None, 2, [], []), (4, 3, [1], [2])], key=str)
+
+
 def test_ranks_of_nothing(spark):
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     asked = spark.createDataFrame([("q", "a")], "item_id string, text string")
